@@ -401,3 +401,50 @@ def sleep_win_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 def performance_by_local_hour(spark: SparkSession, base: str) -> DataFrame:
     return W.performance_by_local_hour(_games(spark, base), T.player_profiles(spark, base))
+
+
+# ---- models --------------------------------------------------------------------
+def strength_estimates(spark: SparkSession, base: str) -> DataFrame:
+    from gamelake.operators import models
+
+    return models.strength_estimates(_games(spark, base))
+
+
+def win_probability_model(spark: SparkSession, base: str) -> DataFrame:
+    from gamelake.operators import models
+
+    return models.win_probability_model(_games(spark, base))
+
+
+# ---- streaming -----------------------------------------------------------------
+def streaming_hourly_performance(spark: SparkSession, base: str) -> DataFrame:
+    from gamelake.streaming import pipelines as S
+
+    out = new_job_dir(spark, "streaming_hourly_performance")
+    q = S.start_hourly_performance(spark, f"{base.rstrip('/')}/stored_games.parquet", f"{out}/out", f"{out}/checkpoint")
+    q.awaitTermination()
+    return S.read_hourly_performance(spark, f"{out}/out")
+
+
+def streaming_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    from gamelake.streaming import pipelines as S
+
+    out = new_job_dir(spark, "streaming_daily_counts")
+    q = S.start_daily_counts(spark, f"{base.rstrip('/')}/archive_games.parquet", f"{out}/out", f"{out}/checkpoint")
+    q.awaitTermination()
+    return S.read_daily_counts(spark, f"{out}/out")
+
+
+def streaming_ingest(spark: SparkSession, base: str) -> DataFrame:
+    from gamelake.streaming import pipelines as S
+
+    out = new_job_dir(spark, "streaming_ingest")
+    q = S.start_ingest(
+        spark,
+        f"{base.rstrip('/')}/archive_games.parquet",
+        T.archive_fetches(spark, base),
+        f"{out}/games",
+        f"{out}/checkpoint",
+    )
+    q.awaitTermination()
+    return S.read_stream_games(spark, f"{out}/games").select("game_id", "username", "end_time")
