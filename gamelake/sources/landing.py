@@ -66,6 +66,8 @@ def read_monthly_archives(spark: SparkSession, path: str, fetched_at=None) -> tu
 
     Each file is one landing.  Its status is taken before the games list is
     exploded, so a month with an empty list is still a successful landing.
+    Write both results out as the landed tables; the parsed files are kept
+    persisted until then.
     """
     raw = (
         spark.read.schema(_MONTH_SCHEMA)
@@ -80,6 +82,9 @@ def read_monthly_archives(spark: SparkSession, path: str, fetched_at=None) -> tu
             F.col("_metadata.file_modification_time").alias("_mtime"),
         )
         .withColumn("fetch_id", F.xxhash64("_file"))
+        # Parsed once and shared by both outputs; Spark also refuses a scan
+        # of raw JSON that needs only the corrupt-record column.
+        .persist()
     )
     ts = F.col("_mtime") if fetched_at is None else F.lit(fetched_at).cast("timestamp")
     fetches = raw.select(
