@@ -17,6 +17,7 @@ from gamelake.functions import columns as C
 from gamelake.operators import reports as R
 from gamelake.operators.merge import keep_first
 from gamelake.operators.sequences import hour_bucket, running_sum, with_previous
+from gamelake.session import shared_dir
 
 ORDER = ["end_time", "game_id"]
 
@@ -31,6 +32,17 @@ def one_row_per_game(games: DataFrame) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Sequence reports use their deduplicated rows in several branches; a
+    reliable checkpoint computes them once and cuts the lineage, so a lost
+    executor does not recompute the whole chain.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def win_rate_by_color(games: DataFrame) -> DataFrame:
     return R.performance_by(games, ["username", "time_class", "color"]).withColumn(
         "score", C.score("wins", "draws", "n_games")
@@ -235,6 +247,7 @@ def rating_deltas(games: DataFrame) -> DataFrame:
         ["username", "game_id"],
         [F.col("my_rating").desc(), F.col("end_time").desc(), F.col("time_class")],
     ).select("username", "game_id", "time_class", "end_time", "my_rating")
+    rated = materialize(rated)
     out = with_previous(rated, ["username", "time_class"], ORDER, ["my_rating"], hour_bucket())
     return out.select(
         "username",
@@ -249,7 +262,7 @@ def rating_deltas(games: DataFrame) -> DataFrame:
 
 def win_rate_after_result(games: DataFrame) -> DataFrame:
     """Win rate by the result of the player's previous game (any class)."""
-    rows = one_row_per_game(games).select("username", "game_id", "time_class", "end_time", "result")
+    rows = materialize(one_row_per_game(games).select("username", "game_id", "time_class", "end_time", "result"))
     out = with_previous(rows, ["username"], ORDER, ["result"], hour_bucket())
     return (
         out.where(F.col("prev_result").isNotNull())
@@ -265,8 +278,10 @@ def longest_win_streaks(games: DataFrame) -> DataFrame:
     Gaps and islands: the running count of non-wins labels each run of wins;
     the current run is the one labelled with the player's total non-wins.
     """
-    rows = one_row_per_game(games).select(
-        "username", "game_id", "end_time", (F.col("result") != "win").cast("int").alias("nonwin")
+    rows = materialize(
+        one_row_per_game(games).select(
+            "username", "game_id", "end_time", (F.col("result") != "win").cast("int").alias("nonwin")
+        )
     )
     labelled = running_sum(rows, ["username"], ORDER, "nonwin", hour_bucket(), name="island")
     runs = (
@@ -289,7 +304,7 @@ def longest_win_streaks(games: DataFrame) -> DataFrame:
 
 def play_sessions(games: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each player's games into sessions at pauses over ``gap_seconds``."""
-    rows = one_row_per_game(games).select("username", "game_id", "end_time", "result")
+    rows = materialize(one_row_per_game(games).select("username", "game_id", "end_time", "result"))
     rows = with_previous(rows, ["username"], ORDER, ["end_time"], hour_bucket())
     starts = (F.col("prev_end_time").isNull() | ((F.col("end_time") - F.col("prev_end_time")) > gap_seconds)).cast("int")
     rows = rows.withColumn("is_start", starts)
