@@ -152,7 +152,8 @@ def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, base: str) -> DataFrame:
     pending = M.pending_months(T.player_archives(spark, base), T.fetch_log(spark, base), AS_OF)
-    return I.month_report(pending, T.archive_fetches(spark, base), T.archive_games(spark, base), AS_OF)
+    rows = I.valid_class_rows(T.archive_games(spark, base))
+    return I.month_report(pending, T.archive_fetches(spark, base), rows, AS_OF)
 
 
 def ingest_replay(spark: SparkSession, base: str) -> DataFrame:

@@ -71,10 +71,11 @@ def upsert_rows(
             "position": F.lit(None).cast("int"),
         }
     inc = incoming.withColumn("_month", C.utc_month("end_time"))
-    months_in = _distinct_values(inc, "_month")
+    # Months of incoming rows, and months of stored rows whose key comes back
+    # (only the key and end_time columns of the table are scanned).
     old = table.read().select(*key, C.utc_month("end_time").alias("_month"))
-    months_old = _distinct_values(old.join(inc.select(*key).distinct(), key, "left_semi"), "_month")
-    touched = sorted(set(months_in) | set(months_old))
+    moved = old.join(inc.select(*key).distinct(), key, "left_semi").select("_month")
+    touched = _distinct_values(inc.select("_month").unionByName(moved), "_month")
     if not touched:
         return []
     current = table.read(touched)
@@ -117,16 +118,19 @@ def pending_for_run(indexes: DataFrame, log: DataFrame, as_of: dt.datetime, clos
 def month_report(
     pending: DataFrame,
     fetches: DataFrame,
-    games: DataFrame,
+    valid_rows: DataFrame,
     as_of: dt.datetime,
-    classes: Iterable[str] = FL.DEFAULT_CLASSES,
 ) -> DataFrame:
-    """Per pending month: 'loaded' or 'failed', and valid games of its landings."""
+    """Per pending month: 'loaded' or 'failed', and how many valid games its
+    successful landings hold.
+
+    ``valid_rows`` has ``fetch_id, position`` of valid rows of the chosen
+    classes: the raw table filtered, or the rows an ingest run staged.
+    """
     ok = L.successful_landings(fetches, as_of).join(pending, M.MONTH_KEY, "left_semi")
     loaded = ok.select(*M.MONTH_KEY).distinct().withColumn("_loaded", F.lit(True))
     rows = (
-        FL.valid_games(FL.time_class_filter(games, classes))
-        .select("fetch_id", "position")
+        valid_rows.select("fetch_id", "position")
         .join(ok.select("fetch_id", *M.MONTH_KEY), "fetch_id", "inner")
         .dropDuplicates(["fetch_id", "position"])
         .groupBy(*M.MONTH_KEY)
@@ -171,7 +175,7 @@ def ingest(
 
     ok = L.successful_landings(fetches, as_of).join(pending, M.MONTH_KEY, "left_semi")
     landed = games.join(ok.select("fetch_id", F.col("fetched_at").alias("landed_at")), "fetch_id", "inner")
-    flat = FL.flatten(landed, classes, carry=["position", "landed_at"])
+    flat = FL.flatten(landed, classes, carry=["fetch_id", "position", "landed_at"])
 
     # Stage the incoming rows: the merge and the report read them back.
     staged_path = f"{store.root}/_incoming/{uuid.uuid4().hex[:16]}"
@@ -181,7 +185,7 @@ def ingest(
     touched = upsert_rows(store.games, incoming, key)
 
     loaded = ok.select(*M.MONTH_KEY).distinct()
-    report = month_report(pending, fetches, games, as_of, classes)
+    report = month_report(pending, fetches, incoming, as_of)
     if write_log:
         # The old log version stays in place, so reading it while writing
         # the new version is safe.
@@ -229,3 +233,8 @@ def full_reload(
     log = ok.groupBy(*M.MONTH_KEY).agg(F.max(F.unix_seconds("fetched_at")).alias("fetched_at"))
     store.save_fetch_log(log)
     return staged.select("game_id", "username", "end_time", "n_copies")
+
+
+def valid_class_rows(games: DataFrame, classes: Iterable[str] = FL.DEFAULT_CLASSES) -> DataFrame:
+    """``fetch_id, position`` of valid raw rows of the chosen classes."""
+    return FL.valid_games(FL.time_class_filter(games, classes)).select("fetch_id", "position")
