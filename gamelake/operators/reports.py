@@ -4,8 +4,7 @@ All functions take the games DataFrame and return a lazy DataFrame.  Row
 queries prune ``pgn`` unless asked for it and push their equality and range
 filters into the Parquet scan.  Reports aggregate with a partial aggregate
 before the shuffle, so a hot player or hour costs no more than any other.
-Unlike the reference, every sort has a tie-breaker, so results are
-deterministic.
+Every sort has a tie-breaker, so results are deterministic.
 """
 
 from __future__ import annotations
