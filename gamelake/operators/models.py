@@ -8,7 +8,11 @@
 
 Both are distributed L-BFGS fits (MLlib ``LogisticRegression``): every
 iteration is one pass over the cached training rows with a tree aggregate of
-the gradient; only the coefficient vector lives on the driver.
+the gradient; only the coefficient vector lives on the driver.  When the
+players and distinct pairings are few (checked sizes below), the strength
+fit instead aggregates games per pairing in one Spark job and solves the
+small system by Newton's method, which needs a handful of steps where
+L-BFGS needs hundreds of passes.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from gamelake.operators.merge import keep_first
 
 ELO_SCALE = 400.0 / math.log(10.0)
+# Largest problem solved by Newton's method on one machine: a dense Hessian
+# of NEWTON_MAX_PLAYERS^2 doubles (32 MB) and at most this many pairings.
+NEWTON_MAX_PLAYERS = 2000
+NEWTON_MAX_PAIRS = 500_000
 
 
 def _pairing_vector(size: int):
@@ -69,6 +77,17 @@ def strength_estimates(games: DataFrame, penalty: float = 0.01, max_iter: int =
 
     ia = indexer.setInputCol("a").setOutputCol("ia").transform(pairs)
     ib = indexer.setInputCol("b").setOutputCol("ib").transform(ia)
+    if size <= NEWTON_MAX_PLAYERS:
+        score = F.when(F.col("result") == "win", 1.0).when(F.col("result") == "draw", 0.5).otherwise(0.0)
+        per_pair = ib.groupBy(F.col("ia").cast("int").alias("i"), F.col("ib").cast("int").alias("j")).agg(
+            F.sum(score).alias("y"), F.count(F.lit(1)).alias("n")
+        )
+        # Fetch at most NEWTON_MAX_PAIRS + 1 rows: beyond the bound, fall through.
+        rows = per_pair.limit(NEWTON_MAX_PAIRS + 1).collect()
+        if len(rows) <= NEWTON_MAX_PAIRS:
+            coef = _newton_strengths(rows, size, penalty)
+            pairs.unpersist()
+            return _strength_frame(spark, labels, coef).join(counts, "player", "inner")
     # A draw becomes half a win and half a loss.
     outcomes = F.when(
         F.col("result") == "draw",
@@ -101,11 +120,42 @@ def strength_estimates(games: DataFrame, penalty: float = 0.01, max_iter: int =
     )
     model = lr.fit(train)
     coef = model.coefficients.toArray()
-    schema = StructType([StructField("player", StringType()), StructField("strength", DoubleType())])
-    strengths = spark.createDataFrame([(labels[i], float(ELO_SCALE * coef[i])) for i in range(size)], schema)
     train.unpersist()
     pairs.unpersist()
-    return strengths.join(counts, "player", "inner")
+    return _strength_frame(spark, labels, coef).join(counts, "player", "inner")
+
+
+def _strength_frame(spark, labels, coef) -> DataFrame:
+    schema = StructType([StructField("player", StringType()), StructField("strength", DoubleType())])
+    return spark.createDataFrame([(labels[i], float(ELO_SCALE * coef[i])) for i in range(len(labels))], schema)
+
+
+def _newton_strengths(rows, size: int, penalty: float):
+    """Newton's method on per-pairing totals (y = points of a, n = games)."""
+    import numpy as np
+
+    a = np.array([r["i"] for r in rows], dtype=np.int64)
+    b = np.array([r["j"] for r in rows], dtype=np.int64)
+    y = np.array([r["y"] for r in rows], dtype=float)
+    n = np.array([r["n"] for r in rows], dtype=float)
+    s = np.zeros(size)
+    for _ in range(100):
+        p = 1.0 / (1.0 + np.exp(-(s[a] - s[b])))
+        r = y - n * p
+        grad = -2.0 * penalty * s
+        np.add.at(grad, a, r)
+        np.add.at(grad, b, -r)
+        w = n * p * (1.0 - p)
+        hess = 2.0 * penalty * np.eye(size)
+        np.add.at(hess, (a, a), w)
+        np.add.at(hess, (b, b), w)
+        np.add.at(hess, (a, b), -w)
+        np.add.at(hess, (b, a), -w)
+        step = np.linalg.solve(hess, grad)
+        s += step
+        if np.abs(step).max() < 1e-12:
+            break
+    return s
 
 
 def win_probability_model(games: DataFrame, max_iter: int = 1000) -> DataFrame:

@@ -133,7 +133,10 @@ def test_approx_distinct_and_percentiles_within_bounds(spark):
         assert abs(rank - q * n) <= 0.01 * n
 
 
-def test_strengths_match_newton(spark, sf001):
+@pytest.mark.parametrize("newton_limit", [models.NEWTON_MAX_PLAYERS, 0])
+def test_strengths_match_newton(spark, sf001, monkeypatch, newton_limit):
+    # A limit of 0 forces the distributed L-BFGS path.
+    monkeypatch.setattr(models, "NEWTON_MAX_PLAYERS", newton_limit)
     got = {r["player"]: r["strength"] for r in jobs.strength_estimates(spark, sf001).collect()}
     pairs = models.paired_games(T.stored_games(spark, sf001)).collect()
     names = sorted({p["a"] for p in pairs} | {p["b"] for p in pairs})
