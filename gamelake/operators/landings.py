@@ -170,9 +170,9 @@ def shared_games(games: DataFrame) -> DataFrame:
 def valid_landed_games(games: DataFrame, fetches: DataFrame, classes=FL.DEFAULT_CLASSES, as_of=None) -> DataFrame:
     """Flattened games of successful landings, with provenance for keep-last.
 
-    Copies of one (fetch_id, position) are dropped after filtering and
-    flattening, so only surviving rows are shuffled for it.
+    Copies of one (fetch_id, position) are identical and share a game id, so
+    a keep-last merge on the game id collapses them in the same shuffle; no
+    separate de-duplication pass is needed.
     """
     landed = landed_rows(games, fetches, as_of)
-    flat = FL.flatten(landed, classes, carry=["fetch_id", "position", "year", "month", "landed_at"])
-    return flat.dropDuplicates(["fetch_id", "position"])
+    return FL.flatten(landed, classes, carry=["fetch_id", "position", "year", "month", "landed_at"])

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gamelake import schemas
 from gamelake.functions import columns as C
@@ -220,19 +221,22 @@ def full_reload(
     stamps each month with its latest successful landing time.
     """
     flat = L.valid_landed_games(games, fetches, classes)
-    order = F.struct("landed_at", "position", "username")
-    best = flat.groupBy("game_id").agg(
-        F.max_by(F.struct(*schemas.GAME_COLUMNS), order).alias("row"),
-        F.count(F.lit(1)).alias("n_copies"),
+    best = L.latest_copies(flat)
+    # Distinct rows per id from the three key columns only (a narrow shuffle).
+    copies = (
+        flat.select("game_id", "fetch_id", "position")
+        .distinct()
+        .groupBy("game_id")
+        .agg(F.count(F.lit(1)).alias("n_copies"))
     )
-    staged_path = f"{store.root}/_reload/{uuid.uuid4().hex[:16]}"
-    best.select("row.*", "n_copies").write.mode("errorifexists").parquet(staged_path)
-    staged = store.spark.read.parquet(staged_path)
-    store.save_games(staged.select(*schemas.GAME_COLUMNS))
+    table = store.games
+    table.overwrite(best.join(copies, "game_id", "inner"), keep=("n_copies",))
+    with_copies = StructType(schemas.GAMES.fields + [StructField("n_copies", LongType())])
+    written = table.read(schema=with_copies)
     ok = L.successful_landings(fetches)
     log = ok.groupBy(*M.MONTH_KEY).agg(F.max(F.unix_seconds("fetched_at")).alias("fetched_at"))
     store.save_fetch_log(log)
-    return staged.select("game_id", "username", "end_time", "n_copies")
+    return written.select("game_id", "username", "end_time", "n_copies")
 
 
 def valid_class_rows(games: DataFrame, classes: Iterable[str] = FL.DEFAULT_CLASSES) -> DataFrame:

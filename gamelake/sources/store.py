@@ -72,27 +72,30 @@ class Table:
     def exists(self) -> bool:
         return self.version() > 0
 
-    def read(self, months: list[str] | None = None) -> DataFrame:
+    def read(self, months: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """Current content; a table never written reads as empty, typed rows.
 
         ``months`` limits a partitioned table to those UTC months before any
-        file is opened (partition pruning at the manifest).
+        file is opened (partition pruning at the manifest).  ``schema`` may
+        add columns that a write kept beside the table's own (see
+        :meth:`overwrite`); rows written without them read them as null.
         """
+        schema = schema or self.schema
         parts = self.parts()
         if months is not None:
             wanted = set(months)
             parts = {k: v for k, v in parts.items() if k in wanted}
         if not parts:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], schema)
         paths = [f"{self.path}/{rel}" for rel in sorted(parts.values())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     # ---- writes -----------------------------------------------------------
-    def _write_folder(self, df: DataFrame) -> tuple[str, list[str]]:
+    def _write_folder(self, df: DataFrame, keep: tuple[str, ...] = ()) -> tuple[str, list[str]]:
         """Write ``df`` to a new folder; return it and the partition values written."""
         folder = f"w-{uuid.uuid4().hex[:16]}"
         target = f"{self.path}/{folder}"
-        cols = [f.name for f in self.schema.fields]
+        cols = [f.name for f in self.schema.fields] + list(keep)
         if self.partitioned:
             out = df.select(*cols, C.utc_month("end_time").alias(PARTITION_COL))
             # Sort within each task (no extra shuffle) so a task keeps one
@@ -114,10 +117,14 @@ class Table:
             return folder
         return f"{folder}/{PARTITION_COL}={value}"
 
-    def overwrite(self, df: DataFrame) -> None:
-        """Replace the whole content with ``df`` (write new folder, then commit)."""
+    def overwrite(self, df: DataFrame, keep: tuple[str, ...] = ()) -> None:
+        """Replace the whole content with ``df`` (write new folder, then commit).
+
+        ``keep`` names extra columns of ``df`` to store beside the table's own,
+        for a report of the same run; normal reads do not see them.
+        """
         base = self.version()
-        folder, written = self._write_folder(df)
+        folder, written = self._write_folder(df, tuple(keep))
         self._commit({v: self._rel(folder, v) for v in written}, base)
 
     def replace_partitions(self, df: DataFrame, touched: list[str]) -> None:
