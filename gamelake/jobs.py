@@ -43,8 +43,8 @@ def player_perspective(spark: SparkSession, base: str) -> DataFrame:
 
 def flatten_games(spark: SparkSession, base: str) -> DataFrame:
     """All twenty columns for every valid raw row of every class, with its key."""
-    raw = FL.distinct_rows(T.archive_games(spark, base))
-    return FL.flatten(raw, classes=None, carry=["fetch_id", "position"])
+    flat = FL.flatten(T.archive_games(spark, base), classes=None, carry=["fetch_id", "position"])
+    return FL.distinct_rows(flat)
 
 
 def time_class_filter(spark: SparkSession, base: str) -> DataFrame:

@@ -13,16 +13,19 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamelake import schemas
 from gamelake.functions import columns as C
 
 DEFAULT_CLASSES = ("rapid", "blitz")
 ALL_CLASSES = ("rapid", "blitz", "bullet", "daily")
 
 
-def distinct_rows(raw: DataFrame) -> DataFrame:
-    """One row per (fetch_id, position): rows equal on that key are copies."""
-    return raw.dropDuplicates(["fetch_id", "position"])
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One row per (fetch_id, position): rows equal on that key are copies.
+
+    Copies are identical, so this is a key-only hash aggregate; apply it
+    after projecting to the columns needed.
+    """
+    return rows.distinct()
 
 
 def time_class_filter(raw: DataFrame, classes: Iterable[str] = DEFAULT_CLASSES) -> DataFrame:
@@ -190,5 +193,3 @@ def time_class_counts(raw: DataFrame, classes: Iterable[str] = DEFAULT_CLASSES)
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
 
-
-GAME_SCHEMA = schemas.GAMES

@@ -2,7 +2,10 @@
 
 A landing is one attempt to fetch a player's monthly archive.  It is
 *successful* when the HTTP status is 200 and the body parsed (no
-``corrupt_record``).  These operators join the small per-landing table
+``corrupt_record``).  Copies of one raw row (same fetch_id and position) are identical, so
+de-duplication is a plain ``distinct()`` on the few columns a report needs:
+a hash aggregate on keys only, pre-aggregated before the shuffle.  These
+operators join the small per-landing table
 ``archive_fetches`` with the large per-game table ``archive_games`` on
 ``fetch_id``; Spark broadcasts the landing side only when its measured size
 is under the broadcast threshold and shuffles otherwise.
@@ -72,7 +75,7 @@ def month_archive_scan(fetches: DataFrame, games: DataFrame) -> DataFrame:
     ok = successful_landings(fetches).select("fetch_id", *MONTH_KEY)
     rows = (
         games.select("fetch_id", "position", "url")
-        .dropDuplicates(["fetch_id", "position"])
+        .distinct()
         .join(ok, "fetch_id", "inner")
     )
     game_counts = rows.groupBy(*MONTH_KEY).agg(
@@ -97,7 +100,7 @@ def late_landings(fetches: DataFrame, games: DataFrame) -> DataFrame:
     rows = (
         games.where(F.col("end_time").isNotNull())
         .select("fetch_id", "position", "url", "end_time")
-        .dropDuplicates(["fetch_id", "position"])
+        .distinct()
         .join(fetches.select("fetch_id", *MONTH_KEY, "fetched_at"), "fetch_id", "inner")
     )
     start = C.month_start_epoch("year", "month")
@@ -155,7 +158,7 @@ def shared_games(games: DataFrame) -> DataFrame:
     rows = (
         games.where(F.col("url").isNotNull())
         .select("fetch_id", "position", "username", C.game_id("url").alias("game_id"))
-        .dropDuplicates(["fetch_id", "position"])
+        .distinct()
     )
     return (
         rows.groupBy("game_id")

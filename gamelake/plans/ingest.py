@@ -133,7 +133,7 @@ def month_report(
     rows = (
         valid_rows.select("fetch_id", "position")
         .join(ok.select("fetch_id", *M.MONTH_KEY), "fetch_id", "inner")
-        .dropDuplicates(["fetch_id", "position"])
+        .distinct()
         .groupBy(*M.MONTH_KEY)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
