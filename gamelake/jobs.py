@@ -449,3 +449,19 @@ def streaming_ingest(spark: SparkSession, base: str) -> DataFrame:
     )
     q.awaitTermination()
     return S.read_stream_games(spark, f"{out}/games").select("game_id", "username", "end_time")
+
+
+# ---- further analytics -----------------------------------------------------------
+def incremental_ingest_closed(spark: SparkSession, base: str) -> DataFrame:
+    """Incremental ingest where a month logged while still open is read again."""
+    store = _seeded_store(spark, base, "incremental_ingest_closed")
+    run = _run_ingest(spark, base, store, closed_rule=True)
+    return I.merge_sources(store, run.incoming)
+
+
+def time_control_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    return P.time_control_breakdown(_games(spark, base))
+
+
+def rating_volatility(spark: SparkSession, base: str) -> DataFrame:
+    return P.rating_volatility(_games(spark, base))

@@ -327,3 +327,51 @@ def play_sessions(games: DataFrame, gap_seconds: int = 1800) -> DataFrame:
             C.score("wins", "draws", "n_games").alias("score"),
         )
     )
+
+
+def time_control_breakdown(games: DataFrame) -> DataFrame:
+    """Games and win rate per parsed time control: base seconds and increment.
+
+    ``600`` is 600 s with no increment, ``180+2`` adds 2 s a move, and a
+    daily control ``1/86400`` is one move per 86400 s (base null, per_move
+    86400).  Controls that do not parse keep null parts.
+    """
+    tc = F.col("time_control")
+    daily = tc.rlike(r"^[0-9]+/[0-9]+$")
+    base = F.when(~daily, F.regexp_extract(tc, r"^([0-9]+)", 1).try_cast("int"))
+    inc = F.when(~daily & tc.rlike(r"^[0-9]+\+[0-9]+$"), F.regexp_extract(tc, r"\+([0-9]+)$", 1).try_cast("int"))
+    inc = F.when(~daily & tc.rlike(r"^[0-9]+$"), F.lit(0)).otherwise(inc)
+    per_move = F.when(daily, F.regexp_extract(tc, r"/([0-9]+)$", 1).try_cast("int"))
+    return (
+        games.select(
+            "time_class",
+            "time_control",
+            base.alias("base_seconds"),
+            inc.alias("increment_seconds"),
+            per_move.alias("seconds_per_move"),
+            "result",
+        )
+        .groupBy("time_class", "time_control", "base_seconds", "increment_seconds", "seconds_per_move")
+        .agg(*C.outcome_counts())
+        .withColumn("win_rate", C.win_rate("wins", "n_games"))
+    )
+
+
+def rating_volatility(games: DataFrame) -> DataFrame:
+    """Spread of game-to-game rating changes per player, class and UTC month.
+
+    Built on :func:`rating_deltas`; a month's first game counts its change
+    from the previous month's last game.
+    """
+    deltas = rating_deltas(games).where(F.col("delta").isNotNull())
+    return (
+        deltas.withColumn("month", C.utc_month("end_time"))
+        .groupBy("username", "time_class", "month")
+        .agg(
+            F.count(F.lit(1)).alias("n_changes"),
+            F.sum("delta").alias("net_change"),
+            F.avg(F.abs("delta")).alias("mean_abs_change"),
+            F.stddev_samp("delta").alias("stddev_change"),
+            F.max(F.abs("delta")).alias("max_abs_change"),
+        )
+    )
