@@ -95,7 +95,3 @@ class FileSystem:
             return "\n".join(lines)
         finally:
             reader.close()
-
-    def delete_own(self, path: str) -> None:
-        """Remove a folder this process created in the same run (staging only)."""
-        self._fs.delete(self._p(path), True)

@@ -14,7 +14,10 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 9)
-    if isinstance(v, (dt.datetime, dt.date)):
+    if isinstance(v, dt.datetime):
+        # Spark returns naive local times, DuckDB aware ones: compare instants.
+        return round(v.timestamp(), 6)
+    if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
@@ -46,12 +49,4 @@ def duckdb_rows(base: str, sql: str, tables=None):
 
 
 def spark_rows(df):
-    out = []
-    for r in df.collect():
-        vals = []
-        for v in r:
-            if isinstance(v, dt.datetime) and v.tzinfo is None:
-                v = v
-            vals.append(v)
-        out.append(tuple(vals))
-    return out
+    return [tuple(r) for r in df.collect()]

@@ -9,20 +9,6 @@ from gamelake.oracle import ORACLE_SQL
 
 from compare import duckdb_rows, normalize_rows, spark_rows
 
-# Timestamps: DuckDB reads them as UTC-aware; Spark returns session-local naive
-# values, so those two queries are compared after converting to epoch seconds.
-_TIMESTAMP_QUERIES = {"failed_months"}
-
-
-def _epoch(v):
-    import datetime as dt
-
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            return None
-        return int(v.timestamp())
-    return v
-
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -31,8 +17,4 @@ def test_matches_duckdb(spark, name, folder, request):
     df = getattr(jobs, name)(spark, base)
     got = spark_rows(df)
     want = duckdb_rows(base, ORACLE_SQL[name])
-    if name in _TIMESTAMP_QUERIES:
-        idx = df.columns.index("last_attempt")
-        got = [r[:idx] + (None,) + r[idx + 1:] for r in got]
-        want = [r[:idx] + (None,) + r[idx + 1:] for r in want]
     assert normalize_rows(got) == normalize_rows(want)
