@@ -465,3 +465,7 @@ def time_control_breakdown(spark: SparkSession, base: str) -> DataFrame:
 
 def rating_volatility(spark: SparkSession, base: str) -> DataFrame:
     return P.rating_volatility(_games(spark, base))
+
+
+def opening_by_rating_band(spark: SparkSession, base: str) -> DataFrame:
+    return P.opening_by_rating_band(_games(spark, base))

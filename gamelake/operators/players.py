@@ -375,3 +375,22 @@ def rating_volatility(games: DataFrame) -> DataFrame:
             F.max(F.abs("delta")).alias("max_abs_change"),
         )
     )
+
+
+def opening_by_rating_band(games: DataFrame, band_width: int = 200, min_games: int = 5) -> DataFrame:
+    """Opening results split by the player's own rating band.
+
+    Rows with a known own rating and an opening code; ``band`` is the lower
+    edge of the ``band_width``-point band.  Keeps (band, opening) pairs with
+    at least ``min_games`` games, so an opening's win rate can be followed as
+    ratings rise.
+    """
+    band = (F.floor(F.col("my_rating") / band_width) * band_width).cast("int")
+    return (
+        games.where((F.col("my_rating") != 0) & F.col("eco_code").isNotNull())
+        .groupBy(band.alias("band"), "eco_code")
+        .agg(*C.outcome_counts())
+        .where(F.col("n_games") >= min_games)
+        .withColumn("win_rate", C.win_rate("wins", "n_games"))
+        .withColumn("score", C.score("wins", "draws", "n_games"))
+    )
