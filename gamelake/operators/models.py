@@ -8,7 +8,8 @@
 
 Both are distributed L-BFGS fits (MLlib ``LogisticRegression``): every
 iteration is one pass over the cached training rows with a tree aggregate of
-the gradient; only the coefficient vector lives on the driver.  When the
+the gradient; only the coefficient vector lives on the driver, and features
+are built by MLlib's own encoders, never in Python.  When the
 players and distinct pairings are few (checked sizes below), the strength
 fit instead aggregates games per pairing in one Spark job and solves the
 small system by Newton's method, which needs a handful of steps where
@@ -20,8 +21,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -35,18 +35,6 @@ NEWTON_MAX_PLAYERS = 2000
 NEWTON_MAX_PAIRS = 500_000
 
 
-def _pairing_vector(size: int):
-    """Sparse +1/-1 vector for a pairing (a tiny per-row helper)."""
-
-    @F.udf(returnType=VectorUDT())
-    def pairing(a, b):
-        if a == b:
-            return SparseVector(size, [], [])
-        return SparseVector(size, {int(a): 1.0, int(b): -1.0})
-
-    return pairing
-
-
 def paired_games(games: DataFrame) -> DataFrame:
     """One row per (game_id, username) with a named opponent: ``a, b, result``."""
     rows = games.where(
@@ -88,7 +76,20 @@ def strength_estimates(games: DataFrame, penalty: float = 0.01, max_iter: int =
             coef = _newton_strengths(rows, size, penalty)
             pairs.unpersist()
             return _strength_frame(spark, labels, coef).join(counts, "player", "inner")
-    # A draw becomes half a win and half a loss.
+    # Features: one-hot slot of the first player and one of the second (2P
+    # columns, all JVM-side).  Every game also appears seen from the other
+    # side, so the unique penalised optimum has second-slot weights equal to
+    # minus the first-slot weights, and s = (first - second) / 2.  A draw is
+    # half a win and half a loss.
+    both = ib.select(
+        F.col("ia").alias("x"), F.col("ib").alias("z"), F.col("result")
+    ).unionByName(
+        ib.select(
+            F.col("ib").alias("x"),
+            F.col("ia").alias("z"),
+            F.when(F.col("result") == "win", "loss").when(F.col("result") == "draw", "draw").otherwise("win").alias("result"),
+        )
+    )
     outcomes = F.when(
         F.col("result") == "draw",
         F.array(
@@ -98,11 +99,13 @@ def strength_estimates(games: DataFrame, penalty: float = 0.01, max_iter: int =
     ).otherwise(
         F.array(F.struct((F.col("result") == "win").cast("double").alias("label"), F.lit(1.0).alias("w")))
     )
+    encoded = OneHotEncoder(
+        inputCols=["x", "z"], outputCols=["xv", "zv"], dropLast=False
+    ).fit(both).transform(both)
     train = (
-        ib.select(
-            _pairing_vector(size)(F.col("ia").cast("int"), F.col("ib").cast("int")).alias("features"),
-            F.explode(outcomes).alias("o"),
-        )
+        VectorAssembler(inputCols=["xv", "zv"], outputCol="features")
+        .transform(encoded)
+        .select("features", F.explode(outcomes).alias("o"))
         .select("features", F.col("o.label").alias("label"), F.col("o.w").alias("w"))
         .persist()
     )
@@ -119,7 +122,8 @@ def strength_estimates(games: DataFrame, penalty: float = 0.01, max_iter: int =
         tol=1e-9,
     )
     model = lr.fit(train)
-    coef = model.coefficients.toArray()
+    weights = model.coefficients.toArray()
+    coef = (weights[:size] - weights[size:]) / 2.0
     train.unpersist()
     pairs.unpersist()
     return _strength_frame(spark, labels, coef).join(counts, "player", "inner")
