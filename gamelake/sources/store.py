@@ -98,9 +98,11 @@ class Table:
         cols = [f.name for f in self.schema.fields] + list(keep)
         if self.partitioned:
             out = df.select(*cols, C.utc_month("end_time").alias(PARTITION_COL))
-            # Sort within each task (no extra shuffle) so a task keeps one
-            # open file at a time; a busy month is still written by many tasks.
-            out = out.sortWithinPartitions(PARTITION_COL)
+            # Rebalance by month: adaptive execution sizes the write tasks,
+            # splitting a busy month over several tasks and packing quiet
+            # months together, so each month gets a few well-sized files
+            # instead of one small file per upstream task.
+            out = out.hint("rebalance", PARTITION_COL).sortWithinPartitions(PARTITION_COL)
             out.write.partitionBy(PARTITION_COL).mode("errorifexists").parquet(target)
             written = [
                 n.split("=", 1)[1]
