@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.functions import columns as C
+from gamelake.operators.merge import keep_first
 
 DEFAULT_CLASSES = ("rapid", "blitz")
 ALL_CLASSES = ("rapid", "blitz", "bullet", "daily")
@@ -22,10 +23,11 @@ ALL_CLASSES = ("rapid", "blitz", "bullet", "daily")
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One row per (fetch_id, position): rows equal on that key are copies.
 
-    Copies are identical, so this is a key-only hash aggregate; apply it
-    after projecting to the columns needed.
+    For wide rows (game texts) this keeps the first row per key with a
+    pre-limited window, which hashes only the key; narrow projections use a
+    plain ``distinct()`` instead.
     """
-    return rows.distinct()
+    return keep_first(rows, ["fetch_id", "position"], [F.col("fetch_id")])
 
 
 def time_class_filter(raw: DataFrame, classes: Iterable[str] = DEFAULT_CLASSES) -> DataFrame:
