@@ -30,9 +30,12 @@ def is_success():
 
 
 def successful_landings(fetches: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Successful landings, optionally only those fetched at or before ``as_of``."""
+    """Successful landings, optionally only those fetched at or before ``as_of``
+    (a naive ``as_of`` is taken as UTC)."""
     ok = fetches.where(is_success())
     if as_of is not None:
+        if as_of.tzinfo is None:
+            as_of = as_of.replace(tzinfo=dt.timezone.utc)
         ok = ok.where(F.col("fetched_at") <= F.lit(as_of))
     return ok
 
