@@ -225,7 +225,8 @@ def summary(games: DataFrame) -> DataFrame:
 
 
 def summary_dict(games: DataFrame) -> dict:
-    """The reference's dictionary view: rates rounded like Python's ``round``."""
+    """Dictionary view of the summary: rate to 3 places and accuracy to 1, rounded
+    with Python's ``round`` (half to even on the binary value)."""
     row = summary(games).first()
     if row is None or row["total_games"] == 0:
         return {"total_games": 0}

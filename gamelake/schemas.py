@@ -83,7 +83,7 @@ PLAYER_ARCHIVES = StructType(
     ]
 )
 
-# The flat games table; column order is part of its contract.
+# The flat games table; its column order is fixed.
 GAMES = StructType(
     [
         StructField("game_id", StringType()),
