@@ -469,3 +469,7 @@ def rating_volatility(spark: SparkSession, base: str) -> DataFrame:
 
 def opening_by_rating_band(spark: SparkSession, base: str) -> DataFrame:
     return P.opening_by_rating_band(_games(spark, base))
+
+
+def rating_change_by_sleep(spark: SparkSession, base: str) -> DataFrame:
+    return W.rating_change_by_sleep(_games(spark, base), T.daily_wellness(spark, base))
