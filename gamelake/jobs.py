@@ -473,3 +473,9 @@ def opening_by_rating_band(spark: SparkSession, base: str) -> DataFrame:
 
 def rating_change_by_sleep(spark: SparkSession, base: str) -> DataFrame:
     return W.rating_change_by_sleep(_games(spark, base), T.daily_wellness(spark, base))
+
+
+def results_vs_strength(spark: SparkSession, base: str) -> DataFrame:
+    from gamelake.operators import models
+
+    return models.results_vs_strength(_games(spark, base))

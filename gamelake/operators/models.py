@@ -191,3 +191,33 @@ def win_probability_model(games: DataFrame, max_iter: int = 1000) -> DataFrame:
     ]
     schema = StructType([StructField("term", StringType()), StructField("weight", DoubleType())])
     return spark.createDataFrame(terms, schema)
+
+
+def results_vs_strength(games: DataFrame, strengths: DataFrame | None = None, band_width: int = 100) -> DataFrame:
+    """Results grouped by the estimated strength gap to the opponent.
+
+    For every game of :func:`paired_games`, ``gap`` is the opponent's minus
+    the player's strength (Elo scale) and ``band`` its lower
+    ``band_width``-point edge.  ``expected_score`` is the mean model
+    probability of winning, so comparing it with ``score`` shows how well
+    the fitted strengths predict results.
+    """
+    if strengths is None:
+        strengths = strength_estimates(games)
+    pairs = paired_games(games)
+    mine = strengths.select(F.col("player").alias("a"), F.col("strength").alias("sa"))
+    theirs = strengths.select(F.col("player").alias("b"), F.col("strength").alias("sb"))
+    gap = F.col("sb") - F.col("sa")
+    rows = pairs.join(mine, "a", "inner").join(theirs, "b", "inner").select(
+        (F.floor(gap / band_width) * band_width).cast("int").alias("band"),
+        (F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), gap / 400.0))).alias("p"),
+        "result",
+    )
+    return rows.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n_games"),
+        F.count_if(F.col("result") == "win").alias("wins"),
+        F.count_if(F.col("result") == "draw").alias("draws"),
+        F.count_if(F.col("result") == "loss").alias("losses"),
+        F.avg(F.when(F.col("result") == "win", 1.0).when(F.col("result") == "draw", 0.5).otherwise(0.0)).alias("score"),
+        F.avg("p").alias("expected_score"),
+    )

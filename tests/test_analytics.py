@@ -199,3 +199,21 @@ def test_hourly_stream_resumes_without_double_counting(spark, sf001, scratch_dir
     got = {r["hour_of_day"]: r["n_games"] for r in S.read_hourly_performance(spark, out).collect()}
     want = {r["hour_of_day"]: r["n_games"] for r in R.performance_by_hour(games).collect()}
     assert got == want
+
+
+def test_results_vs_strength_matches_python(spark, sf001):
+    games = T.stored_games(spark, sf001)
+    strengths = models.strength_estimates(games).persist()
+    got = {r["band"]: r for r in models.results_vs_strength(games, strengths).collect()}
+    s = {r["player"]: r["strength"] for r in strengths.collect()}
+    want = {}
+    for p in models.paired_games(games).collect():
+        gap = s[p["b"]] - s[p["a"]]
+        band = int(math.floor(gap / 100) * 100)
+        score = 1.0 if p["result"] == "win" else 0.5 if p["result"] == "draw" else 0.0
+        want.setdefault(band, []).append((score, 1 / (1 + 10 ** (gap / 400))))
+    assert set(got) == set(want)
+    for band, vals in want.items():
+        assert got[band]["n_games"] == len(vals)
+        assert got[band]["score"] == pytest.approx(sum(v[0] for v in vals) / len(vals))
+        assert got[band]["expected_score"] == pytest.approx(sum(v[1] for v in vals) / len(vals))
