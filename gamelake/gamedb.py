@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gamelake.operators import reports as R
-from gamelake.sources.store import GameStore
+from gamelake.sources.store import GameStore, months_between
 
 
 class GameDB:
@@ -17,11 +17,13 @@ class GameDB:
 
     def __init__(self, store: GameStore):
         self.store = store
-        self._df = store.load_games()
+        self.reload()
 
     def reload(self) -> "GameDB":
         """Point the handle at the table's latest committed version."""
-        self._df = self.store.load_games()
+        table = self.store.games
+        self._parts = table.parts()
+        self._df = table.read_parts(self._parts)
         return self
 
     @property
@@ -30,8 +32,14 @@ class GameDB:
 
     def games(self, *, username=None, time_class=None, color=None, result=None,
               start_date=None, end_date=None, include_pgn=False) -> DataFrame:
+        df = self._df
+        if start_date is not None or end_date is not None:
+            # Only months that can hold a match are read (partition pruning).
+            upper = None if end_date is None else f"{end_date}Z"
+            keep = months_between(self._parts, start_date, upper)
+            df = self.store.games.read_parts({m: self._parts[m] for m in keep})
         return R.search_games(
-            self._df,
+            df,
             username=username,
             time_class=time_class,
             color=color,

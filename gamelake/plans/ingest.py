@@ -33,7 +33,7 @@ from gamelake.operators import flatten as FL
 from gamelake.operators import landings as L
 from gamelake.operators import months as M
 from gamelake.operators.merge import keep_last
-from gamelake.sources.store import GameStore, Table
+from gamelake.sources.store import GameStore, Table, partition_month
 
 PRIORITY = ["_src", "landed_at", "position", "username"]
 
@@ -71,10 +71,10 @@ def upsert_rows(
             "landed_at": F.lit(None).cast("timestamp"),
             "position": F.lit(None).cast("int"),
         }
-    inc = incoming.withColumn("_month", C.utc_month("end_time"))
+    inc = incoming.withColumn("_month", partition_month())
     # Months of incoming rows, and months of stored rows whose key comes back
     # (only the key and end_time columns of the table are scanned).
-    old = table.read().select(*key, C.utc_month("end_time").alias("_month"))
+    old = table.read().select(*key, partition_month().alias("_month"))
     moved = old.join(inc.select(*key).distinct(), key, "left_semi").select("_month")
     touched = _distinct_values(inc.select("_month").unionByName(moved), "_month")
     if not touched:

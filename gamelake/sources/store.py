@@ -8,29 +8,58 @@ manifest that names which of them make up the current content::
 
 A write never touches files that are being read: it writes a new folder and
 then commits by adding the next manifest, a single small file.  Readers see
-either the old or the new content.  The games table is partitioned by the UTC
-month of ``end_time`` (a hidden column), so an upsert rewrites only the months
-that gain or lose rows, and a month whose rows all moved away simply leaves
-the manifest.  Replaced folders are kept for rollback; nothing is deleted.
+either the old or the new content.  The games table is partitioned by the
+month of its ``end_datetime`` text (a hidden column; for every row the library
+builds this is the UTC month of ``end_time``), so an upsert rewrites only the
+months that gain or lose rows, a month whose rows all moved away simply
+leaves the manifest, and a date search reads only the months its text bounds
+allow.  Replaced folders are kept for rollback; nothing is deleted.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamelake import schemas
-from gamelake.functions import columns as C
 from gamelake.session import FileSystem
 
 PARTITION_COL = "end_month"
 UNPARTITIONED = ""
 
 
+def partition_month():
+    """The games table's partition value: the month text of ``end_datetime``.
+
+    It equals the UTC month of ``end_time`` for every row the library builds,
+    and, being a prefix of the stored text, lets a text range on
+    ``end_datetime`` prune months exactly (see :func:`months_between`).
+    """
+    return F.substring(F.col("end_datetime"), 1, 7)
+
+
+def months_between(months, start: str | None, end_inclusive: str | None) -> list[str]:
+    """Months whose rows can satisfy ``start <= end_datetime <= end_inclusive``.
+
+    For text, ``a <= b`` implies ``a[:7] <= b[:7]``, so a month outside
+    ``[start[:7], end_inclusive[:7]]`` holds no matching row.
+    """
+    out = []
+    for m in months:
+        if start is not None and m < start[:7]:
+            continue
+        if end_inclusive is not None and m > end_inclusive[:7]:
+            continue
+        out.append(m)
+    return out
+
+
 class Table:
     """A manifest-committed Parquet table at ``path`` with a declared schema."""
 
@@ -79,44 +108,43 @@ class Table:
         add columns that a write kept beside the table's own (see
         :meth:`overwrite`); rows written without them read them as null.
         """
-        schema = schema or self.schema
         parts = self.parts()
         if months is not None:
             wanted = set(months)
             parts = {k: v for k, v in parts.items() if k in wanted}
+        return self.read_parts(parts, schema)
+
+    def read_parts(self, parts: dict[str, str], schema: StructType | None = None) -> DataFrame:
+        """Read the given partitions of a version (a snapshot of :meth:`parts`)."""
+        schema = schema or self.schema
         if not parts:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.path}/{rel}" for rel in sorted(parts.values())]
         return self.spark.read.schema(schema).parquet(*paths)
 
     # ---- writes -----------------------------------------------------------
-    def _write_folder(self, df: DataFrame, keep: tuple[str, ...] = ()) -> tuple[str, list[str]]:
-        """Write ``df`` to a new folder; return it and the partition values written."""
+    def _write_folder(self, df: DataFrame, keep: tuple[str, ...] = ()) -> dict[str, str]:
+        """Write ``df`` to a new folder; map each partition value written to
+        its folder, relative to the table path."""
         folder = f"w-{uuid.uuid4().hex[:16]}"
         target = f"{self.path}/{folder}"
         cols = [f.name for f in self.schema.fields] + list(keep)
-        if self.partitioned:
-            out = df.select(*cols, C.utc_month("end_time").alias(PARTITION_COL))
-            # Rebalance by month: adaptive execution sizes the write tasks,
-            # splitting a busy month over several tasks and packing quiet
-            # months together, so each month gets a few well-sized files
-            # instead of one small file per upstream task.
-            out = out.hint("rebalance", PARTITION_COL).sortWithinPartitions(PARTITION_COL)
-            out.write.partitionBy(PARTITION_COL).mode("errorifexists").parquet(target)
-            written = [
-                n.split("=", 1)[1]
-                for n in self.fs.list_names(target)
-                if n.startswith(f"{PARTITION_COL}=")
-            ]
-        else:
-            df.select(*cols).write.mode("errorifexists").parquet(target)
-            written = [UNPARTITIONED]
-        return folder, written
-
-    def _rel(self, folder: str, value: str) -> str:
         if not self.partitioned:
-            return folder
-        return f"{folder}/{PARTITION_COL}={value}"
+            df.select(*cols).write.mode("errorifexists").parquet(target)
+            return {UNPARTITIONED: folder}
+        out = df.select(*cols, partition_month().alias(PARTITION_COL))
+        # Rebalance by month: adaptive execution sizes the write tasks,
+        # splitting a busy month over several tasks and packing quiet
+        # months together, so each month gets a few well-sized files
+        # instead of one small file per upstream task.
+        out = out.hint("rebalance", PARTITION_COL).sortWithinPartitions(PARTITION_COL)
+        out.write.partitionBy(PARTITION_COL).mode("errorifexists").parquet(target)
+        prefix = f"{PARTITION_COL}="
+        return {
+            unquote(name[len(prefix):]): f"{folder}/{name}"
+            for name in self.fs.list_names(target)
+            if name.startswith(prefix)
+        }
 
     def overwrite(self, df: DataFrame, keep: tuple[str, ...] = ()) -> None:
         """Replace the whole content with ``df`` (write new folder, then commit).
@@ -125,8 +153,7 @@ class Table:
         for a report of the same run; normal reads do not see them.
         """
         base = self.version()
-        folder, written = self._write_folder(df, tuple(keep))
-        self._commit({v: self._rel(folder, v) for v in written}, base)
+        self._commit(self._write_folder(df, tuple(keep)), base)
 
     def replace_partitions(self, df: DataFrame, touched: list[str]) -> None:
         """Replace the months in ``touched`` by the rows of ``df``.
@@ -136,11 +163,10 @@ class Table:
         """
         base = self.version()
         parts = self.parts()
-        folder, written = self._write_folder(df)
+        written = self._write_folder(df)
         for month in touched:
             parts.pop(month, None)
-        for month in written:
-            parts[month] = self._rel(folder, month)
+        parts.update(written)
         self._commit(parts, base)
 
 

@@ -11,9 +11,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from compare import normalize_rows
+
 from gamelake import jobs, schemas
 from gamelake.gamedb import GameDB
 from gamelake.operators import months as M
+from gamelake.operators import reports as R
 from gamelake.plans import ingest as I
 from gamelake.sources import tables as T
 from gamelake.sources.store import GameStore, Table, read_parquet_or_empty
@@ -22,8 +25,9 @@ AS_OF = dt.datetime(2025, 2, 25, tzinfo=dt.timezone.utc)
 
 
 def _game(gid, user, end_time, rating=1500):
+    text = dt.datetime.fromtimestamp(end_time, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S+00:00")
     return (gid, user, "white", "opp", rating, 1400, "win", "win", "rapid", "600", end_time,
-            "x", 0, 0, None, 1, None, None, "", "")
+            text, 0, 0, None, 1, None, None, "", "")
 
 
 def test_missing_tables_read_empty(spark, scratch_dir):
@@ -169,3 +173,17 @@ def test_player_key_option_keeps_both_sides(spark, scratch_dir):
     rows = rows.withColumn("landed_at", F.lit(dt.datetime(2024, 1, 2))).withColumn("position", F.lit(0))
     I.upsert_rows(table, rows, key=("username", "game_id"))
     assert table.read().count() == 2
+
+
+def test_date_search_reads_only_matching_months(spark, sf001, scratch_dir):
+    store = GameStore(spark, f"{scratch_dir}/store")
+    store.save_games(T.stored_games(spark, sf001))
+    db = GameDB(store)
+    pruned = db.games(start_date="2024-02-01", end_date="2024-02-29")
+    full = R.search_games(T.stored_games(spark, sf001), start_date="2024-02-01", end_date="2024-02-29")
+    assert normalize_rows(pruned.collect()) == normalize_rows(full.collect())
+    files = pruned.inputFiles()
+    assert files and all("end_month=2024-02" in f for f in files)
+    # Bounds that only share a prefix with month names still prune safely.
+    assert normalize_rows(db.games(end_date="2024").collect()) == normalize_rows(
+        R.search_games(T.stored_games(spark, sf001), end_date="2024").collect())
