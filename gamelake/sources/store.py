@@ -81,11 +81,17 @@ class Table:
     def parts(self) -> dict[str, str]:
         """Current partition value -> folder, relative to the table path."""
         v = self.version()
-        if v == 0:
-            return {}
-        text = self.fs.read_text(f"{self._manifest_dir()}/{v:010d}.json")
+        return self.parts_at(v) if v else {}
+
+    def parts_at(self, version: int) -> dict[str, str]:
+        """Partition folders of an earlier committed version."""
+        text = self.fs.read_text(f"{self._manifest_dir()}/{version:010d}.json")
         return json.loads(text)["parts"]
 
+    def rollback(self, version: int) -> int:
+        """Make an earlier version current again (as a new version)."""
+        return self._commit(self.parts_at(version), self.version())
+
     def _commit(self, parts: dict[str, str], base_version: int) -> int:
         new_version = base_version + 1
         tmp = f"{self._manifest_dir()}/.pending-{uuid.uuid4().hex}"

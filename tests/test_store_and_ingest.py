@@ -187,3 +187,12 @@ def test_date_search_reads_only_matching_months(spark, sf001, scratch_dir):
     # Bounds that only share a prefix with month names still prune safely.
     assert normalize_rows(db.games(end_date="2024").collect()) == normalize_rows(
         R.search_games(T.stored_games(spark, sf001), end_date="2024").collect())
+
+
+def test_rollback_restores_an_earlier_version(spark, scratch_dir):
+    table = Table(spark, f"{scratch_dir}/games", schemas.GAMES, partitioned=True)
+    table.overwrite(spark.createDataFrame([_game("1", "a", 1704067200)], schemas.GAMES))
+    table.overwrite(spark.createDataFrame([_game("2", "a", 1706745600)], schemas.GAMES))
+    assert [r["game_id"] for r in table.read().collect()] == ["2"]
+    assert table.rollback(1) == 3
+    assert [r["game_id"] for r in table.read().collect()] == ["1"]
