@@ -41,9 +41,16 @@ def successful_landings(fetches: DataFrame, as_of: dt.datetime | None = None) ->
 
 
 def landed_rows(games: DataFrame, fetches: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Raw rows of successful landings, with the landing's ``fetched_at``."""
-    ok = successful_landings(fetches, as_of).select("fetch_id", F.col("fetched_at").alias("landed_at"))
-    return games.join(ok, "fetch_id", "inner")
+    """Raw rows of successful landings, with the landing's ``fetched_at``.
+
+    The join also matches the folder year and month (equal for a landing and
+    its rows), so a games table partitioned by landing month is pruned to
+    the months that landed successfully (dynamic partition pruning).
+    """
+    ok = successful_landings(fetches, as_of).select(
+        "fetch_id", "year", "month", F.col("fetched_at").alias("landed_at")
+    )
+    return games.join(ok, ["fetch_id", "year", "month"], "inner")
 
 
 def latest_copies(landed: DataFrame) -> DataFrame:

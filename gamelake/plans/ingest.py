@@ -175,7 +175,13 @@ def ingest(
         return IngestRun(empty, 0, None, [])
 
     ok = L.successful_landings(fetches, as_of).join(pending, M.MONTH_KEY, "left_semi")
-    landed = games.join(ok.select("fetch_id", F.col("fetched_at").alias("landed_at")), "fetch_id", "inner")
+    # Matching the folder year and month too lets a month-partitioned raw
+    # table be pruned to the pending months.
+    landed = games.join(
+        ok.select("fetch_id", "year", "month", F.col("fetched_at").alias("landed_at")),
+        ["fetch_id", "year", "month"],
+        "inner",
+    )
     flat = FL.flatten(landed, classes, carry=["fetch_id", "position", "landed_at"])
 
     # Stage the incoming rows: the merge and the report read them back.
