@@ -41,3 +41,13 @@ def test_flatten_and_reports_stay_in_the_jvm(spark, sf001):
     for name in ("flatten_games", "summary", "longest_win_streaks", "store_reconciliation"):
         plan = _plan(getattr(jobs, name)(spark, sf001), "simple")
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_month_partitioned_archives_are_pruned_at_runtime(spark, sf0001, scratch_dir):
+    from gamelake import schemas
+
+    T.archive_games(spark, sf0001).write.partitionBy("year", "month").parquet(f"{scratch_dir}/ag")
+    games = spark.read.schema(schemas.ARCHIVE_GAMES).parquet(f"{scratch_dir}/ag")
+    fetches = T.archive_fetches(spark, sf0001).where("year = 2024")
+    plan = _plan(L.landed_rows(games, fetches), "simple")
+    assert "dynamicpruningexpression" in plan
