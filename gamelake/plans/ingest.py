@@ -72,9 +72,10 @@ def upsert_rows(
             "position": F.lit(None).cast("int"),
         }
     inc = incoming.withColumn("_month", partition_month())
-    # Months of incoming rows, and months of stored rows whose key comes back
-    # (only the key and end_time columns of the table are scanned).
-    old = table.read().select(*key, partition_month().alias("_month"))
+    # Months of incoming rows, and months of stored rows whose key comes back.
+    # Only months whose game-id range can hold an incoming id are searched,
+    # and only their key columns are read.
+    old = table.read(_candidate_months(table, inc, key)).select(*key, partition_month().alias("_month"))
     moved = old.join(inc.select(*key).distinct(), key, "left_semi").select("_month")
     touched = _distinct_values(inc.select("_month").unionByName(moved), "_month")
     if not touched:
@@ -90,6 +91,22 @@ def upsert_rows(
     return touched
 
 
+def _candidate_months(table: Table, incoming: DataFrame, key: Sequence[str]) -> list[str] | None:
+    """Months that may hold an incoming key, from the table's game-id ranges.
+
+    ``None`` (search everything) when the key has no game id or a month has
+    no recorded range.
+    """
+    parts = table.parts()
+    ranges = table.key_ranges()
+    if "game_id" not in key or any(m not in ranges for m in parts):
+        return None
+    lo, hi = incoming.agg(F.min("game_id"), F.max("game_id")).first()
+    if lo is None:
+        return []
+    return [m for m in parts if not (ranges[m][1] < lo or ranges[m][0] > hi)]
+
+
 def seed_games(store: GameStore, games: DataFrame, key: Sequence[str] = ("game_id",)) -> None:
     """Write an existing flat games table into the store, one row per key.
 

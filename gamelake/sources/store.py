@@ -13,7 +13,9 @@ month of its ``end_datetime`` text (a hidden column; for every row the library
 builds this is the UTC month of ``end_time``), so an upsert rewrites only the
 months that gain or lose rows, a month whose rows all moved away simply
 leaves the manifest, and a date search reads only the months its text bounds
-allow.  Replaced folders are kept for rollback; nothing is deleted.
+allow.  The manifest also keeps each month's smallest and largest game id,
+so a merge looks for returning ids only in months whose range can hold
+them.  Replaced folders are kept for rollback; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gamelake import schemas
 from gamelake.session import FileSystem
@@ -78,25 +80,40 @@ class Table:
         names = [n for n in self.fs.list_names(self._manifest_dir()) if n.endswith(".json")]
         return int(names[-1][:-5]) if names else 0
 
+    def _manifest(self, version: int) -> dict:
+        if not version:
+            return {"parts": {}, "key_ranges": {}}
+        text = self.fs.read_text(f"{self._manifest_dir()}/{version:010d}.json")
+        return json.loads(text)
+
     def parts(self) -> dict[str, str]:
         """Current partition value -> folder, relative to the table path."""
-        v = self.version()
-        return self.parts_at(v) if v else {}
+        return self.parts_at(self.version())
 
     def parts_at(self, version: int) -> dict[str, str]:
-        """Partition folders of an earlier committed version."""
-        text = self.fs.read_text(f"{self._manifest_dir()}/{version:010d}.json")
-        return json.loads(text)["parts"]
+        """Partition folders of a committed version."""
+        return self._manifest(version)["parts"]
+
+    def key_ranges(self) -> dict[str, list]:
+        """Current month -> [smallest, largest] ``game_id`` it holds.
+
+        A small zone map: a key outside a month's range is not in that
+        month, so a merge looks for returning keys only in months whose
+        range can hold them.
+        """
+        return self._manifest(self.version()).get("key_ranges", {})
 
     def rollback(self, version: int) -> int:
         """Make an earlier version current again (as a new version)."""
-        return self._commit(self.parts_at(version), self.version())
+        old = self._manifest(version)
+        return self._commit(old["parts"], self.version(), old.get("key_ranges", {}))
 
-    def _commit(self, parts: dict[str, str], base_version: int) -> int:
+    def _commit(self, parts: dict[str, str], base_version: int, key_ranges: dict | None = None) -> int:
         new_version = base_version + 1
         tmp = f"{self._manifest_dir()}/.pending-{uuid.uuid4().hex}"
         self.fs.mkdirs(self._manifest_dir())
-        self.fs.write_text(tmp, json.dumps({"version": new_version, "parts": parts}, sort_keys=True))
+        body = {"version": new_version, "parts": parts, "key_ranges": key_ranges or {}}
+        self.fs.write_text(tmp, json.dumps(body, sort_keys=True))
         target = f"{self._manifest_dir()}/{new_version:010d}.json"
         if self.fs.exists(target) or not self.fs.rename(tmp, target):
             raise RuntimeError(f"concurrent write to {self.path}: version {new_version} exists")
@@ -152,6 +169,21 @@ class Table:
             if name.startswith(prefix)
         }
 
+    def _ranges_of(self, written: dict[str, str]) -> dict[str, list]:
+        """Smallest and largest game id per written month (one narrow scan)."""
+        if not self.partitioned or "game_id" not in self.schema.fieldNames() or not written:
+            return {}
+        folders = sorted({rel.split("/", 1)[0] for rel in written.values()})
+        keys = StructType([StructField("game_id", StringType()), StructField(PARTITION_COL, StringType())])
+        rows = (
+            self.spark.read.schema(keys)
+            .parquet(*[f"{self.path}/{f}" for f in folders])
+            .groupBy(PARTITION_COL)
+            .agg(F.min("game_id"), F.max("game_id"))
+            .collect()
+        )
+        return {r[0]: [r[1], r[2]] for r in rows if r[0] in written}
+
     def overwrite(self, df: DataFrame, keep: tuple[str, ...] = ()) -> None:
         """Replace the whole content with ``df`` (write new folder, then commit).
 
@@ -159,7 +191,8 @@ class Table:
         for a report of the same run; normal reads do not see them.
         """
         base = self.version()
-        self._commit(self._write_folder(df, tuple(keep)), base)
+        written = self._write_folder(df, tuple(keep))
+        self._commit(written, base, self._ranges_of(written))
 
     def replace_partitions(self, df: DataFrame, touched: list[str]) -> None:
         """Replace the months in ``touched`` by the rows of ``df``.
@@ -168,12 +201,15 @@ class Table:
         touched month with no rows in ``df`` leaves the table.
         """
         base = self.version()
-        parts = self.parts()
+        current = self._manifest(base)
+        parts, ranges = current["parts"], current.get("key_ranges", {})
         written = self._write_folder(df)
         for month in touched:
             parts.pop(month, None)
+            ranges.pop(month, None)
         parts.update(written)
-        self._commit(parts, base)
+        ranges.update(self._ranges_of(written))
+        self._commit(parts, base, ranges)
 
 
 @dataclass

@@ -196,3 +196,16 @@ def test_rollback_restores_an_earlier_version(spark, scratch_dir):
     assert [r["game_id"] for r in table.read().collect()] == ["2"]
     assert table.rollback(1) == 3
     assert [r["game_id"] for r in table.read().collect()] == ["1"]
+
+
+def test_key_ranges_limit_the_search_for_returning_ids(spark, scratch_dir):
+    table = Table(spark, f"{scratch_dir}/games", schemas.GAMES, partitioned=True)
+    rows = [_game(f"1{i:03d}", "a", 1704067200 + i) for i in range(5)] + [
+        _game(f"2{i:03d}", "a", 1706745600 + i) for i in range(5)]
+    table.overwrite(spark.createDataFrame(rows, schemas.GAMES))
+    assert table.key_ranges() == {"2024-01": ["1000", "1004"], "2024-02": ["2000", "2004"]}
+    incoming = spark.createDataFrame([_game("1002", "a", 1709251200)], schemas.GAMES)
+    assert I._candidate_months(table, incoming, ["game_id"]) == ["2024-01"]
+    touched = I.upsert_rows(table, incoming.withColumn("landed_at", F.current_timestamp()).withColumn("position", F.lit(0)))
+    assert touched == ["2024-01", "2024-03"]
+    assert table.key_ranges()["2024-03"] == ["1002", "1002"] and table.key_ranges()["2024-01"] == ["1000", "1004"]
