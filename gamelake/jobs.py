@@ -34,10 +34,12 @@ AS_OF = dt.datetime(2025, 2, 25, tzinfo=dt.timezone.utc)
 
 # ---- raw archive rows --------------------------------------------------------
 def valid_games(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct raw rows with both players and an end time (the rows that can be flattened)."""
     return FL.valid_game_keys(T.archive_games(spark, base))
 
 
 def player_perspective(spark: SparkSession, base: str) -> DataFrame:
+    """Which colour the tracked player had in each raw game, with the opponent and own result code."""
     return FL.player_perspective(T.archive_games(spark, base))
 
 
@@ -48,43 +50,53 @@ def flatten_games(spark: SparkSession, base: str) -> DataFrame:
 
 
 def time_class_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct raw rows per kept time class (rapid and blitz by default)."""
     return FL.time_class_counts(T.archive_games(spark, base))
 
 
 def result_classes(spark: SparkSession, base: str) -> DataFrame:
+    """How each own result code maps to win, draw or loss, with its number of games."""
     return FL.result_classes(T.archive_games(spark, base))
 
 
 def eco_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Opening code of every raw row, read from its opening page URL."""
     return FL.eco_codes(T.archive_games(spark, base))
 
 
 def move_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Move-number count of every raw row's game text."""
     return FL.move_counts(T.archive_games(spark, base))
 
 
 def game_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Game id of every raw row, the last segment of its URL."""
     return FL.game_ids(T.archive_games(spark, base))
 
 
 def time_parts(spark: SparkSession, base: str) -> DataFrame:
+    """UTC end timestamp text, hour and Monday-based weekday of every raw row."""
     return FL.time_parts(T.archive_games(spark, base))
 
 
 def rating_defaults(spark: SparkSession, base: str) -> DataFrame:
+    """Own and opposing rating and accuracy of every raw row, with defaults for unknown values."""
     return FL.rating_defaults(T.archive_games(spark, base))
 
 
 # ---- landings and months -------------------------------------------------------
 def archive_months(spark: SparkSession, base: str) -> DataFrame:
+    """Every player-month listed by every archive index landing."""
     return M.archive_months(T.player_archives(spark, base))
 
 
 def pending_months(spark: SparkSession, base: str) -> DataFrame:
+    """Player-months the next ingest must read: listed, not logged, plus the current month."""
     return M.pending_months(T.player_archives(spark, base), T.fetch_log(spark, base), AS_OF)
 
 
 def pending_months_closed(spark: SparkSession, base: str) -> DataFrame:
+    """Pending months when a log row only counts if written after its month ended."""
     return M.pending_months_closed(T.player_archives(spark, base), T.fetch_log(spark, base), AS_OF)
 
 
@@ -151,6 +163,7 @@ def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per pending player-month: loaded or failed, and how many games it brings."""
     pending = M.pending_months(T.player_archives(spark, base), T.fetch_log(spark, base), AS_OF)
     rows = I.valid_class_rows(T.archive_games(spark, base))
     return I.month_report(pending, T.archive_fetches(spark, base), rows, AS_OF)
@@ -172,6 +185,7 @@ def ingest_replay(spark: SparkSession, base: str) -> DataFrame:
 
 
 def full_reload(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the games table and log from every successful landing."""
     store = GameStore(spark, new_job_dir(spark, "full_reload"))
     return I.full_reload(store, T.archive_fetches(spark, base), T.archive_games(spark, base))
 
@@ -204,6 +218,7 @@ def games_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fetch_log_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Write the fetch log as a table and read it back."""
     store = GameStore(spark, new_job_dir(spark, "fetch_log_roundtrip"))
     store.save_fetch_log(T.fetch_log(spark, base))
     return store.load_fetch_log()
@@ -224,145 +239,180 @@ def _games(spark: SparkSession, base: str) -> DataFrame:
 
 
 def games_filtered(spark: SparkSession, base: str) -> DataFrame:
+    """Rapid games won with white by one player, without game texts."""
     return R.search_games(
         _games(spark, base), username="queenside_castler", time_class="rapid", color="white", result="win"
     )
 
 
 def games_date_range(spark: SparkSession, base: str) -> DataFrame:
+    """Games whose end timestamp text lies in February 2024."""
     return R.games_date_range(_games(spark, base), "2024-02-01", "2024-02-29")
 
 
 def games_with_pgn(spark: SparkSession, base: str) -> DataFrame:
+    """Blitz games with their full game text."""
     return R.games_with_pgn(_games(spark, base), "blitz")
 
 
 def rating_history(spark: SparkSession, base: str) -> DataFrame:
+    """Rapid rating series in time order."""
     return R.rating_history(_games(spark, base), "rapid")
 
 
 def performance_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Games, outcomes and win rate per UTC hour."""
     return R.performance_by_hour(_games(spark, base))
 
 
 def performance_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Games, outcomes and win rate per weekday, Monday first."""
     return R.performance_by_day(_games(spark, base))
 
 
 def performance_by_hour_and_class(spark: SparkSession, base: str) -> DataFrame:
+    """Games, outcomes and win rate per time class and UTC hour."""
     return R.performance_by_hour_and_class(_games(spark, base))
 
 
 def activity_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    """Games and win rate per weekday and UTC hour."""
     return R.activity_heatmap(_games(spark, base))
 
 
 def opening_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per opening played at least five times: games, wins, accuracy, length, win rate."""
     return R.opening_stats(_games(spark, base), min_games=5)
 
 
 def most_played_openings(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most played openings with at least five games."""
     return R.most_played_openings(_games(spark, base))
 
 
 def best_openings(spark: SparkSession, base: str) -> DataFrame:
+    """The five openings with the highest win rate among those played ten times."""
     return R.best_openings(_games(spark, base))
 
 
 def worst_openings(spark: SparkSession, base: str) -> DataFrame:
+    """The five openings with the lowest win rate among those played ten times."""
     return R.worst_openings(_games(spark, base))
 
 
 def earliest_games(spark: SparkSession, base: str) -> DataFrame:
+    """The first five games by end time."""
     return R.earliest_games(_games(spark, base), 5)
 
 
 def first_last_game(spark: SparkSession, base: str) -> DataFrame:
+    """End timestamps of the earliest and latest game."""
     return R.first_last_game(_games(spark, base))
 
 
 def summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-row overview of all games."""
     return R.summary(_games(spark, base))
 
 
 def games_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """Games per time class, largest first."""
     return R.games_by_type(_games(spark, base))
 
 
 def tracked_players(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct tracked players."""
     return R.tracked_players(_games(spark, base))
 
 
 # ---- per-player analytics ------------------------------------------------------
 def win_rate_by_color(spark: SparkSession, base: str) -> DataFrame:
+    """Outcomes, win rate and score per player, time class and colour."""
     return P.win_rate_by_color(_games(spark, base))
 
 
 def results_by_detail(spark: SparkSession, base: str) -> DataFrame:
+    """How games end: each raw result code's count and share per time class."""
     return P.results_by_detail(_games(spark, base))
 
 
 def performance_by_rating_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Win, draw and loss rates per 100-point band of rating difference."""
     return P.performance_by_rating_gap(_games(spark, base))
 
 
 def rating_deltas(spark: SparkSession, base: str) -> DataFrame:
+    """Rating change from each player's previous game of the same class."""
     return P.rating_deltas(_games(spark, base))
 
 
 def monthly_rating_close(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's closing, highest and lowest rating per class and month."""
     return P.monthly_rating_close(_games(spark, base))
 
 
 def longest_win_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's longest and current run of wins."""
     return P.longest_win_streaks(_games(spark, base))
 
 
 def win_rate_after_result(spark: SparkSession, base: str) -> DataFrame:
+    """Win rate by the result of the player's previous game."""
     return P.win_rate_after_result(_games(spark, base))
 
 
 def player_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The overview computed per player."""
     return P.player_summary(_games(spark, base))
 
 
 def frequent_opponents(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's three most frequent opponents and the record against them."""
     return P.frequent_opponents(_games(spark, base))
 
 
 def head_to_head(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's record against every opponent."""
     return P.head_to_head(_games(spark, base))
 
 
 def opening_repertoire(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's most played opening with white and with black."""
     return P.opening_repertoire(_games(spark, base))
 
 
 def peak_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's peak rating per class, when first reached, and the latest rating."""
     return P.peak_ratings(_games(spark, base))
 
 
 def monthly_game_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Games and outcomes per player and UTC month."""
     return P.monthly_game_counts(_games(spark, base))
 
 
 def approx_distinct_opponents(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate number of distinct opponents per player."""
     return P.approx_distinct_opponents(_games(spark, base))
 
 
 def rating_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th rating percentiles per class."""
     return P.rating_percentiles(_games(spark, base))
 
 
 def accuracy_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Mean own and opposing accuracy per player and month."""
     return P.accuracy_by_month(_games(spark, base))
 
 
 def game_length_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Mean, lower median and longest game length per class and result."""
     return P.game_length_stats(_games(spark, base))
 
 
 def play_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's playing sessions, split at pauses over 30 minutes."""
     return P.play_sessions(_games(spark, base))
 
 
@@ -376,6 +426,7 @@ def validate_stored_games(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Stored games against the latest landed copies: missing, only stored, same or changed."""
     return Q.store_reconciliation(_games(spark, base), T.archive_games(spark, base), T.archive_fetches(spark, base))
 
 
@@ -389,29 +440,35 @@ def clean_wellness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_results(spark: SparkSession, base: str) -> DataFrame:
+    """Games and outcomes per player and UTC day."""
     return W.daily_results(_games(spark, base))
 
 
 def performance_by_sleep(spark: SparkSession, base: str) -> DataFrame:
+    """Win rate by hours slept, joining games with health reports."""
     return W.performance_by_sleep(_games(spark, base), T.daily_wellness(spark, base))
 
 
 def sleep_win_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Per player, correlation of sleep with that day's score."""
     return W.sleep_win_correlation(_games(spark, base), T.daily_wellness(spark, base))
 
 
 def performance_by_local_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Win rate by hour of day in each player's own time zone."""
     return W.performance_by_local_hour(_games(spark, base), T.player_profiles(spark, base))
 
 
 # ---- models --------------------------------------------------------------------
 def strength_estimates(spark: SparkSession, base: str) -> DataFrame:
+    """Playing strength of every player from all results (Bradley-Terry)."""
     from gamelake.operators import models
 
     return models.strength_estimates(_games(spark, base))
 
 
 def win_probability_model(spark: SparkSession, base: str) -> DataFrame:
+    """Logistic model of winning from rating gap, colour and class."""
     from gamelake.operators import models
 
     return models.win_probability_model(_games(spark, base))
@@ -419,6 +476,7 @@ def win_probability_model(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- streaming -----------------------------------------------------------------
 def streaming_hourly_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Running outcome counts per UTC hour over the stored games read as a stream."""
     from gamelake.streaming import pipelines as S
 
     out = new_job_dir(spark, "streaming_hourly_performance")
@@ -428,6 +486,7 @@ def streaming_hourly_performance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct games per UTC day and class from landed rows read as a stream."""
     from gamelake.streaming import pipelines as S
 
     out = new_job_dir(spark, "streaming_daily_counts")
@@ -437,6 +496,7 @@ def streaming_daily_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Keep a games table current from landed rows read as a stream."""
     from gamelake.streaming import pipelines as S
 
     out = new_job_dir(spark, "streaming_ingest")
@@ -460,22 +520,27 @@ def incremental_ingest_closed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def time_control_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Games and win rate per parsed time control."""
     return P.time_control_breakdown(_games(spark, base))
 
 
 def rating_volatility(spark: SparkSession, base: str) -> DataFrame:
+    """Spread of rating changes per player, class and month."""
     return P.rating_volatility(_games(spark, base))
 
 
 def opening_by_rating_band(spark: SparkSession, base: str) -> DataFrame:
+    """Opening results per band of the player's own rating."""
     return P.opening_by_rating_band(_games(spark, base))
 
 
 def rating_change_by_sleep(spark: SparkSession, base: str) -> DataFrame:
+    """Daily rating change by hours slept."""
     return W.rating_change_by_sleep(_games(spark, base), T.daily_wellness(spark, base))
 
 
 def results_vs_strength(spark: SparkSession, base: str) -> DataFrame:
+    """Results and model-expected score by estimated strength gap."""
     from gamelake.operators import models
 
     return models.results_vs_strength(_games(spark, base))
