@@ -101,6 +101,7 @@ def pending_months_closed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fetched_months(spark: SparkSession, base: str, username: str | None = None) -> DataFrame:
+    """Months logged for one player (exact name; default the first name in the log)."""
     log = T.fetch_log(spark, base)
     if username is None:
         first = log.agg(F.min("username")).first()[0]
@@ -117,14 +118,17 @@ def failed_months(spark: SparkSession, base: str) -> DataFrame:
 
 
 def month_archive_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Per landed player-month: successful and failed landings, games and distinct URLs."""
     return L.month_archive_scan(T.archive_fetches(spark, base), T.archive_games(spark, base))
 
 
 def late_landings(spark: SparkSession, base: str) -> DataFrame:
+    """Raw games that landed late: missed by an earlier landing, or ending outside their month."""
     return L.late_landings(T.archive_fetches(spark, base), T.archive_games(spark, base))
 
 
 def shared_games(spark: SparkSession, base: str) -> DataFrame:
+    """Game ids landed under two or more tracked players."""
     return L.shared_games(T.archive_games(spark, base))
 
 
@@ -157,6 +161,7 @@ def _run_ingest(spark: SparkSession, base: str, store: GameStore, **kw) -> I.Ing
 
 
 def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """One incremental ingest run into a store seeded from the stored games and log."""
     store = _seeded_store(spark, base, "incremental_ingest")
     run = _run_ingest(spark, base, store)
     return I.merge_sources(store, run.incoming)
