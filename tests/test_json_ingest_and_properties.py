@@ -121,3 +121,20 @@ def test_upsert_job_is_idempotent(spark, sf0001):
     first = {tuple(r) for r in jobs.upsert_games(spark, sf0001).select("game_id", "username", "end_time").collect()}
     second = {tuple(r) for r in jobs.upsert_games(spark, sf0001).select("game_id", "username", "end_time").collect()}
     assert first == second
+
+
+_TEXT = st.text(alphabet="0123456789-:TZ+ ", min_size=0, max_size=12)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789-:T+", min_size=7, max_size=25), min_size=1, max_size=20),
+       st.one_of(st.none(), _TEXT), st.one_of(st.none(), _TEXT))
+def test_month_pruning_never_drops_a_match(texts, start, end):
+    from gamelake.sources.store import months_between
+
+    months = sorted({t[:7] for t in texts})
+    upper = None if end is None else end + "Z"
+    kept = set(months_between(months, start, upper))
+    for t in texts:
+        if (start is None or t >= start) and (upper is None or t <= upper):
+            assert t[:7] in kept
