@@ -13,7 +13,8 @@ output instead of adding to it.
   raw landed rows arriving in any order and as late as they like: the state
   holds, per game URL, its first row by (fetch_id, position); batches append
   the URLs whose first row changed, and the final count reads the latest
-  assignment per URL.
+  assignment per URL (:func:`compact_daily_counts` folds the batches so far
+  into a snapshot that later reads start from).
 * :func:`start_ingest` keeps the games table current: each batch flattens
   its rows and merges them into the month-partitioned table, newest landing
   winning regardless of arrival order.
@@ -122,13 +123,40 @@ def start_daily_counts(
     )
 
 
+def _first_rows(spark: SparkSession, out: str) -> DataFrame | None:
+    """Latest first row per URL: the newest compaction plus later batches."""
+    names = FileSystem(spark, out).list_names(out)
+    compactions = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("compact="))
+    since = compactions[-1] if compactions else -1
+    paths = [f"{out}/compact={since}"] if compactions else []
+    paths += [f"{out}/{f}" for f in _batch_folders(spark, out) if int(f.split("=", 1)[1]) > since]
+    if not paths:
+        return None
+    changes = spark.read.parquet(*paths)
+    return keep_first(changes, ["game_url"], [F.col("fetch_id"), F.col("position")])
+
+
+def compact_daily_counts(spark: SparkSession, out: str) -> None:
+    """Fold the change batches written so far into one snapshot folder.
+
+    Later reads start from the snapshot, so the change log a read scans stays
+    proportional to what arrived since.  Earlier folders are left in place.
+    """
+    batches = _batch_folders(spark, out)
+    rows = _first_rows(spark, out)
+    if rows is None or not batches:
+        return
+    last = int(batches[-1].split("=", 1)[1])
+    target = f"{out}/compact={last}"
+    if not FileSystem(spark, target).exists(target):
+        rows.write.parquet(target)
+
+
 def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
     """Distinct games per UTC day and class, each counted in its first row's day."""
-    folders = _batch_folders(spark, out)
-    if not folders:
+    latest = _first_rows(spark, out)
+    if latest is None:
         return spark.createDataFrame([], "day date, time_class string, n_games long")
-    changes = spark.read.parquet(*[f"{out}/{f}" for f in folders])
-    latest = keep_first(changes, ["game_url"], [F.col("fetch_id"), F.col("position")])
     return (
         latest.groupBy(C.utc_date("end_time").alias("day"), "time_class")
         .agg(F.count(F.lit(1)).alias("n_games"))

@@ -46,6 +46,10 @@ def test_daily_counts_any_order(spark, sf001, scratch_dir):
     for upto in (2, len(parts)):
         _feed(parts, src, upto)
         S.start_daily_counts(spark, src, out, ckpt).awaitTermination()
+        # Compact after the first run: the second run's batches add to it.
+        if upto == 2:
+            S.compact_daily_counts(spark, out)
+    assert any(n.startswith("compact=") for n in os.listdir(out))
     got = [tuple(r) for r in S.read_daily_counts(spark, out).collect()]
     want = duckdb_rows(sf001, ORACLE_SQL["streaming_daily_counts"])
     assert normalize_rows(got) == normalize_rows(want)
