@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gamelake.functions import columns as C
 from gamelake.operators import reports as R
 from gamelake.operators.merge import keep_first
-from gamelake.operators.sequences import hour_bucket, running_sum, with_previous
+from gamelake.operators.sequences import running_sum, with_previous
 from gamelake.session import shared_dir
 
 ORDER = ["end_time", "game_id"]
@@ -248,7 +248,7 @@ def rating_deltas(games: DataFrame) -> DataFrame:
         [F.col("my_rating").desc(), F.col("end_time").desc(), F.col("time_class")],
     ).select("username", "game_id", "time_class", "end_time", "my_rating")
     rated = materialize(rated)
-    out = with_previous(rated, ["username", "time_class"], ORDER, ["my_rating"], hour_bucket())
+    out = with_previous(rated, ["username", "time_class"], ORDER, ["my_rating"])
     return out.select(
         "username",
         "game_id",
@@ -263,7 +263,7 @@ def rating_deltas(games: DataFrame) -> DataFrame:
 def win_rate_after_result(games: DataFrame) -> DataFrame:
     """Win rate by the result of the player's previous game (any class)."""
     rows = materialize(one_row_per_game(games).select("username", "game_id", "time_class", "end_time", "result"))
-    out = with_previous(rows, ["username"], ORDER, ["result"], hour_bucket())
+    out = with_previous(rows, ["username"], ORDER, ["result"])
     return (
         out.where(F.col("prev_result").isNotNull())
         .groupBy("time_class", F.col("prev_result").alias("previous_result"))
@@ -283,7 +283,7 @@ def longest_win_streaks(games: DataFrame) -> DataFrame:
             "username", "game_id", "end_time", (F.col("result") != "win").cast("int").alias("nonwin")
         )
     )
-    labelled = running_sum(rows, ["username"], ORDER, "nonwin", hour_bucket(), name="island")
+    labelled = running_sum(rows, ["username"], ORDER, "nonwin", name="island")
     runs = (
         labelled.where(F.col("nonwin") == 0)
         .groupBy("username", "island")
@@ -305,10 +305,10 @@ def longest_win_streaks(games: DataFrame) -> DataFrame:
 def play_sessions(games: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each player's games into sessions at pauses over ``gap_seconds``."""
     rows = materialize(one_row_per_game(games).select("username", "game_id", "end_time", "result"))
-    rows = with_previous(rows, ["username"], ORDER, ["end_time"], hour_bucket())
+    rows = with_previous(rows, ["username"], ORDER, ["end_time"])
     starts = (F.col("prev_end_time").isNull() | ((F.col("end_time") - F.col("prev_end_time")) > gap_seconds)).cast("int")
     rows = rows.withColumn("is_start", starts)
-    rows = running_sum(rows, ["username"], ORDER, "is_start", hour_bucket(), name="session_no")
+    rows = running_sum(rows, ["username"], ORDER, "is_start", name="session_no")
     return (
         rows.groupBy("username", "session_no")
         .agg(

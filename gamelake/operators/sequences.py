@@ -2,11 +2,17 @@
 
 A plain ``Window.partitionBy(player).orderBy(time)`` puts every game of a
 player into one task; a single very active player can hold a large share of
-all rows.  These helpers split each group into time buckets that follow the
-sort order (for instance the UTC hour of ``end_time``), compute the step
-inside each bucket, and then carry values across bucket boundaries with a
-second window over one row per bucket.  The per-bucket table is tiny next to
-the rows, so no task ever holds a whole hot group.
+all rows.  These helpers split each group into slices that follow the sort
+order, compute the step inside each slice, and then carry values across
+slice borders with a second window over one row per slice.
+
+By default the slices come from a range partitioning on (group, order):
+Spark samples the keys and cuts them into ranges of similar size, so a hot
+player is spread over many slices and no slice can hold a third of the data,
+whatever the time pattern.  A fixed bucket column (for instance the UTC hour
+of ``end_time``) can be given instead; it saves the sampling pass when the
+data is known to be spread out.  The per-slice table has one row per
+(group, slice), tiny next to the rows.
 """
 
 from __future__ import annotations
@@ -24,21 +30,35 @@ def hour_bucket(seconds: str = "end_time") -> Column:
     return F.floor(F.col(seconds) / 3600)
 
 
+def _sliced(df: DataFrame, by: list[str], order: list[str], bucket: Column | None, slices: int | None) -> DataFrame:
+    """``df`` with a slice column that never decreases along ``order`` in a group."""
+    if bucket is not None:
+        return df.withColumn(_B, bucket)
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitions are ordered by (group, order), so the partition id is
+    # a slice number that grows along the order within every group.
+    return df.repartitionByRange(n, *[F.col(c) for c in by + order]).withColumn(
+        _B, F.spark_partition_id()
+    )
+
+
 def with_previous(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    bucket: Column,
+    bucket: Column | None = None,
     prefix: str = "prev_",
+    slices: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<v>``: the value of the previous row of the same group.
 
-    ``bucket`` must never decrease along ``order`` inside a group.  The first
-    row of a group gets nulls.
+    ``order`` must be a total order within a group.  A given ``bucket`` must
+    never decrease along ``order``; without one, range slices are used.  The
+    first row of a group gets nulls.
     """
     by, order, values = list(by), list(order), list(values)
-    rows = df.withColumn(_B, bucket)
+    rows = _sliced(df, by, order, bucket, slices)
     w_in = Window.partitionBy(*by, _B).orderBy(*order)
     rows = rows.select(
         "*",
@@ -55,8 +75,7 @@ def with_previous(
         F.when(F.col("_rn") == 1, F.col("_carry")[v]).otherwise(F.col(f"_lag_{v}")).alias(f"{prefix}{v}")
         for v in values
     ]
-    keep = [c for c in df.columns]
-    return out.select(*keep, *prev)
+    return out.select(*df.columns, *prev)
 
 
 def running_sum(
@@ -64,12 +83,13 @@ def running_sum(
     by: Sequence[str],
     order: Sequence[str],
     value: str,
-    bucket: Column,
+    bucket: Column | None = None,
     name: str = "running",
+    slices: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the inclusive running sum of ``value`` along ``order``."""
     by, order = list(by), list(order)
-    rows = df.withColumn(_B, bucket)
+    rows = _sliced(df, by, order, bucket, slices)
     w_in = Window.partitionBy(*by, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_local", F.sum(value).over(w_in))
     totals = rows.groupBy(*by, _B).agg(F.sum(value).alias("_total"))

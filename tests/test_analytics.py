@@ -87,15 +87,20 @@ def _random_rows(n, users=("hot", "cold", "mid"), seed=7):
     return rows
 
 
-def test_sequences_match_plain_windows(spark):
-    games = _games(spark, _random_rows(600)).select("username", "game_id", "time_class", "end_time", "my_rating", "result")
+@pytest.mark.parametrize("spread_seconds, use_hours", [(4 * 86400, True), (4 * 86400, False), (1200, False)])
+def test_sequences_match_plain_windows(spark, spread_seconds, use_hours):
+    # The last case puts a hot player's 60% of games in one hour: range slices split it.
+    rows = _random_rows(600)
+    rows = [r[:10] + (1704067200 + (r[10] - 1704067200) % spread_seconds,) + r[11:] for r in rows]
+    games = _games(spark, rows).select("username", "game_id", "time_class", "end_time", "my_rating", "result")
     order = ["end_time", "game_id"]
+    bucket = hour_bucket() if use_hours else None
     w = Window.partitionBy("username").orderBy(*order)
     want = games.select("username", "game_id", F.lag("my_rating").over(w).alias("p"),
                         F.sum((F.col("result") == "win").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("c"))
-    got = with_previous(games, ["username"], order, ["my_rating"], hour_bucket())
+    got = with_previous(games, ["username"], order, ["my_rating"], bucket)
     got = running_sum(got.withColumn("is_win", (F.col("result") == "win").cast("int")), ["username"], order, "is_win",
-                      hour_bucket(), name="c")
+                      bucket, name="c")
     got = got.select("username", "game_id", F.col("prev_my_rating").alias("p"), "c")
     assert sorted(got.collect()) == sorted(want.collect())
 
