@@ -209,3 +209,31 @@ def test_key_ranges_limit_the_search_for_returning_ids(spark, scratch_dir):
     touched = I.upsert_rows(table, incoming.withColumn("landed_at", F.current_timestamp()).withColumn("position", F.lit(0)))
     assert touched == ["2024-01", "2024-03"]
     assert table.key_ranges()["2024-03"] == ["1002", "1002"] and table.key_ranges()["2024-01"] == ["1000", "1004"]
+
+
+def test_month_logged_while_open_is_read_once_more(spark, scratch_dir):
+    # Made-up landing: one player, January 2024, logged on Jan 20 while still open.
+    as_of = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)
+    indexes = spark.createDataFrame(
+        [(1, "ann", dt.datetime(2024, 3, 1), ["https://example.test/p/ann/games/2024/01"])], schemas.PLAYER_ARCHIVES)
+    fetches = spark.createDataFrame(
+        [(10, "ann", 2024, 1, dt.datetime(2024, 2, 2), 200, 10, None)], schemas.ARCHIVE_FETCHES)
+
+    def side(name, res):
+        return (name, "1500", res, None)
+
+    raw = spark.createDataFrame(
+        [(10, 0, "ann", 2024, 1, "https://example.test/game/live/5", "1. e4 *", "", "", "rapid", "600", None, True,
+          None, 1705000000, side("ann", "win"), side("bob", "resigned"), None),
+         (10, 1, "ann", 2024, 1, "https://example.test/game/live/6", "1. d4 *", "", "", "rapid", "600", None, True,
+          None, 1706000000, side("ann", "win"), side("cy", "resigned"), None)],
+        schemas.ARCHIVE_GAMES)
+    store = GameStore(spark, f"{scratch_dir}/store")
+    store.save_fetch_log(spark.createDataFrame([("ann", 2024, 1, int(dt.datetime(2024, 1, 20, tzinfo=dt.timezone.utc).timestamp()))],
+                                               schemas.FETCH_LOG))
+    default = I.ingest(store, indexes, fetches, raw, as_of)
+    assert default.pending == 0
+    first = I.ingest(store, indexes, fetches, raw, as_of, closed_rule=True)
+    assert first.pending == 1 and store.load_games().count() == 2
+    again = I.ingest(store, indexes, fetches, raw, as_of, closed_rule=True)
+    assert again.pending == 0
