@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import normalize_rows
@@ -237,3 +239,16 @@ def test_month_logged_while_open_is_read_once_more(spark, scratch_dir):
     assert first.pending == 1 and store.load_games().count() == 2
     again = I.ingest(store, indexes, fetches, raw, as_of, closed_rule=True)
     assert again.pending == 0
+
+
+def test_failed_games_write_leaves_the_log_unchanged(spark, sf0001, scratch_dir, monkeypatch):
+    store = _seeded(spark, sf0001, scratch_dir)
+    log_before = store.load_fetch_log().collect()
+
+    def fail(self, df, touched):
+        raise OSError("disk full (made up for the test)")
+
+    monkeypatch.setattr(Table, "replace_partitions", fail)
+    with pytest.raises(OSError):
+        _ingest(spark, sf0001, store)
+    assert sorted(store.load_fetch_log().collect()) == sorted(log_before)
