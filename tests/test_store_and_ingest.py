@@ -10,7 +10,6 @@ import datetime as dt
 import os
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from compare import normalize_rows
