@@ -508,7 +508,7 @@ def streaming_ingest(spark: SparkSession, base: str) -> DataFrame:
     q = S.start_ingest(
         spark,
         f"{base.rstrip('/')}/archive_games.parquet",
-        T.archive_fetches(spark, base),
+        lambda: T.archive_fetches(spark, base),
         f"{out}/games",
         f"{out}/checkpoint",
     )

@@ -167,7 +167,7 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
 def start_ingest(
     spark: SparkSession,
     games_path: str,
-    fetches: DataFrame,
+    fetches,
     table_path: str,
     checkpoint: str,
     classes: Iterable[str] = FL.DEFAULT_CLASSES,
@@ -175,23 +175,26 @@ def start_ingest(
 ) -> StreamingQuery:
     """Flatten landed rows as they arrive and merge them into the games table.
 
-    ``fetches`` (landing metadata) is a static table joined to each batch.
+    ``fetches`` is the landing table: a DataFrame, or a function returning a
+    fresh one, called for every micro-batch so that landings recorded after
+    the stream started are seen.  Rows whose landing is not (yet) successful
+    are skipped.
     """
     from gamelake.plans.ingest import upsert_rows
 
     classes = list(classes)
-    ok = L.successful_landings(fetches).select("fetch_id", F.col("fetched_at").alias("landed_at"))
-    rows = _stream(spark, games_path, schemas.ARCHIVE_GAMES, files_per_batch).join(ok, "fetch_id", "inner")
-    flat = FL.flatten(rows, classes, carry=["landed_at", "position"])
+    raw = _stream(spark, games_path, schemas.ARCHIVE_GAMES, files_per_batch)
     table = Table(spark, table_path, STREAM_GAMES, partitioned=True)
     priority = ["landed_at", "position", "username"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        best = keep_last(batch, ["game_id"], priority)
+        landings = fetches() if callable(fetches) else fetches
+        flat = FL.flatten(L.landed_rows(batch, landings), classes, carry=["landed_at", "position"])
+        best = keep_last(flat, ["game_id"], priority)
         upsert_rows(table, best, ["game_id"], priority, current_priority={})
 
     return (
-        flat.writeStream.option("checkpointLocation", checkpoint)
+        raw.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
