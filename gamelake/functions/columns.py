@@ -88,9 +88,23 @@ def rating_value(text: str | Column) -> Column:
     return F.coalesce(num.try_cast("int"), F.lit(0))
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31T23:59:59: the range a timestamp holds.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
+
+
+def _in_range(seconds: Column) -> Column:
+    return seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+
+
 def epoch_ntz(seconds: str | Column) -> Column:
-    """Epoch seconds as a zone-free ``TIMESTAMP_NTZ`` wall clock in UTC."""
-    return F.timestamp_add("SECOND", _c(seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch seconds as a zone-free ``TIMESTAMP_NTZ`` wall clock in UTC.
+
+    Values outside years 1-9999 give null instead of an overflow error.
+    """
+    s = _c(seconds)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(_in_range(s), F.timestamp_add("SECOND", s, epoch))
 
 
 def utc_datetime_string(seconds: str | Column) -> Column:
@@ -112,7 +126,8 @@ def utc_weekday(seconds: str | Column) -> Column:
 
 def utc_date(seconds: str | Column) -> Column:
     """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(_c(seconds) / SECONDS_PER_DAY).cast("int"))
+    s = _c(seconds)
+    return F.when(_in_range(s), F.date_from_unix_date(F.floor(s / SECONDS_PER_DAY).cast("int")))
 
 
 def utc_month(seconds: str | Column) -> Column:

@@ -96,3 +96,10 @@ def test_time_parts_ignore_session_zone(spark, zone, seconds, text, hour, weekda
 def test_win_rate_on_empty_is_null(spark):
     df = spark.createDataFrame([(0, 0)], "w long, n long")
     assert df.select(C.win_rate("w", "n")).first()[0] is None
+
+
+def test_out_of_range_end_times_give_null(spark):
+    df = spark.createDataFrame([(10**15,), (-(10**15),)], "t long")
+    rows = df.select(C.utc_datetime_string("t").alias("s"), C.utc_date("t").alias("d"), C.utc_hour("t").alias("h")).collect()
+    assert all(r["s"] is None and r["d"] is None for r in rows)
+    assert all(0 <= r["h"] <= 23 for r in rows)
