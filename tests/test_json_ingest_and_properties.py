@@ -138,3 +138,15 @@ def test_month_pruning_never_drops_a_match(texts, start, end):
     for t in texts:
         if (start is None or t >= start) and (upper is None or t <= upper):
             assert t[:7] in kept
+
+
+def test_command_line_run(spark, scratch_dir):
+    from gamelake.plans import nightly
+
+    root = os.path.join(scratch_dir, "landing")
+    _land(root, "Ann", [(2024, 1)], {(2024, 1): [_game(1, "ann", "bob", 1704153600)]})
+    args = nightly.parse_args(["--json", root, "--store", os.path.join(scratch_dir, "store"),
+                               "--as-of", "2024-02-20T00:00:00+00:00"])
+    assert nightly.run(spark, args) == [{"status": "loaded", "months": 1, "games": 1}]
+    again = nightly.run(spark, args)
+    assert again == []
