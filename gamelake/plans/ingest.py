@@ -94,6 +94,12 @@ def upsert_rows(
 def _candidate_months(table: Table, incoming: DataFrame, key: Sequence[str]) -> list[str] | None:
     """Months that may hold an incoming key, from the table's game-id ranges.
 
+    Incoming ids are summarised as one smallest-to-largest span per incoming
+    month (a partial aggregate with one row per month), and a stored month is
+    searched only if its range overlaps one of those spans.  Game ids grow
+    with time, so a backfill of old months together with new ones searches
+    the old months and the recent ones, not everything in between.
+
     ``None`` (search everything) when the key has no game id or a month has
     no recorded range.
     """
@@ -101,10 +107,14 @@ def _candidate_months(table: Table, incoming: DataFrame, key: Sequence[str]) ->
     ranges = table.key_ranges()
     if "game_id" not in key or any(m not in ranges for m in parts):
         return None
-    lo, hi = incoming.agg(F.min("game_id"), F.max("game_id")).first()
-    if lo is None:
-        return []
-    return [m for m in parts if not (ranges[m][1] < lo or ranges[m][0] > hi)]
+    spans = [
+        (r["lo"], r["hi"])
+        for r in incoming.where(F.col("game_id").isNotNull())
+        .groupBy(partition_month().alias("_span_month"))
+        .agg(F.min("game_id").alias("lo"), F.max("game_id").alias("hi"))
+        .collect()
+    ]
+    return [m for m in parts if any(not (ranges[m][1] < lo or ranges[m][0] > hi) for lo, hi in spans)]
 
 
 def seed_games(store: GameStore, games: DataFrame, key: Sequence[str] = ("game_id",)) -> None:

@@ -212,6 +212,24 @@ def test_key_ranges_limit_the_search_for_returning_ids(spark, scratch_dir):
     assert table.key_ranges()["2024-03"] == ["1002", "1002"] and table.key_ranges()["2024-01"] == ["1000", "1004"]
 
 
+def test_backfill_searches_only_months_whose_ranges_meet_incoming_spans(spark, scratch_dir):
+    table = Table(spark, f"{scratch_dir}/games", schemas.GAMES, partitioned=True)
+    starts = {"1": 1704067200, "2": 1706745600, "3": 1709251200}
+    rows = [_game(f"{m}{i:03d}", "a", t + i) for m, t in starts.items() for i in range(5)]
+    table.overwrite(spark.createDataFrame(rows, schemas.GAMES))
+    # An old id coming back in January and a new one in March: February's
+    # range lies between them but meets neither span.
+    incoming = spark.createDataFrame(
+        [_game("1002", "b", 1704067300), _game("3001", "b", 1709251300), _game(None, "b", 1706745700)], schemas.GAMES)
+    assert I._candidate_months(table, incoming, ["game_id"]) == ["2024-01", "2024-03"]
+    assert I._candidate_months(table, incoming, ["username", "game_id"]) == ["2024-01", "2024-03"]
+    assert I._candidate_months(table, incoming, ["username"]) is None
+    I.upsert_rows(table, incoming.where(F.col("game_id").isNotNull())
+                  .withColumn("landed_at", F.current_timestamp()).withColumn("position", F.lit(0)))
+    got = {r["game_id"]: r["username"] for r in table.read().collect()}
+    assert len(got) == 15 and got["1002"] == "b" and got["3001"] == "b" and got["2000"] == "a"
+
+
 def test_month_logged_while_open_is_read_once_more(spark, scratch_dir):
     # Made-up landing: one player, January 2024, logged on Jan 20 while still open.
     as_of = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)
