@@ -22,6 +22,7 @@ output instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,8 +98,18 @@ def read_hourly_performance(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- late-arriving daily counts ------------------------------------------------
 def start_daily_counts(
-    spark: SparkSession, games_path: str, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    games_path: str,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
+    """Stream first rows per game URL into ``out``; see the module doc.
+
+    ``compact_every=n`` folds the change batches into a snapshot after every
+    n-th batch, so a long-running stream keeps reads short by itself.
+    """
     url = F.regexp_replace(F.col("url"), r"/+\z", "")
     firsts = (
         _stream(spark, games_path, schemas.ARCHIVE_GAMES, files_per_batch)
@@ -113,6 +124,8 @@ def start_daily_counts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.select("game_url", "first.*").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_daily_counts(spark, out)
 
     return (
         firsts.writeStream.outputMode("update")
@@ -125,10 +138,9 @@ def start_daily_counts(
 
 def _first_rows(spark: SparkSession, out: str) -> DataFrame | None:
     """Latest first row per URL: the newest compaction plus later batches."""
-    names = FileSystem(spark, out).list_names(out)
-    compactions = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("compact="))
-    since = compactions[-1] if compactions else -1
-    paths = [f"{out}/compact={since}"] if compactions else []
+    snapshots = _committed_snapshots(spark, out)
+    since = max(snapshots) if snapshots else -1
+    paths = [f"{out}/{snapshots[since]}"] if snapshots else []
     paths += [f"{out}/{f}" for f in _batch_folders(spark, out) if int(f.split("=", 1)[1]) > since]
     if not paths:
         return None
@@ -136,6 +148,20 @@ def _first_rows(spark: SparkSession, out: str) -> DataFrame | None:
     return keep_first(changes, ["game_url"], [F.col("fetch_id"), F.col("position")])
 
 
+def _committed_snapshots(spark: SparkSession, out: str) -> dict[int, str]:
+    """Last folded batch id -> snapshot folder, for snapshots whose write committed.
+
+    A crash mid-write leaves a folder without the success marker; it is
+    ignored, and a retry writes to a fresh ``compact=<id>_<suffix>`` folder.
+    """
+    fs = FileSystem(spark, out)
+    found = {}
+    for n in sorted(fs.list_names(out)):
+        if n.startswith("compact=") and fs.exists(f"{out}/{n}/_SUCCESS"):
+            found.setdefault(int(n.split("=", 1)[1].split("_", 1)[0]), n)
+    return found
+
+
 def compact_daily_counts(spark: SparkSession, out: str) -> None:
     """Fold the change batches written so far into one snapshot folder.
 
@@ -147,9 +173,12 @@ def compact_daily_counts(spark: SparkSession, out: str) -> None:
     if rows is None or not batches:
         return
     last = int(batches[-1].split("=", 1)[1])
+    if last in _committed_snapshots(spark, out):
+        return
     target = f"{out}/compact={last}"
-    if not FileSystem(spark, target).exists(target):
-        rows.write.parquet(target)
+    if FileSystem(spark, target).exists(target):
+        target = f"{target}_{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(target)
 
 
 def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -55,6 +55,24 @@ def test_daily_counts_any_order(spark, sf001, scratch_dir):
     assert normalize_rows(got) == normalize_rows(want)
 
 
+def test_daily_counts_compact_as_they_stream(spark, sf001, scratch_dir):
+    parts = _chunks(spark, sf001, scratch_dir, seed=7)
+    src = os.path.join(scratch_dir, "src")
+    os.makedirs(src)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    _feed(parts, src, len(parts))
+    # A snapshot folder left without its success marker, as by a crash.
+    os.makedirs(os.path.join(out, "compact=1"))
+    S.start_daily_counts(spark, src, out, ckpt, compact_every=2).awaitTermination()
+    names = os.listdir(out)
+    committed = [n for n in names if n.startswith("compact=") and os.path.exists(os.path.join(out, n, "_SUCCESS"))]
+    assert any(n.startswith("compact=1_") for n in committed)
+    assert len(committed) == len(parts) // 2
+    got = [tuple(r) for r in S.read_daily_counts(spark, out).collect()]
+    want = duckdb_rows(sf001, ORACLE_SQL["streaming_daily_counts"])
+    assert normalize_rows(got) == normalize_rows(want)
+
+
 def test_stream_ingest_any_order(spark, sf001, scratch_dir):
     parts = _chunks(spark, sf001, scratch_dir, seed=4)
     src = os.path.join(scratch_dir, "src")
