@@ -81,10 +81,12 @@ def dropped_lines(drops: Column) -> Column:
 
 #: Reference result in SQL, over a table ``documents``: rows of (doc_id, lines, dropped lines, SHA-256 of the rest).
 COMMON_LINES_SQL = r"""
-WITH lines AS (
-    SELECT rowid AS r, doc_id, unnest(string_split(coalesce(text, ''), chr(10))) AS line,
+WITH numbered AS (
+    SELECT row_number() OVER () AS r, doc_id, text FROM documents
+), lines AS (
+    SELECT r, doc_id, unnest(string_split(coalesce(text, ''), chr(10))) AS line,
            generate_subscripts(string_split(coalesce(text, ''), chr(10)), 1) AS place
-    FROM documents
+    FROM numbered
 ), keys AS (
     SELECT *, translate(trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key

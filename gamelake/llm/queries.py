@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.llm import decontaminate, language, lines, mixing, quality, toxicity, vectors
+from gamelake.llm import decontaminate, jaccard, language, lines, maintext, mixing, quality, toxicity, vectors, warc
 from gamelake.llm.linear import score
 
 
@@ -80,3 +80,29 @@ def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
     found = vectors.link_vectors(read(spark, base, "embeddings").select("vec_id", "embedding", "label"))
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return found.select("row.vec_id", "n_links", "component_id").withColumn("kept", kept)
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    found = read(spark, base, "pages").select("page_id", "url", maintext.extract("html").alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def archive_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to web archives and read their records back."""
+    pages = read(spark, base, "pages")
+    records = warc.read_archives(warc.write_archives(pages), payloads=False).where("record_type <> 'gap'")
+    kind = pages.schema["page_id"].dataType
+    return records.select(
+        F.col("record_id").cast(kind).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+    )
+
+
+def text_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    found = jaccard.similar_texts(read(spark, base, "documents").select("doc_id", "text"))
+    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))

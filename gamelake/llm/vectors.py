@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,7 +131,8 @@ def link_vectors(rows: DataFrame, min_cosine: float = 0.98, recall: float = 0.99
     home = home.join(sizes, place).withColumn("h", part("home_blocks")).withColumn("g", every("guest_blocks"))
     guests = guests.join(sizes, place).withColumn("g", part("guest_blocks")).withColumn("h", every("home_blocks"))
 
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+    def compare(rows: pa.Table) -> pa.Table:
+        left, right = (rows.filter(pc.equal(rows["guest"], side)) for side in (False, True))
         ids = [np.asarray(t["id"]) for t in (left, right)]
         units = [_units(t["vector"].combine_chunks(), width) if len(t) else np.zeros((0, width)) for t in (left, right)]
         link = (units[1] @ units[0].T >= min_cosine) & (ids[1][:, None] != ids[0])
@@ -143,7 +145,9 @@ def link_vectors(rows: DataFrame, min_cosine: float = 0.98, recall: float = 0.99
         return pa.table({"a": names[linked], "b": low[linked], "links": links[linked]})
 
     keys = [*place, "h", "g"]
-    links = stored(home.groupBy(*keys).cogroup(guests.groupBy(*keys)).applyInArrow(compare, "a long, b long, links long"), "links")
+    met = home.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
+    met = met.select(*keys, "id", "copies", "vector", "guest")
+    links = stored(met.groupBy(*keys).applyInArrow(compare, "a long, b long, links long"), "links")
     totals = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = connected(links.select("a", "b")).withColumnRenamed("node", "id")
     known = vectors.select("same", "id", "copies").join(totals, "id", "left").join(groups, "id", "left")
