@@ -82,9 +82,13 @@ def side_present(side: str | Column) -> Column:
     )
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def rating_value(text: str | Column) -> Column:
     """Rating text to int, truncated toward zero; 0 when null or not a number."""
-    num = _c(text).try_cast("double")
+    # The cast alone would also read Java's number suffixes, as in 1500d.
+    num = F.when(_c(text).rlike(NUMBER), _c(text).try_cast("double"))
     return F.coalesce(num.try_cast("int"), F.lit(0))
 
 

@@ -214,13 +214,11 @@ def opening_repertoire(games: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_opponents(games: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct opponents (case-insensitive) per player."""
+def approx_distinct_opponents(games: DataFrame) -> DataFrame:
+    """Distinct opponents (case-insensitive) per player, counted exactly: per opponent first, then per player."""
     name = F.when(F.col("opponent") != "", F.lower("opponent"))
-    return games.groupBy("username").agg(
-        F.approx_count_distinct(name, rsd).alias("n_opponents"),
-        F.count(F.lit(1)).alias("n_games"),
-    )
+    pairs = games.groupBy("username", name.alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("username").agg(F.count("name").alias("n_opponents"), F.sum("n").alias("n_games"))
 
 
 def rating_percentiles(games: DataFrame, accuracy: int = 10000) -> DataFrame:

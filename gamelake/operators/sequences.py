@@ -6,13 +6,9 @@ all rows.  These helpers split each group into slices that follow the sort
 order, compute the step inside each slice, and then carry values across
 slice borders with a second window over one row per slice.
 
-By default the slices come from a range partitioning on (group, order):
-Spark samples the keys and cuts them into ranges of similar size, so a hot
-player is spread over many slices and no slice can hold a third of the data,
-whatever the time pattern.  A fixed bucket column (for instance the UTC hour
-of ``end_time``) can be given instead; it saves the sampling pass when the
-data is known to be spread out.  The per-slice table has one row per
-(group, slice), tiny next to the rows.
+The slice of a row is a function of the row alone, by default the UTC hour of
+its ``end_time``: every branch of a plan, and every rerun of a task, cuts the
+same slices.  The per-slice table has one row per (group, slice).
 """
 
 from __future__ import annotations
@@ -30,16 +26,10 @@ def hour_bucket(seconds: str = "end_time") -> Column:
     return F.floor(F.col(seconds) / 3600)
 
 
-def _sliced(df: DataFrame, by: list[str], order: list[str], bucket: Column | None, slices: int | None) -> DataFrame:
-    """``df`` with a slice column that never decreases along ``order`` in a group."""
-    if bucket is not None:
-        return df.withColumn(_B, bucket)
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitions are ordered by (group, order), so the partition id is
-    # a slice number that grows along the order within every group.
-    return df.repartitionByRange(n, *[F.col(c) for c in by + order]).withColumn(
-        _B, F.spark_partition_id()
-    )
+def _sliced(df: DataFrame, bucket: Column | None) -> DataFrame:
+    """``df`` with a slice column that never decreases along the order of a group; rows without a time come first."""
+    slice_ = hour_bucket() if bucket is None else bucket
+    return df.withColumn(_B, F.coalesce(slice_.cast("long"), F.lit(-(1 << 62))))
 
 
 def with_previous(
@@ -49,16 +39,15 @@ def with_previous(
     values: Sequence[str],
     bucket: Column | None = None,
     prefix: str = "prev_",
-    slices: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<v>``: the value of the previous row of the same group.
 
-    ``order`` must be a total order within a group.  A given ``bucket`` must
-    never decrease along ``order``; without one, range slices are used.  The
-    first row of a group gets nulls.
+    ``order`` must be a total order within a group.  ``bucket`` must
+    never decrease along ``order``; without one, ``end_time`` must come first in
+    ``order``.  The first row of a group gets nulls.
     """
     by, order, values = list(by), list(order), list(values)
-    rows = _sliced(df, by, order, bucket, slices)
+    rows = _sliced(df, bucket)
     w_in = Window.partitionBy(*by, _B).orderBy(*order)
     rows = rows.select(
         "*",
@@ -85,11 +74,10 @@ def running_sum(
     value: str,
     bucket: Column | None = None,
     name: str = "running",
-    slices: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the inclusive running sum of ``value`` along ``order``."""
     by, order = list(by), list(order)
-    rows = _sliced(df, by, order, bucket, slices)
+    rows = _sliced(df, bucket)
     w_in = Window.partitionBy(*by, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_local", F.sum(value).over(w_in))
     totals = rows.groupBy(*by, _B).agg(F.sum(value).alias("_total"))

@@ -46,7 +46,7 @@ def epoch_seconds(ts: dt.datetime) -> int:
 
 def _distinct_values(df: DataFrame, col: str) -> list:
     """Distinct values of a low-cardinality column (months) to the driver."""
-    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
+    return sorted(r[0] for r in df.select(col).distinct().collect())
 
 
 def upsert_rows(
@@ -62,7 +62,9 @@ def upsert_rows(
     are read and rewritten; a month left without rows leaves the table.
     ``current_priority`` gives the priority columns for rows already stored
     (by default: stored rows lose to incoming ones).  Returns touched months.
+    Fails if another write changes the table meanwhile; running again merges with it.
     """
+    base = table.version()
     key = list(key)
     cols = [f.name for f in table.schema.fields]
     if current_priority is None:
@@ -73,48 +75,44 @@ def upsert_rows(
         }
     inc = incoming.withColumn("_month", partition_month())
     # Months of incoming rows, and months of stored rows whose key comes back.
-    # Only months whose game-id range can hold an incoming id are searched,
-    # and only their key columns are read.
-    old = table.read(_candidate_months(table, inc, key)).select(*key, partition_month().alias("_month"))
+    # The Parquet scan skips what lies outside the incoming ids' ranges and reads only the key columns.
+    old = table.read(version=base).where(_near_ids(inc, key)).select(*key, partition_month().alias("_month"))
     moved = old.join(inc.select(*key).distinct(), key, "left_semi").select("_month")
     touched = _distinct_values(inc.select("_month").unionByName(moved), "_month")
     if not touched:
         return []
-    current = table.read(touched)
+    current = table.read(touched, version=base)
     current = current.select(*cols, *[v.alias(k) for k, v in current_priority.items() if k not in cols])
     inc_cols = inc
     if "_src" in priority and "_src" not in inc.columns:
         inc_cols = inc_cols.withColumn("_src", F.lit(1))
     inc_cols = inc_cols.select(*cols, *[c for c in priority if c not in cols])
     merged = keep_last(current.unionByName(inc_cols, allowMissingColumns=True), key, priority)
-    table.replace_partitions(merged.select(*cols), touched)
+    table.replace_partitions(merged.select(*cols), touched, base)
     return touched
 
 
-def _candidate_months(table: Table, incoming: DataFrame, key: Sequence[str]) -> list[str] | None:
-    """Months that may hold an incoming key, from the table's game-id ranges.
+def _near_ids(incoming: DataFrame, key: Sequence[str]) -> Column:
+    """Condition on ``game_id`` that holds for every stored row whose key may come back.
 
     Incoming ids are summarised as one smallest-to-largest span per incoming
-    month (a partial aggregate with one row per month), and a stored month is
-    searched only if its range overlaps one of those spans.  Game ids grow
-    with time, so a backfill of old months together with new ones searches
-    the old months and the recent ones, not everything in between.
-
-    ``None`` (search everything) when the key has no game id or a month has
-    no recorded range.
+    month.  Game ids grow with time, so a backfill of old months together with
+    new ones reads the old months' ids and the recent ones, not everything in
+    between.  The empty id of games without a URL is a case of its own.
     """
-    parts = table.parts()
-    ranges = table.key_ranges()
-    if "game_id" not in key or any(m not in ranges for m in parts):
-        return None
-    spans = [
-        (r["lo"], r["hi"])
-        for r in incoming.where(F.col("game_id").isNotNull())
-        .groupBy(partition_month().alias("_span_month"))
+    if "game_id" not in key:
+        return F.lit(True)
+    game_id = F.col("game_id")
+    spans = (
+        incoming.where(game_id.isNotNull())
+        .groupBy(partition_month().alias("_span_month"), (game_id == "").alias("_empty"))
         .agg(F.min("game_id").alias("lo"), F.max("game_id").alias("hi"))
         .collect()
-    ]
-    return [m for m in parts if any(not (ranges[m][1] < lo or ranges[m][0] > hi) for lo, hi in spans)]
+    )
+    near = F.lit(False)
+    for lo, hi in sorted({(r["lo"], r["hi"]) for r in spans}):
+        near = near | (game_id == lo if lo == hi else game_id.between(lo, hi))
+    return near
 
 
 def seed_games(store: GameStore, games: DataFrame, key: Sequence[str] = ("game_id",)) -> None:
@@ -193,7 +191,8 @@ def ingest(
     """
     spark = store.spark
     classes = list(classes)
-    log = store.load_fetch_log()
+    log_version = store.fetch_log.version()
+    log = store.fetch_log.read(version=log_version)
     pending = pending_for_run(indexes, log, as_of, closed_rule).persist()
     n_pending = pending.count()
     if n_pending == 0:
@@ -223,7 +222,7 @@ def ingest(
     if write_log:
         # The old log version stays in place, so reading it while writing
         # the new version is safe.
-        store.save_fetch_log(M.upsert_fetch_log(log, loaded, epoch_seconds(as_of)))
+        store.save_fetch_log(M.upsert_fetch_log(log, loaded, epoch_seconds(as_of)), log_version)
     pending.unpersist()
     return IngestRun(report, n_pending, incoming, touched)
 

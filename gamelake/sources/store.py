@@ -13,9 +13,8 @@ month of its ``end_datetime`` text (a hidden column; for every row the library
 builds this is the UTC month of ``end_time``), so an upsert rewrites only the
 months that gain or lose rows, a month whose rows all moved away simply
 leaves the manifest, and a date search reads only the months its text bounds
-allow.  The manifest also keeps each month's smallest and largest game id,
-so a merge looks for returning ids only in months whose range can hold
-them.  Replaced folders are kept for rollback; nothing is deleted.
+allow.  Rows without a usable time lie in a partition of their own.
+Replaced folders are kept for rollback; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -27,13 +26,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from gamelake import schemas
 from gamelake.session import FileSystem
 
 PARTITION_COL = "end_month"
 UNPARTITIONED = ""
+#: Partition of the rows that have no ``end_datetime``.
+UNDATED = "undated"
 
 
 def partition_month():
@@ -43,7 +44,7 @@ def partition_month():
     and, being a prefix of the stored text, lets a text range on
     ``end_datetime`` prune months exactly (see :func:`months_between`).
     """
-    return F.substring(F.col("end_datetime"), 1, 7)
+    return F.coalesce(F.nullif(F.substring(F.col("end_datetime"), 1, 7), F.lit("")), F.lit(UNDATED))
 
 
 def months_between(months, start: str | None, end_inclusive: str | None) -> list[str]:
@@ -82,7 +83,7 @@ class Table:
 
     def _manifest(self, version: int) -> dict:
         if not version:
-            return {"parts": {}, "key_ranges": {}}
+            return {"parts": {}}
         text = self.fs.read_text(f"{self._manifest_dir()}/{version:010d}.json")
         return json.loads(text)
 
@@ -94,25 +95,16 @@ class Table:
         """Partition folders of a committed version."""
         return self._manifest(version)["parts"]
 
-    def key_ranges(self) -> dict[str, list]:
-        """Current month -> [smallest, largest] ``game_id`` it holds.
-
-        A small zone map: a key outside a month's range is not in that
-        month, so a merge looks for returning keys only in months whose
-        range can hold them.
-        """
-        return self._manifest(self.version()).get("key_ranges", {})
-
     def rollback(self, version: int) -> int:
         """Make an earlier version current again (as a new version)."""
         old = self._manifest(version)
-        return self._commit(old["parts"], self.version(), old.get("key_ranges", {}))
+        return self._commit(old["parts"], self.version())
 
-    def _commit(self, parts: dict[str, str], base_version: int, key_ranges: dict | None = None) -> int:
+    def _commit(self, parts: dict[str, str], base_version: int) -> int:
         new_version = base_version + 1
         tmp = f"{self._manifest_dir()}/.pending-{uuid.uuid4().hex}"
         self.fs.mkdirs(self._manifest_dir())
-        body = {"version": new_version, "parts": parts, "key_ranges": key_ranges or {}}
+        body = {"version": new_version, "parts": parts}
         self.fs.write_text(tmp, json.dumps(body, sort_keys=True))
         target = f"{self._manifest_dir()}/{new_version:010d}.json"
         if self.fs.exists(target) or not self.fs.rename(tmp, target):
@@ -123,15 +115,16 @@ class Table:
     def exists(self) -> bool:
         return self.version() > 0
 
-    def read(self, months: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(self, months: list[str] | None = None, schema: StructType | None = None, version: int | None = None) -> DataFrame:
         """Current content; a table never written reads as empty, typed rows.
 
         ``months`` limits a partitioned table to those UTC months before any
         file is opened (partition pruning at the manifest).  ``schema`` may
         add columns that a write kept beside the table's own (see
         :meth:`overwrite`); rows written without them read them as null.
+        ``version`` reads that version instead of the current one.
         """
-        parts = self.parts()
+        parts = self.parts_at(self.version() if version is None else version)
         if months is not None:
             wanted = set(months)
             parts = {k: v for k, v in parts.items() if k in wanted}
@@ -169,47 +162,27 @@ class Table:
             if name.startswith(prefix)
         }
 
-    def _ranges_of(self, written: dict[str, str]) -> dict[str, list]:
-        """Smallest and largest game id per written month (one narrow scan)."""
-        if not self.partitioned or "game_id" not in self.schema.fieldNames() or not written:
-            return {}
-        folders = sorted({rel.split("/", 1)[0] for rel in written.values()})
-        keys = StructType([StructField("game_id", StringType()), StructField(PARTITION_COL, StringType())])
-        rows = (
-            self.spark.read.schema(keys)
-            .parquet(*[f"{self.path}/{f}" for f in folders])
-            .groupBy(PARTITION_COL)
-            .agg(F.min("game_id"), F.max("game_id"))
-            .collect()
-        )
-        return {r[0]: [r[1], r[2]] for r in rows if r[0] in written}
-
-    def overwrite(self, df: DataFrame, keep: tuple[str, ...] = ()) -> None:
+    def overwrite(self, df: DataFrame, keep: tuple[str, ...] = (), base: int | None = None) -> None:
         """Replace the whole content with ``df`` (write new folder, then commit).
 
         ``keep`` names extra columns of ``df`` to store beside the table's own,
-        for a report of the same run; normal reads do not see them.
+        for a report of the same run; normal reads do not see them.  ``base`` is
+        the version that ``df`` was made from: if another write came in between,
+        this one fails instead of undoing it.
         """
-        base = self.version()
-        written = self._write_folder(df, tuple(keep))
-        self._commit(written, base, self._ranges_of(written))
+        base = self.version() if base is None else base
+        self._commit(self._write_folder(df, tuple(keep)), base)
 
-    def replace_partitions(self, df: DataFrame, touched: list[str]) -> None:
+    def replace_partitions(self, df: DataFrame, touched: list[str], base: int | None = None) -> None:
         """Replace the months in ``touched`` by the rows of ``df``.
 
         ``df`` must hold the full new content of exactly those months.  A
-        touched month with no rows in ``df`` leaves the table.
+        touched month with no rows in ``df`` leaves the table.  ``base`` is as
+        in :meth:`overwrite`.
         """
-        base = self.version()
-        current = self._manifest(base)
-        parts, ranges = current["parts"], current.get("key_ranges", {})
-        written = self._write_folder(df)
-        for month in touched:
-            parts.pop(month, None)
-            ranges.pop(month, None)
-        parts.update(written)
-        ranges.update(self._ranges_of(written))
-        self._commit(parts, base, ranges)
+        base = self.version() if base is None else base
+        parts = {k: v for k, v in self.parts_at(base).items() if k not in touched}
+        self._commit(parts | self._write_folder(df), base)
 
 
 @dataclass
@@ -236,8 +209,8 @@ class GameStore:
     def save_games(self, df: DataFrame) -> None:
         self.games.overwrite(df)
 
-    def save_fetch_log(self, df: DataFrame) -> None:
-        self.fetch_log.overwrite(df)
+    def save_fetch_log(self, df: DataFrame, base: int | None = None) -> None:
+        self.fetch_log.overwrite(df, base=base)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

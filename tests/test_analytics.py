@@ -69,7 +69,7 @@ def test_sorted_outputs(spark, sf001):
     assert hours == sorted(hours)
     days = jobs.performance_by_day(spark, sf001).collect()
     assert [r["day_of_week"] for r in days] == sorted(r["day_of_week"] for r in days)
-    assert all(r["day_name"] == "MonTueWedThuFriSatSun"[3 * r["day_of_week"]:3 * r["day_of_week"] + 3] for r in days)
+    assert all(r["day_name"] == ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"][r["day_of_week"]] for r in days)
     hist = [(r["end_time"]) for r in jobs.rating_history(spark, sf001).collect()]
     assert hist == sorted(hist)
     total = T.stored_games(spark, sf001).count()
@@ -89,7 +89,7 @@ def _random_rows(n, users=("hot", "cold", "mid"), seed=7):
 
 @pytest.mark.parametrize("spread_seconds, use_hours", [(4 * 86400, True), (4 * 86400, False), (1200, False)])
 def test_sequences_match_plain_windows(spark, spread_seconds, use_hours):
-    # The last case puts a hot player's 60% of games in one hour: range slices split it.
+    # The last case puts all games in one hour.
     rows = _random_rows(600)
     rows = [r[:10] + (1704067200 + (r[10] - 1704067200) % spread_seconds,) + r[11:] for r in rows]
     games = _games(spark, rows).select("username", "game_id", "time_class", "end_time", "my_rating", "result")
@@ -105,6 +105,23 @@ def test_sequences_match_plain_windows(spark, spread_seconds, use_hours):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_sessions_are_the_same_in_every_run_of_a_larger_table(spark, reuse):
+    base = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    games = players.one_row_per_game(T.stored_games(spark, base))
+    gap = F.col("end_time") - F.lag("end_time").over(Window.partitionBy("username").orderBy("end_time", "game_id"))
+    want = games.select(gap.alias("gap")).where("gap IS NULL OR gap > 1800").count()
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        for _ in range(2):
+            rows = jobs.play_sessions(spark, base).collect()
+            assert len(rows) == want
+            after = jobs.win_rate_after_result(spark, base).collect()
+            assert sum(r["n_games"] for r in after) == games.count() - games.select("username").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_streaks_and_sessions_brute_force(spark):
     rows = _random_rows(400, seed=11)
     out = {r["username"]: (r["longest"], r["current"]) for r in players.longest_win_streaks(_games(spark, rows)).collect()}
@@ -129,7 +146,7 @@ def test_approx_distinct_and_percentiles_within_bounds(spark):
     games = _games(spark, rows)
     est = players.approx_distinct_opponents(games).first()
     exact = len({r[3].lower() for r in rows})
-    assert abs(est["n_opponents"] - exact) <= 0.05 * exact and est["n_games"] == len(rows)
+    assert est["n_opponents"] == exact and est["n_games"] == len(rows)
     pct = players.rating_percentiles(games).first()
     ratings = sorted(r[4] for r in rows)
     n = len(ratings)

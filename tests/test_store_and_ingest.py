@@ -199,35 +199,54 @@ def test_rollback_restores_an_earlier_version(spark, scratch_dir):
     assert [r["game_id"] for r in table.read().collect()] == ["1"]
 
 
-def test_key_ranges_limit_the_search_for_returning_ids(spark, scratch_dir):
-    table = Table(spark, f"{scratch_dir}/games", schemas.GAMES, partitioned=True)
-    rows = [_game(f"1{i:03d}", "a", 1704067200 + i) for i in range(5)] + [
-        _game(f"2{i:03d}", "a", 1706745600 + i) for i in range(5)]
-    table.overwrite(spark.createDataFrame(rows, schemas.GAMES))
-    assert table.key_ranges() == {"2024-01": ["1000", "1004"], "2024-02": ["2000", "2004"]}
-    incoming = spark.createDataFrame([_game("1002", "a", 1709251200)], schemas.GAMES)
-    assert I._candidate_months(table, incoming, ["game_id"]) == ["2024-01"]
-    touched = I.upsert_rows(table, incoming.withColumn("landed_at", F.current_timestamp()).withColumn("position", F.lit(0)))
-    assert touched == ["2024-01", "2024-03"]
-    assert table.key_ranges()["2024-03"] == ["1002", "1002"] and table.key_ranges()["2024-01"] == ["1000", "1004"]
-
-
-def test_backfill_searches_only_months_whose_ranges_meet_incoming_spans(spark, scratch_dir):
+def test_search_for_returning_ids_is_pushed_to_the_scan(spark, scratch_dir):
     table = Table(spark, f"{scratch_dir}/games", schemas.GAMES, partitioned=True)
     starts = {"1": 1704067200, "2": 1706745600, "3": 1709251200}
     rows = [_game(f"{m}{i:03d}", "a", t + i) for m, t in starts.items() for i in range(5)]
     table.overwrite(spark.createDataFrame(rows, schemas.GAMES))
-    # An old id coming back in January and a new one in March: February's
-    # range lies between them but meets neither span.
+    # Old ids coming back, and a game without a URL: ids in between and before are not searched.
     incoming = spark.createDataFrame(
-        [_game("1002", "b", 1704067300), _game("3001", "b", 1709251300), _game(None, "b", 1706745700)], schemas.GAMES)
-    assert I._candidate_months(table, incoming, ["game_id"]) == ["2024-01", "2024-03"]
-    assert I._candidate_months(table, incoming, ["username", "game_id"]) == ["2024-01", "2024-03"]
-    assert I._candidate_months(table, incoming, ["username"]) is None
-    I.upsert_rows(table, incoming.where(F.col("game_id").isNotNull())
-                  .withColumn("landed_at", F.current_timestamp()).withColumn("position", F.lit(0)))
-    got = {r["game_id"]: r["username"] for r in table.read().collect()}
-    assert len(got) == 15 and got["1002"] == "b" and got["3001"] == "b" and got["2000"] == "a"
+        [_game("1002", "b", 1704067300), _game("3001", "b", 1709251300), _game("", "b", 1706745700)], schemas.GAMES)
+    near = table.read().where(I._near_ids(incoming, ["game_id"]))
+    assert sorted(r["game_id"] for r in near.collect()) == ["1002", "3001"]
+    assert "PushedFilters: [Or(" in near._jdf.queryExecution().toString()
+    assert table.read().where(I._near_ids(incoming, ["username"])).count() == 15
+    touched = I.upsert_rows(table, _landed(incoming))
+    assert touched == ["2024-01", "2024-02", "2024-03"] and table.read().count() == 16
+
+
+def _landed(rows):
+    return rows.withColumn("landed_at", F.current_timestamp()).withColumn("position", F.lit(0))
+
+
+def test_games_without_a_usable_time_survive_merges(spark, scratch_dir):
+    table = Table(spark, f"{scratch_dir}/games", schemas.GAMES, partitioned=True)
+    table.overwrite(spark.createDataFrame([_game("1", "a", 1704067200)], schemas.GAMES))
+    # Times in milliseconds lie beyond year 9999 and have no timestamp text.
+    undated = lambda name: _landed(
+        spark.createDataFrame([_game(name, "a", 1704067200)], schemas.GAMES)
+        .withColumn("end_time", F.col("end_time") * 1000).withColumn("end_datetime", F.lit(None).cast("string")))
+    assert I.upsert_rows(table, undated("2")) == ["undated"]
+    assert I.upsert_rows(table, undated("3")) == ["undated"]
+    assert sorted(r["game_id"] for r in table.read().collect()) == ["1", "2", "3"]
+
+
+def test_a_merge_fails_if_another_write_came_in_between(spark, scratch_dir, monkeypatch):
+    table = Table(spark, f"{scratch_dir}/games", schemas.GAMES, partitioned=True)
+    table.overwrite(spark.createDataFrame([_game("1", "a", 1704067200)], schemas.GAMES))
+    merge = I.keep_last
+
+    def with_other_writer(*args):
+        monkeypatch.setattr(I, "keep_last", merge)
+        I.upsert_rows(table, _landed(spark.createDataFrame([_game("2", "b", 1704067300)], schemas.GAMES)))
+        return merge(*args)
+
+    monkeypatch.setattr(I, "keep_last", with_other_writer)
+    incoming = _landed(spark.createDataFrame([_game("3", "c", 1704067400)], schemas.GAMES))
+    with pytest.raises(RuntimeError, match="concurrent write"):
+        I.upsert_rows(table, incoming)
+    I.upsert_rows(table, incoming)
+    assert sorted(r["game_id"] for r in table.read().collect()) == ["1", "2", "3"]
 
 
 def test_month_logged_while_open_is_read_once_more(spark, scratch_dir):
@@ -262,7 +281,7 @@ def test_failed_games_write_leaves_the_log_unchanged(spark, sf0001, scratch_dir,
     store = _seeded(spark, sf0001, scratch_dir)
     log_before = store.load_fetch_log().collect()
 
-    def fail(self, df, touched):
+    def fail(*args):
         raise OSError("disk full (made up for the test)")
 
     monkeypatch.setattr(Table, "replace_partitions", fail)
