@@ -31,7 +31,6 @@ def connected(links: DataFrame) -> DataFrame:
     is two aggregations with joins, so no node's neighbours meet in one task.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    seen = None
     while True:
         both = links.union(links.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -39,8 +38,9 @@ def connected(links: DataFrame) -> DataFrame:
         low = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
         links = stored(smaller.union(low.select("a", "low")).distinct(), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        # Done when each node points at one other, which itself points nowhere.
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("from"), F.lit(0).alias("to"))
+        ends = ends.unionAll(links.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("from").alias("from"), F.max("to").alias("to"))
+        if ends.where(F.col("from") + F.col("to") > 1).isEmpty():
             stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return stars.union(links.select("b", "b").distinct())
-        seen = state

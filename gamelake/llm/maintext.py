@@ -78,7 +78,8 @@ class PageLines(HTMLParser):
         if tag in EMPTY or tag not in PARTS and tag not in SKIPPED:
             return
         _, part, article, marked, skipped = self.open[-1]
-        if tag in PARTS:
+        # The header of an article is a part of it.
+        if tag in PARTS and not (tag == "header" and article):
             self.parts += 1
             part = self.parts
         values = dict(attrs)
