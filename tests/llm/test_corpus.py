@@ -144,7 +144,7 @@ def test_mix_meets_targets_and_repeats(spark):
 @pytest.mark.parametrize("fit, label", [(quality.fit_quality, "quality"), (toxicity.fit_toxicity, "toxic")])
 def test_classifier_is_right_on_held_out_texts(spark, fit, label):
     rng = random.Random(6)
-    rows = [(i, _text(rng, 60) + (" badword" if i % 3 else " fine") + _text(rng, 9), "en", "a", "x") for i in range(600)]
+    rows = [(i, _text(rng, 60) + (" badword " if i % 3 else " fine ") + _text(rng, 9), "en", "a", "x") for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(400)] + [(None, 1), (3, None)], f"doc_id long, {label} int")
     model = fit(_docs(spark, rows), labels)
     got = _docs(spark, rows[400:] + ODD).select("doc_id", score(model, "text")).collect()
