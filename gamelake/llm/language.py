@@ -126,17 +126,22 @@ def fit_chances(texts: pa.Array, pieces: np.ndarray, rounds: int = 4) -> np.ndar
 def fit_languages(docs: DataFrame, pieces: np.ndarray | None = None, rows_per_language: int = 1000) -> LanguageModel:
     """Learn the languages in ``docs.lang`` from texts.
 
-    At most ``rows_per_language`` documents of each language are used, in the
-    order of their id's hash; rows without id, text or language teach nothing.
+    At most ``rows_per_language`` documents of each language are used, those
+    whose ids have the lowest hashes; rows without id, text or language teach
+    nothing.  Rows are counted first, so that only about half as many again as
+    needed are ranked: no task meets a whole language.
     """
     pieces = read_pieces() if pieces is None else pieces
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    known = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
-    picked = known.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= rows_per_language)
-    rows = known.select("doc_id", "lang", "text").join(F.broadcast(picked.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
+    known = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    place = F.xxhash64("doc_id")
+    share = (1.5 * rows_per_language + 50) / F.col("of_language")
+    near = known.join(F.broadcast(known.groupBy("lang").agg(F.count("*").alias("of_language"))), "lang")
+    near = near.where(place / F.lit(2.0**64) + 0.5 <= share)
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id", "text"))
+    rows = near.withColumn("nth", nth).where(F.col("nth") <= rows_per_language).select("doc_id", "lang", "text")
 
     def fit(table: pa.Table) -> pa.Table:
-        texts = table.sort_by("doc_id")["text"].slice(0, rows_per_language).cast(pa.large_string()).combine_chunks()
+        texts = table.sort_by("doc_id")["text"].cast(pa.large_string()).combine_chunks()
         return pa.table({"lang": table["lang"][:1], "chances": pa.array([fit_chances(texts, pieces)], pa.list_(pa.float64()))})
 
     found = rows.groupBy("lang").applyInArrow(fit, "lang string, chances array<double>").toArrow().sort_by("lang")
