@@ -427,7 +427,7 @@ def validate_stored_games(spark: SparkSession, base: str) -> DataFrame:
     games = _games(spark, base)
     out = new_job_dir(spark, "validate_stored_games")
     Q.quarantine_rows(games).write.parquet(f"{out}/quarantine")
-    return Q.validate_stored_games(games)
+    return Q.rule_counts(spark.read.parquet(f"{out}/quarantine"))
 
 
 def store_reconciliation(spark: SparkSession, base: str) -> DataFrame:

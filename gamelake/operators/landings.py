@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelake.functions import columns as C
@@ -106,60 +106,39 @@ def month_archive_scan(fetches: DataFrame, games: DataFrame) -> DataFrame:
 
 def late_landings(fetches: DataFrame, games: DataFrame) -> DataFrame:
     """Raw games that landed late: re-landed after an earlier landing missed
-    them, or ending outside their folder month."""
-    rows = (
-        games.where(F.col("end_time").isNotNull())
-        .select("fetch_id", "position", "url", "end_time")
-        .distinct()
-        .join(fetches.select("fetch_id", *MONTH_KEY, "fetched_at"), "fetch_id", "inner")
-    )
-    start = C.month_start_epoch("year", "month")
-    end = C.next_month_start_epoch("year", "month")
-    rows = rows.withColumn(
-        "outside_month",
-        F.coalesce(~((F.col("end_time") >= start) & (F.col("end_time") < end)), F.lit(True)),
-    )
-    ok = successful_landings(fetches).select("fetch_id", *MONTH_KEY, "fetched_at")
-    # Earlier successful landings of the same month, per landing (few per month).
-    mine = fetches.select(
-        F.col("fetch_id").alias("me"), *MONTH_KEY, F.col("fetched_at").alias("my_at")
-    )
-    earlier = (
-        mine.join(ok, MONTH_KEY, "inner")
-        .where(F.col("fetched_at") < F.col("my_at"))
-        .groupBy("me")
-        .agg(F.count(F.lit(1)).alias("n_earlier"))
-    )
-    # Earlier successful landings of the same month that hold the same URL.
-    ok_urls = (
-        games.where(F.col("url").isNotNull())
-        .select("fetch_id", "url")
-        .join(ok, "fetch_id", "inner")
-        .select(*MONTH_KEY, "url", F.col("fetch_id").alias("other"), F.col("fetched_at").alias("other_at"))
-        .distinct()
-    )
-    holding = (
-        rows.where(F.col("url").isNotNull())
-        .select("fetch_id", "position", *MONTH_KEY, "url", "fetched_at")
-        .join(ok_urls, MONTH_KEY + ["url"], "inner")
-        .where(F.col("other_at") < F.col("fetched_at"))
-        .groupBy("fetch_id", "position")
-        .agg(F.count_distinct("other").alias("n_holding"))
-    )
-    out = (
-        rows.join(earlier.withColumnRenamed("me", "fetch_id"), "fetch_id", "left")
-        .join(holding, ["fetch_id", "position"], "left")
-        .withColumn(
-            "relanded",
-            F.coalesce("n_earlier", F.lit(0)) > F.coalesce("n_holding", F.lit(0)),
+    them, or ending outside their folder month.
+
+    An earlier landing missed a game if fewer earlier landings hold its URL than
+    the month has; both are running counts, so copies never meet each other.
+    """
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    peers = (Window.currentRow, Window.currentRow)
+
+    def before(count, group) -> Column:
+        """Sum of ``count`` over rows of the group with an earlier ``fetched_at``."""
+        return F.sum(count).over(group.rangeBetween(*upto)) - F.sum(count).over(group.rangeBetween(*peers))
+
+    good = F.coalesce(is_success() & F.col("fetched_at").isNotNull(), F.lit(False))
+    landings = fetches.select("fetch_id", *MONTH_KEY, "fetched_at", good.cast("int").alias("good"))
+    landings = landings.withColumn("n_earlier", before(F.col("good"), Window.partitionBy(*MONTH_KEY).orderBy("fetched_at")))
+    rows = games.select("fetch_id", "position", "url", "end_time").distinct().join(landings, "fetch_id")
+    # A game without URL is in no other landing: it stands alone.
+    rows = rows.withColumn("alone", F.when(F.col("url").isNull(), F.struct("fetch_id", "position")))
+    same_url = Window.partitionBy(*MONTH_KEY, "url", "alone")
+    last = F.lag("fetch_id").over(same_url.orderBy("fetched_at", "fetch_id", "position"))
+    rows = rows.withColumn("first_copy", F.when(last.eqNullSafe(F.col("fetch_id")), 0).otherwise(F.col("good")))
+    rows = rows.withColumn("n_holding", before(F.col("first_copy"), same_url.orderBy("fetched_at")))
+    inside = (F.col("end_time") >= C.month_start_epoch("year", "month")) & (F.col("end_time") < C.next_month_start_epoch("year", "month"))
+    return (
+        rows.where("end_time IS NOT NULL")
+        .select(
+            "fetch_id",
+            "position",
+            F.coalesce(~inside, F.lit(True)).alias("outside_month"),
+            (F.col("n_earlier") > F.col("n_holding")).alias("relanded"),
+            (F.unix_seconds("fetched_at") - F.col("end_time")).alias("lag_seconds"),
         )
-    )
-    return out.where(F.col("outside_month") | F.col("relanded")).select(
-        "fetch_id",
-        "position",
-        "outside_month",
-        "relanded",
-        (F.unix_seconds("fetched_at") - F.col("end_time")).alias("lag_seconds"),
+        .where("outside_month OR relanded")
     )
 
 

@@ -1,38 +1,30 @@
-"""Statistical models fitted with Spark MLlib over whole game tables.
+"""Statistical models fitted over whole game tables.
 
 * :func:`strength_estimates` fits a Bradley-Terry paired-comparison model
   (the logistic model behind Elo ratings) to every game, with a small ridge
   penalty that makes the maximiser unique even for players who never lost.
+  Strengths stay a table: each pass joins them with the totals per pairing.
 * :func:`win_probability_model` fits an unpenalised logistic regression of
-  winning on rating gap, colour and time class.
-
-Both are distributed L-BFGS fits (MLlib ``LogisticRegression``): every
-iteration is one pass over the cached training rows with a tree aggregate of
-the gradient; only the coefficient vector lives on the driver, and features
-are built by MLlib's own encoders, never in Python.  When the
-players and distinct pairings are few (checked sizes below), the strength
-fit instead aggregates games per pairing in one Spark job and solves the
-small system by Newton's method, which needs a handful of steps where
-L-BFGS needs hundreds of passes.
+  winning on rating gap, colour and time class with MLlib, over games counted
+  by those values.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from gamelake.operators.merge import keep_first
+from gamelake.session import new_job_dir
 
 ELO_SCALE = 400.0 / math.log(10.0)
-# Largest problem solved by Newton's method on one machine: a dense Hessian
-# of NEWTON_MAX_PLAYERS^2 doubles (32 MB) and at most this many pairings.
-NEWTON_MAX_PLAYERS = 2000
-NEWTON_MAX_PAIRS = 500_000
 
 
 def paired_games(games: DataFrame) -> DataFrame:
@@ -46,146 +38,126 @@ def paired_games(games: DataFrame) -> DataFrame:
     )
 
 
-def strength_estimates(games: DataFrame, penalty: float = 0.01, max_iter: int = 1000) -> DataFrame:
+def _score():
+    return F.when(F.col("result") == "win", 1.0).when(F.col("result") == "draw", 0.5).otherwise(0.0)
+
+
+def strength_estimates(
+    games: DataFrame, penalty: float = 0.01, max_passes: int = 300, memory: int = 6, tolerance: float = 1e-5
+) -> DataFrame:
     """Bradley-Terry strengths on the Elo scale, with ``n_games`` per player.
 
     Maximises  sum log P(result) - penalty * sum s^2  where
     P(a beats b) = 1 / (1 + exp(s_b - s_a)); a draw is half a win each way.
+
+    Each pass finds every player's own Newton step against the others' present
+    strengths and mixes it with the last ``memory`` steps (Anderson mixing), so
+    that some tens of passes suffice.  Only the sums that weigh those steps reach
+    the driver.  The fit ends when no step exceeds ``tolerance`` Elo points;
+    otherwise it raises RuntimeError after ``max_passes``.
     """
     spark = games.sparkSession
-    pairs = paired_games(games).persist()
-    names = pairs.select(F.col("a").alias("player")).union(pairs.select(F.col("b").alias("player")))
-    indexer = StringIndexer(inputCol="player", outputCol="idx", stringOrderType="alphabetAsc").fit(names)
-    labels = indexer.labels
-    size = len(labels)
-    counts = names.groupBy("player").agg(F.count(F.lit(1)).alias("n_games"))
-    if size == 0:
-        pairs.unpersist()
-        return spark.createDataFrame([], "player string, strength double, n_games long")
-
-    ia = indexer.setInputCol("a").setOutputCol("ia").transform(pairs)
-    ib = indexer.setInputCol("b").setOutputCol("ib").transform(ia)
-    if size <= NEWTON_MAX_PLAYERS:
-        score = F.when(F.col("result") == "win", 1.0).when(F.col("result") == "draw", 0.5).otherwise(0.0)
-        per_pair = ib.groupBy(F.col("ia").cast("int").alias("i"), F.col("ib").cast("int").alias("j")).agg(
-            F.sum(score).alias("y"), F.count(F.lit(1)).alias("n")
+    folder = new_job_dir(spark, "strengths")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    seen = paired_games(games).where("a IS NOT NULL").groupBy("a", "b").agg(F.sum(_score()).alias("points"), F.count("*").alias("n"))
+    mirrored = seen.select(F.col("b").alias("a"), F.col("a").alias("b"), (F.col("n") - F.col("points")).alias("points"), "n")
+    pairs = stored(seen.unionByName(mirrored).groupBy("a", "b").agg(F.sum("points").alias("points"), F.sum("n").alias("n")), "pairs")
+    none = F.array().cast("array<double>")
+    players = pairs.groupBy(F.col("a").alias("player")).agg(F.sum("n").alias("n_games"))
+    players = stored(players.select("player", "n_games", F.lit(0.0).alias("s"), none.alias("places"), none.alias("steps")), "start")
+
+    for nth in range(max_passes):
+        chance = 1 / (1 + F.exp(F.col("theirs") - F.col("mine")))
+        pulls = (
+            pairs.join(players.select(F.col("player").alias("a"), F.col("s").alias("mine")), "a")
+            .join(players.select(F.col("player").alias("b"), F.col("s").alias("theirs")), "b")
+            .groupBy(F.col("a").alias("player"))
+            .agg(F.sum(F.col("points") - F.col("n") * chance).alias("slope"), F.sum(F.col("n") * chance * (1 - chance)).alias("bend"))
         )
-        # Fetch at most NEWTON_MAX_PAIRS + 1 rows: beyond the bound, fall through.
-        rows = per_pair.limit(NEWTON_MAX_PAIRS + 1).collect()
-        if len(rows) <= NEWTON_MAX_PAIRS:
-            coef = _newton_strengths(rows, size, penalty)
-            pairs.unpersist()
-            return _strength_frame(spark, labels, coef).join(counts, "player", "inner")
-    # Features: one-hot slot of the first player and one of the second (2P
-    # columns, all JVM-side).  Every game also appears seen from the other
-    # side, so the unique penalised optimum has second-slot weights equal to
-    # minus the first-slot weights, and s = (first - second) / 2.  A draw is
-    # half a win and half a loss.
-    both = ib.select(
-        F.col("ia").alias("x"), F.col("ib").alias("z"), F.col("result")
-    ).unionByName(
-        ib.select(
-            F.col("ib").alias("x"),
-            F.col("ia").alias("z"),
-            F.when(F.col("result") == "win", "loss").when(F.col("result") == "draw", "draw").otherwise("win").alias("result"),
+        bend = F.col("bend") + 2 * penalty
+        step = (F.col("slope") - 2 * penalty * F.col("s")) / bend
+        step = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), step))
+        moved = stored(
+            players.join(pulls, "player").select(
+                "player",
+                "n_games",
+                "s",
+                step.alias("step"),
+                bend.alias("bend"),
+                F.slice(F.array_append("places", F.col("s")), -min(nth, memory) - 1, memory + 1).alias("places"),
+                F.slice(F.array_append("steps", step), -min(nth, memory) - 1, memory + 1).alias("steps"),
+            ),
+            f"pass{nth}",
         )
-    )
-    outcomes = F.when(
-        F.col("result") == "draw",
-        F.array(
-            F.struct(F.lit(1.0).alias("label"), F.lit(0.5).alias("w")),
-            F.struct(F.lit(0.0).alias("label"), F.lit(0.5).alias("w")),
-        ),
-    ).otherwise(
-        F.array(F.struct((F.col("result") == "win").cast("double").alias("label"), F.lit(1.0).alias("w")))
-    )
-    encoded = OneHotEncoder(
-        inputCols=["x", "z"], outputCols=["xv", "zv"], dropLast=False
-    ).fit(both).transform(both)
-    train = (
-        VectorAssembler(inputCols=["xv", "zv"], outputCol="features")
-        .transform(encoded)
-        .select("features", F.explode(outcomes).alias("o"))
-        .select("features", F.col("o.label").alias("label"), F.col("o.w").alias("w"))
-        .persist()
-    )
-    total_weight = train.agg(F.sum("w")).first()[0]
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="w",
-        fitIntercept=False,
-        standardization=False,
-        elasticNetParam=0.0,
-        regParam=2.0 * penalty / total_weight,
-        maxIter=max_iter,
-        tol=1e-9,
-    )
-    model = lr.fit(train)
-    weights = model.coefficients.toArray()
-    coef = (weights[:size] - weights[size:]) / 2.0
-    train.unpersist()
-    pairs.unpersist()
-    return _strength_frame(spark, labels, coef).join(counts, "player", "inner")
-
-
-def _strength_frame(spark, labels, coef) -> DataFrame:
-    schema = StructType([StructField("player", StringType()), StructField("strength", DoubleType())])
-    return spark.createDataFrame([(labels[i], float(ELO_SCALE * coef[i])) for i in range(len(labels))], schema)
-
-
-def _newton_strengths(rows, size: int, penalty: float):
-    """Newton's method on per-pairing totals (y = points of a, n = games)."""
-    import numpy as np
-
-    a = np.array([r["i"] for r in rows], dtype=np.int64)
-    b = np.array([r["j"] for r in rows], dtype=np.int64)
-    y = np.array([r["y"] for r in rows], dtype=float)
-    n = np.array([r["n"] for r in rows], dtype=float)
-    s = np.zeros(size)
-    for _ in range(100):
-        p = 1.0 / (1.0 + np.exp(-(s[a] - s[b])))
-        r = y - n * p
-        grad = -2.0 * penalty * s
-        np.add.at(grad, a, r)
-        np.add.at(grad, b, -r)
-        w = n * p * (1.0 - p)
-        hess = 2.0 * penalty * np.eye(size)
-        np.add.at(hess, (a, a), w)
-        np.add.at(hess, (b, b), w)
-        np.add.at(hess, (a, b), -w)
-        np.add.at(hess, (b, a), -w)
-        step = np.linalg.solve(hess, grad)
-        s += step
-        if np.abs(step).max() < 1e-12:
-            break
-    return s
+        known = range(min(nth, memory))
+        change = [F.col("steps")[i + 1] - F.col("steps")[i] for i in known]
+        cells = list(combinations_with_replacement(known, 2))
+        sums = moved.agg(
+            F.max(F.abs("step")),
+            *[F.sum(F.col("bend") * change[i] * F.col("step")) for i in known],
+            *[F.sum(F.col("bend") * change[i] * change[j]) for i, j in cells],
+        ).first()
+        if sums[0] is None or sums[0] * ELO_SCALE <= tolerance:
+            return moved.select("player", (F.col("s") * ELO_SCALE).alias("strength"), "n_games")
+        place = F.col("s") + F.col("step") * (1.0 if nth else 0.5)
+        if nth:
+            gram = np.zeros((len(known), len(known)))
+            for (i, j), value in zip(cells, sums[1 + len(known) :], strict=True):
+                gram[i, j] = gram[j, i] = value
+            gram += np.eye(len(known)) * (1e-12 * np.trace(gram))
+            weights = np.linalg.lstsq(gram, np.array(sums[1 : 1 + len(known)]), rcond=None)[0]
+            for i in known:
+                place -= float(weights[i]) * (change[i] + F.col("places")[i + 1] - F.col("places")[i])
+        players = moved.select("player", "n_games", place.alias("s"), "places", "steps")
+    raise RuntimeError(f"strengths still move by {sums[0] * ELO_SCALE:.3g} Elo points after {max_passes} passes")
 
 
 def win_probability_model(games: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Coefficients of P(win) = sigmoid(intercept + gap + colour + class terms)."""
+    """Coefficients of P(win) = sigmoid(intercept + gap + colour + class terms).
+
+    Games are counted by those values first, so the fit passes over some
+    thousands of weighted rows at any scale.  Raises RuntimeError if it has not
+    converged after ``max_iter`` steps.
+    """
     spark = games.sparkSession
     rows = games.where((F.col("my_rating") != 0) & (F.col("opponent_rating") != 0))
-    classes = sorted(r[0] for r in rows.select("time_class").distinct().collect() if r[0] is not None)
+    counted = (
+        rows.groupBy(
+            (F.col("opponent_rating") - F.col("my_rating")).alias("points"),
+            F.col("color").eqNullSafe("white").alias("white"),
+            "time_class",
+            F.col("result").eqNullSafe("win").cast("double").alias("label"),
+        )
+        .agg(F.count("*").cast("double").alias("n"))
+        .persist()
+    )
+    classes = sorted(r[0] for r in counted.select("time_class").distinct().collect() if r[0] is not None)
     dummies = classes[1:]
-    data = rows.select(
-        ((F.col("opponent_rating") - F.col("my_rating")) / 100.0).alias("gap"),
-        (F.col("color") == "white").cast("double").alias("is_white"),
-        *[(F.col("time_class") == c).cast("double").alias(f"class_{c}") for c in dummies],
-        (F.col("result") == "win").cast("double").alias("label"),
+    data = counted.select(
+        (F.col("points") / 100.0).alias("gap"),
+        F.col("white").cast("double").alias("is_white"),
+        *[F.col("time_class").eqNullSafe(c).cast("double").alias(f"class_{c}") for c in dummies],
+        "label",
+        "n",
     )
     features = ["gap", "is_white"] + [f"class_{c}" for c in dummies]
-    train = VectorAssembler(inputCols=features, outputCol="features").transform(data).persist()
     model = LogisticRegression(
         featuresCol="features",
         labelCol="label",
+        weightCol="n",
         fitIntercept=True,
         standardization=False,
         regParam=0.0,
         maxIter=max_iter,
         tol=1e-12,
-    ).fit(train)
-    train.unpersist()
+    ).fit(VectorAssembler(inputCols=features, outputCol="features").transform(data))
+    counted.unpersist()
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the fit has not converged after {max_iter} steps")
     terms = [("intercept", float(model.intercept))] + [
         (name, float(w)) for name, w in zip(features, model.coefficients.toArray())
     ]
@@ -218,6 +190,6 @@ def results_vs_strength(games: DataFrame, strengths: DataFrame | None = None, ba
         F.count_if(F.col("result") == "win").alias("wins"),
         F.count_if(F.col("result") == "draw").alias("draws"),
         F.count_if(F.col("result") == "loss").alias("losses"),
-        F.avg(F.when(F.col("result") == "win", 1.0).when(F.col("result") == "draw", 0.5).otherwise(0.0)).alias("score"),
+        F.avg(_score()).alias("score"),
         F.avg("p").alias("expected_score"),
     )

@@ -42,34 +42,29 @@ def _rule_checks(repeated_flag: str = "_repeated") -> list[tuple[str, object]]:
 def flag_rule_breaks(games: DataFrame) -> DataFrame:
     """Games rows with ``broken_rules``: the names of the rules each row breaks.
 
-    Repeated ids are found by counting per id first; the small set of
-    repeated ids is then joined back (a skewed id is split by adaptive
-    execution's skew-join handling).
+    Ids are counted first, and the repeated ones joined back.  The empty id,
+    which many rows may share, is looked up apart, without a shuffle.
     """
-    repeated = (
-        games.groupBy("game_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .select("game_id", F.lit(True).alias("_repeated"))
-    )
-    rows = games.join(repeated, "game_id", "left")
+    totals = games.groupBy("game_id").agg(F.count("*").alias("_n")).where("_n > 1")
+    repeated = totals.select("game_id", F.lit(True).alias("_repeated"))
+    rows = games.where("game_id != ''").join(repeated.where("game_id != ''"), "game_id", "left")
+    # Here the right side has one row at most.
+    rows = rows.unionByName(games.where("game_id = ''").join(F.broadcast(repeated.where("game_id = ''")), "game_id", "left"))
+    rows = rows.unionByName(games.where("game_id IS NULL").withColumn("_repeated", F.lit(False)))
     names = F.array(*[F.when(cond, F.lit(name)) for name, cond in _rule_checks()])
     return rows.withColumn("broken_rules", F.filter(names, lambda x: x.isNotNull())).drop("_repeated")
 
 
-def validate_stored_games(games: DataFrame) -> DataFrame:
-    """Rows breaking each rule (repeats counted); only rules some row breaks."""
-    flagged = flag_rule_breaks(games)
-    return (
-        flagged.select(F.explode("broken_rules").alias("rule"))
-        .groupBy("rule")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-
-
 def quarantine_rows(games: DataFrame) -> DataFrame:
     """The rows breaking at least one rule, with the rule names."""
     return flag_rule_breaks(games).where(F.size("broken_rules") > 0)
 
 
+def rule_counts(quarantined: DataFrame) -> DataFrame:
+    """Rows breaking each rule (repeats counted); only rules some row breaks."""
+    return quarantined.select(F.explode("broken_rules").alias("rule")).groupBy("rule").agg(F.count("*").alias("n_rows"))
+
+
 def store_reconciliation(stored: DataFrame, games: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per game id: 'landed_only', 'stored_only', 'same' or 'changed'."""
     landed = landed_rows(games.where(F.col("url").isNotNull()), fetches)

@@ -155,10 +155,7 @@ def test_approx_distinct_and_percentiles_within_bounds(spark):
         assert abs(rank - q * n) <= 0.01 * n
 
 
-@pytest.mark.parametrize("newton_limit", [models.NEWTON_MAX_PLAYERS, 0])
-def test_strengths_match_newton(spark, sf001, monkeypatch, newton_limit):
-    # A limit of 0 forces the distributed L-BFGS path.
-    monkeypatch.setattr(models, "NEWTON_MAX_PLAYERS", newton_limit)
+def test_strengths_match_newton(spark, sf001):
     got = {r["player"]: r["strength"] for r in jobs.strength_estimates(spark, sf001).collect()}
     pairs = models.paired_games(T.stored_games(spark, sf001)).collect()
     names = sorted({p["a"] for p in pairs} | {p["b"] for p in pairs})
@@ -184,7 +181,16 @@ def test_strengths_match_newton(spark, sf001, monkeypatch, newton_limit):
         if np.abs(step).max() < 1e-12:
             break
     scale = 400 / math.log(10)
-    assert max(abs(got[n] - scale * s[i]) for n, i in ix.items()) < 0.05
+    assert max(abs(got[n] - scale * s[i]) for n, i in ix.items()) < 0.001
+
+
+def test_unfinished_fits_raise(spark, sf0001):
+    games = T.stored_games(spark, sf0001)
+    with pytest.raises(RuntimeError, match="after 2 passes"):
+        models.strength_estimates(games, max_passes=2)
+    with pytest.raises(RuntimeError, match="after 1 steps"):
+        models.win_probability_model(games, max_iter=1)
+    assert models.strength_estimates(games.limit(0)).collect() == []
 
 
 def test_win_model_matches_irls(spark, sf001):
