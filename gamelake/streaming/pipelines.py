@@ -17,7 +17,8 @@ output instead of adding to it.
   into a snapshot that later reads start from).
 * :func:`start_ingest` keeps the games table current: each batch flattens
   its rows and merges them into the month-partitioned table, newest landing
-  winning regardless of arrival order.
+  winning regardless of arrival order.  Games that arrive before the record of
+  their landing wait in a table beside the checkpoint.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from gamelake.functions import columns as C
 from gamelake.operators import flatten as FL
 from gamelake.operators import landings as L
 from gamelake.operators.merge import keep_first, keep_last
-from gamelake.session import FileSystem
+from gamelake.session import FileSystem, new_job_dir
 from gamelake.sources.store import Table
 
 # The streaming games table keeps the landing time and position of each row,
@@ -206,8 +207,9 @@ def start_ingest(
 
     ``fetches`` is the landing table: a DataFrame, or a function returning a
     fresh one, called for every micro-batch so that landings recorded after
-    the stream started are seen.  Rows whose landing is not (yet) successful
-    are skipped.
+    the stream started are seen.  Rows of failed landings are skipped.  Rows whose
+    landing is not recorded yet wait under ``checkpoint``; every later batch,
+    and every start of the stream, tries them again.
     """
     from gamelake.plans.ingest import upsert_rows
 
@@ -215,13 +217,31 @@ def start_ingest(
     raw = _stream(spark, games_path, schemas.ARCHIVE_GAMES, files_per_batch)
     table = Table(spark, table_path, STREAM_GAMES, partitioned=True)
     priority = ["landed_at", "position", "username"]
+    waiting = f"{checkpoint}/waiting"
+
+    def waiting_rows(session: SparkSession, before: float) -> DataFrame | None:
+        """Rows that had no landing after the last batch before this one."""
+        folders = [f for f in _batch_folders(session, waiting) if int(f.split("=", 1)[1]) < before]
+        return session.read.schema(schemas.ARCHIVE_GAMES).parquet(f"{waiting}/{folders[-1]}") if folders else None
+
+    def apply(rows: DataFrame, landings: DataFrame) -> None:
+        flat = FL.flatten(L.landed_rows(rows, landings), classes, carry=["landed_at", "position"])
+        # The merge reads its rows several times: flatten them once.
+        staged = f"{new_job_dir(spark, 'stream_batch')}/rows"
+        keep_last(flat, ["game_id"], priority).write.parquet(staged)
+        upsert_rows(table, spark.read.parquet(staged), ["game_id"], priority, current_priority={})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         landings = fetches() if callable(fetches) else fetches
-        flat = FL.flatten(L.landed_rows(batch, landings), classes, carry=["landed_at", "position"])
-        best = keep_last(flat, ["game_id"], priority)
-        upsert_rows(table, best, ["game_id"], priority, current_priority={})
-
+        early = waiting_rows(batch.sparkSession, batch_id)
+        rows = batch if early is None else batch.unionByName(early)
+        unknown = rows.where("fetch_id IS NOT NULL").join(landings.select("fetch_id"), "fetch_id", "left_anti")
+        unknown.select(*schemas.ARCHIVE_GAMES.names).write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
+        apply(rows, landings)
+
+    early = waiting_rows(spark, float("inf"))
+    if early is not None and not early.isEmpty():
+        apply(early, fetches() if callable(fetches) else fetches)
     return (
         raw.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)

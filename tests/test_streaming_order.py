@@ -85,3 +85,19 @@ def test_stream_ingest_any_order(spark, sf001, scratch_dir):
     got = [tuple(r) for r in S.read_stream_games(spark, table).select("game_id", "username", "end_time").collect()]
     want = [tuple(r) for r in jobs.full_reload(spark, sf001).select("game_id", "username", "end_time").collect()]
     assert normalize_rows(got) == normalize_rows(want)
+
+
+def test_games_wait_for_their_landing(spark, sf0001, scratch_dir):
+    parts = _chunks(spark, sf0001, scratch_dir, seed=11)
+    src = os.path.join(scratch_dir, "src")
+    os.makedirs(src)
+    table, ckpt = os.path.join(scratch_dir, "games"), os.path.join(scratch_dir, "ckpt")
+    fetches = T.archive_fetches(spark, sf0001)
+    third = fetches.where("fetch_id % 3 = 0")
+    _feed(parts, src, len(parts))
+    # No landing is recorded at first, then some, then all; no file of games is new after the first run.
+    for known in (fetches.limit(0), third, fetches):
+        S.start_ingest(spark, src, known, table, ckpt, files_per_batch=2).awaitTermination()
+    got = [tuple(r) for r in S.read_stream_games(spark, table).select("game_id", "username", "end_time").collect()]
+    want = [tuple(r) for r in jobs.full_reload(spark, sf0001).select("game_id", "username", "end_time").collect()]
+    assert normalize_rows(got) == normalize_rows(want)
