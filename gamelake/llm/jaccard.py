@@ -53,8 +53,8 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def shingle_sets(texts: pa.Array, words_each: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and hash of every distinct shingle, sorted by hash. Shorter texts are one shingle."""
+def shingles(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of every shingle. Shorter texts are one shingle."""
     words = split_words(texts, NON_SPACE)
     counts = words.counts
     n = np.where(counts > 0, np.maximum(counts - words_each + 1, 1), 0)
@@ -65,7 +65,16 @@ def shingle_sets(texts: pa.Array, words_each: int = SHINGLE) -> tuple[np.ndarray
     for i in range(words_each):
         inside = size > i
         code[inside] += words.hash[start[inside] + i] * PLACE[i]
-    code = mix(code) >> np.uint64(64 - BITS)
+    return text, mix(code) >> np.uint64(64 - BITS)
+
+
+def shingle_sets(texts: pa.Array, words_each: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of every distinct shingle, sorted by hash."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for at, part in slices(texts):
+        text, code = shingles(part, words_each)
+        found.append((text + at, code))
+    text, code = (np.concatenate(x) for x in zip(*found, strict=True))
     order = np.lexsort((text, code))
     text, code = text[order], code[order]
     new = np.ones(len(code), bool)

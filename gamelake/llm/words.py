@@ -119,7 +119,9 @@ def split_words(texts: pa.Array, classes: np.ndarray) -> Words:
     real = kinds[start] != 0
     start, end = start[real], end[real]
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_VALUE[data] * _powers.upto(n + 1)[0][:n], out=sums[1:])
+    sums[1:] = _VALUE[data]
+    sums[1:] *= _powers.upto(n + 1)[0][:n]
+    np.cumsum(sums[1:], out=sums[1:])
     first = np.searchsorted(start, offsets)
     text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first))
     words = Words(start, text, first, start, end, sums)
