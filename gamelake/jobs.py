@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake import schemas
+from gamelake.operators import clocks
 from gamelake.operators import flatten as FL
 from gamelake.operators import landings as L
 from gamelake.operators import months as M
@@ -167,6 +168,13 @@ def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
     return I.merge_sources(store, run.incoming)
 
 
+def player_ingest(spark: SparkSession, base: str, username: str = "queenside_castler") -> DataFrame:
+    """One ingest run for one player; the pending months of all others are left for later."""
+    store = _seeded_store(spark, base, "player_ingest")
+    run = _run_ingest(spark, base, store, username=username)
+    return I.merge_sources(store, run.incoming)
+
+
 def ingest_report(spark: SparkSession, base: str) -> DataFrame:
     """Per pending player-month: loaded or failed, and how many games it brings."""
     pending = M.pending_months(T.player_archives(spark, base), T.fetch_log(spark, base), AS_OF)
@@ -549,3 +557,8 @@ def results_vs_strength(spark: SparkSession, base: str) -> DataFrame:
     from gamelake.operators import models
 
     return models.results_vs_strength(_games(spark, base))
+
+
+def time_pressure(spark: SparkSession, base: str) -> DataFrame:
+    """Outcomes by the least time the player had left on the clock."""
+    return clocks.time_pressure(_games(spark, base))

@@ -33,6 +33,7 @@ from gamelake.operators import flatten as FL
 from gamelake.operators import landings as L
 from gamelake.operators import months as M
 from gamelake.operators.merge import keep_last
+from gamelake.sources import landing
 from gamelake.sources.store import GameStore, Table, partition_month
 
 PRIORITY = ["_src", "landed_at", "position", "username"]
@@ -135,7 +136,11 @@ class IngestRun:
     touched_months: list[str]
 
 
-def pending_for_run(indexes: DataFrame, log: DataFrame, as_of: dt.datetime, closed_rule: bool) -> DataFrame:
+def pending_for_run(
+    indexes: DataFrame, log: DataFrame, as_of: dt.datetime, closed_rule: bool, username: str | None = None
+) -> DataFrame:
+    if username is not None:
+        indexes = indexes.where(F.col("username") == F.lit(username))
     if closed_rule:
         return M.pending_months_closed(indexes, log, as_of).select(*M.MONTH_KEY)
     return M.pending_months(indexes, log, as_of)
@@ -183,9 +188,12 @@ def ingest(
     key: Sequence[str] = ("game_id",),
     closed_rule: bool = False,
     write_log: bool = True,
+    username: str | None = None,
 ) -> IngestRun:
     """Bring the store up to date with the landed archives (see module doc).
 
+    With ``username`` (matched exactly) only that player's months are taken;
+    those of others stay pending.
     ``closed_rule`` re-reads a month once if it was logged while still open.
     ``write_log=False`` stops after the games write (a crash at that point).
     """
@@ -193,7 +201,7 @@ def ingest(
     classes = list(classes)
     log_version = store.fetch_log.version()
     log = store.fetch_log.read(version=log_version)
-    pending = pending_for_run(indexes, log, as_of, closed_rule).persist()
+    pending = pending_for_run(indexes, log, as_of, closed_rule, username).persist()
     n_pending = pending.count()
     if n_pending == 0:
         pending.unpersist()
@@ -227,6 +235,28 @@ def ingest(
     return IngestRun(report, n_pending, incoming, touched)
 
 
+def ingest_files(
+    store: GameStore,
+    path: str,
+    as_of: dt.datetime,
+    landed_at: dt.datetime | None = None,
+    closed_rule: bool = False,
+    username: str | None = None,
+    **options,
+) -> IngestRun:
+    """As :func:`ingest`, from the JSON landings under ``path``; opens only files of pending months.
+
+    ``landed_at`` is the time of all landings (default: each file's modification
+    time).  Landings that do not parse are added whole to ``quarantine`` under
+    the store, once for each run that meets them.
+    """
+    indexes = landing.read_archive_indexes(store.spark, path, fetched_at=landed_at)
+    pending = pending_for_run(indexes, store.load_fetch_log(), as_of, closed_rule, username)
+    fetches, games = landing.read_monthly_archives(store.spark, path, fetched_at=landed_at, months=pending)
+    fetches.where("corrupt_record IS NOT NULL").write.mode("append").parquet(f"{store.root}/quarantine")
+    return ingest(store, indexes, fetches, games, as_of, closed_rule=closed_rule, username=username, **options)
+
+
 def merge_sources(store: GameStore, incoming: DataFrame | None, key: Sequence[str] = ("game_id",)) -> DataFrame:
     """Final table rows with ``source``: 'new' if an incoming row holds the key."""
     final = store.load_games().select("game_id", "username", "end_time")

@@ -19,8 +19,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.operators.flatten import ALL_CLASSES, DEFAULT_CLASSES
-from gamelake.plans.ingest import ingest
-from gamelake.sources import landing
+from gamelake.plans.ingest import ingest, ingest_files
 from gamelake.sources import tables as T
 from gamelake.sources.store import GameStore
 
@@ -33,6 +32,7 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--store", required=True, help="store folder (games table and fetch log)")
     p.add_argument("--classes", nargs="+", default=list(DEFAULT_CLASSES), choices=list(ALL_CLASSES))
     p.add_argument("--as-of", help="UTC time of the landings, ISO format (default: now)")
+    p.add_argument("--player", help="take only this player's months, spelled as in the archives (default: all players)")
     p.add_argument("--closed-rule", action="store_true", help="re-read months logged while still open")
     p.add_argument("--per-player-key", action="store_true", help="key games by (username, game_id)")
     return p.parse_args(argv)
@@ -42,18 +42,19 @@ def run(spark: SparkSession, args: argparse.Namespace) -> list[dict]:
     as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else dt.datetime.now(dt.timezone.utc)
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
+    store = GameStore(spark, args.store)
+    options = {
+        "classes": args.classes,
+        "key": ("username", "game_id") if args.per_player_key else ("game_id",),
+        "closed_rule": args.closed_rule,
+        "username": args.player,
+    }
     if args.json:
         # Without --as-of each landing is timed by its file's modification time.
-        landed_at = as_of if args.as_of else None
-        indexes = landing.read_archive_indexes(spark, args.json, fetched_at=landed_at)
-        fetches, games = landing.read_monthly_archives(spark, args.json, fetched_at=landed_at)
+        result = ingest_files(store, args.json, as_of, landed_at=as_of if args.as_of else None, **options)
     else:
-        indexes = T.player_archives(spark, args.tables)
-        fetches = T.archive_fetches(spark, args.tables)
-        games = T.archive_games(spark, args.tables)
-    key = ("username", "game_id") if args.per_player_key else ("game_id",)
-    result = ingest(GameStore(spark, args.store), indexes, fetches, games, as_of,
-                    classes=args.classes, key=key, closed_rule=args.closed_rule)
+        tables = (read(spark, args.tables) for read in (T.player_archives, T.archive_fetches, T.archive_games))
+        result = ingest(store, *tables, as_of, **options)
     summary = result.report.groupBy("status").agg(
         F.count(F.lit(1)).alias("months"), F.sum("n_games").alias("games")
     )

@@ -9,8 +9,8 @@ Both readers use declared schemas (the folder columns too, so a player named
 ``007`` stays a string) and turn the files into the same shapes as the landed
 tables ``player_archives``, ``archive_fetches`` and ``archive_games``, so every
 downstream operator works on either source.  A monthly file that does not
-parse keeps its text in ``corrupt_record`` and lands no games, so the month is
-reported as failed and retried rather than silently logged.
+parse keeps its whole text in ``corrupt_record`` and lands no games, so the month
+is reported as failed and retried rather than silently logged.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from gamelake import schemas
+from gamelake.operators.months import MONTH_KEY
+from gamelake.session import new_job_dir
 
 _INDEX_SCHEMA = StructType(
     schemas.ARCHIVE_INDEX_JSON.fields + [StructField("username", StringType())]
@@ -32,6 +34,7 @@ _MONTH_SCHEMA = StructType(
         StructField("month", IntegerType()),
     ]
 )
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary, username string, year int, month int"
 
 
 def read_archive_indexes(spark: SparkSession, path: str, fetched_at=None) -> DataFrame:
@@ -61,20 +64,36 @@ def read_archive_indexes(spark: SparkSession, path: str, fetched_at=None) -> Dat
     )
 
 
-def read_monthly_archives(spark: SparkSession, path: str, fetched_at=None) -> tuple[DataFrame, DataFrame]:
+def month_files(spark: SparkSession, path: str, months: DataFrame) -> list[str]:
+    """Files under ``path`` of the given ``months`` (username, year, month), found without opening any.
+
+    The list goes to the driver, which keeps one of all files it reads in any case.
+    """
+    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(f"{path.rstrip('/')}/games")
+    return [r["path"] for r in files.select("path", *MONTH_KEY).join(months, MONTH_KEY, "left_semi").collect()]
+
+
+def read_monthly_archives(
+    spark: SparkSession, path: str, fetched_at=None, months: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Monthly archives under ``path`` as ``(archive_fetches, archive_games)``.
 
     Each file is one landing.  Its status is taken before the games list is
     exploded, so a month with an empty list is still a successful landing.
-    Write both results out as the landed tables; the parsed files are kept
-    persisted until then.
+    With ``months`` (username, year, month), only files of those months are opened.
+    Files are parsed once, into a table in the shared folder that both results read.
     """
-    raw = (
+    root = f"{path.rstrip('/')}/games"
+    files = [root] if months is None else month_files(spark, path, months)
+    parsed = (
         spark.read.schema(_MONTH_SCHEMA)
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .json(f"{path.rstrip('/')}/games")
+        .option("basePath", root)
+        .json(files or [root])
+        # Without any file to read, the scan is dropped from the plan.
+        .where(F.lit(bool(files)))
         .select(
             "*",
             F.col("_metadata.file_path").alias("_file"),
@@ -82,10 +101,10 @@ def read_monthly_archives(spark: SparkSession, path: str, fetched_at=None) -> tu
             F.col("_metadata.file_modification_time").alias("_mtime"),
         )
         .withColumn("fetch_id", F.xxhash64("_file"))
-        # Parsed once and shared by both outputs; Spark also refuses a scan
-        # of raw JSON that needs only the corrupt-record column.
-        .persist()
     )
+    staged = f"{new_job_dir(spark, 'landing')}/parsed"
+    parsed.write.parquet(staged)
+    raw = spark.read.schema(parsed.schema).parquet(staged)
     ts = F.col("_mtime") if fetched_at is None else F.lit(fetched_at).cast("timestamp")
     fetches = raw.select(
         "fetch_id",
@@ -95,7 +114,7 @@ def read_monthly_archives(spark: SparkSession, path: str, fetched_at=None) -> tu
         ts.alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("_size").alias("body_bytes"),
-        F.substring(F.col("_corrupt_record"), 1, 200).alias("corrupt_record"),
+        F.col("_corrupt_record").alias("corrupt_record"),
     )
     game_fields = [f.name for f in schemas.RAW_GAME_JSON.fields]
     games = (

@@ -80,6 +80,33 @@ def test_ingest_from_json_landings(spark, scratch_dir):
     assert store.load_games().count() == 2
 
 
+def test_only_files_of_pending_months_are_opened(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "landing")
+    store = GameStore(spark, os.path.join(scratch_dir, "store"))
+    time = 1704153600
+    broken = '{"games": [ ' + "broken " * 200
+    _land(root, "007", [(2024, 1), (2024, 2)], {(2024, 1): [_game(1, "007", "bob", time)], (2024, 2): broken})
+    _land(root, "Bob K", [(2024, 1)], {(2024, 1): [_game(2, "Bob K", "cy", time)]})
+    # One player first: the other's month stays pending.
+    run = I.ingest_files(store, root, AS_OF, landed_at=AS_OF, username="007")
+    assert {(r["month"], r["status"]) for r in run.report.collect()} == {(1, "loaded"), (2, "failed")}
+    assert {r["game_id"] for r in store.load_games().collect()} == {"1"}
+    kept = spark.read.parquet(f"{store.root}/quarantine").collect()
+    assert [r["corrupt_record"] for r in kept] == [broken]
+    # A logged month's file no longer matters, even if it breaks.
+    _land(root, "007", [(2024, 1)], {(2024, 1): broken, (2024, 2): []})
+    months = spark.createDataFrame([("Bob K", 2024, 1)], "username string, year int, month int")
+    files = landing.month_files(spark, root, months)
+    assert len(files) == 1 and "username=Bob K/" in files[0]
+    run = I.ingest_files(store, root, AS_OF, landed_at=AS_OF)
+    assert {(r["username"], r["month"], r["status"]) for r in run.report.collect()} == {("Bob K", 1, "loaded")}
+    assert {r["game_id"] for r in store.load_games().collect()} == {"1", "2"}
+    assert spark.read.parquet(f"{store.root}/quarantine").count() == 1
+    # Nothing to read at all.
+    fetches, games = landing.read_monthly_archives(spark, root, months=months.limit(0))
+    assert fetches.count() == games.count() == 0
+
+
 REPORTS = [
     R.performance_by_hour, R.performance_by_day, R.opening_stats, R.summary, R.games_by_type,
     P.win_rate_by_color, P.head_to_head, P.peak_ratings, P.longest_win_streaks, P.play_sessions,
