@@ -2,9 +2,10 @@
 
 The parser turns a page into lines, one for each block, and counts the tags in
 each.  The ratio of text to tags, smoothed with a Gaussian over neighbouring
-lines, is high in running text; lines at or above its mean are content, and the
-part of the page that holds them is the article.  Parts that are marked as
-something else (menus, adverts, forms, comments and the like) never count.
+lines, is high in running text.  It only says where the article is: in the article
+element around that text, or else in the smallest container of all of it.  Every
+line there is kept, however short, unless it is marked as something else (menus,
+adverts, forms, comments and the like).
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ BLOCKS = frozenset(
 )
 #: Elements that can hold a part of the page.
 PARTS = frozenset("article aside body details div dl fieldset figure footer form header html main menu nav ol section table ul".split())
+#: Those that can hold a whole article; the others are pieces of a text.
+CONTAINERS = frozenset(["", "html", "body", "div", "form"])
+#: Characters a tag that are running text on any page, also beside much longer paragraphs.
+RUNNING = 100
 #: Words in class, id or role that mark a part as something other than the article.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment comments consent cookie cookies "
@@ -49,6 +54,7 @@ class Line(NamedTuple):
     part: int
     in_article: bool
     marked: bool
+    title: bool
 
 
 class PageLines(HTMLParser):
@@ -58,30 +64,33 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
-        self.parts = self.tags = 0
+        #: Name and parent of each part; parents come first.
+        self.parts: list[tuple[str, int]] = [("", 0)]
+        self.tags = 0
+        self.title = False
         self.text: list[str] = []
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
             _, part, article, marked, _ = self.open[-1]
-            self.lines.append(Line(text, self.tags, part, article, marked))
+            self.lines.append(Line(text, self.tags, part, article, marked, self.title))
             self.tags = 0
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
+            self.title = tag == "h1"
         elif tag == "br":
             self.text.append(" ")
         self.tags += 1
         if tag in EMPTY or tag not in PARTS and tag not in SKIPPED:
             return
         _, part, article, marked, skipped = self.open[-1]
-        # The header of an article is a part of it.
-        if tag in PARTS and not (tag == "header" and article):
-            self.parts += 1
-            part = self.parts
+        if tag in PARTS:
+            self.parts.append((tag, part))
+            part = len(self.parts) - 1
         values = dict(attrs)
         names = WORDS.findall(" ".join(values.get(k) or "" for k in ("class", "id", "role")).lower())
         hidden = "hidden" in values or values.get("aria-hidden") == "true"
@@ -92,6 +101,7 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
+            self.title = False
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
@@ -102,8 +112,24 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
 
-def content(lines: list[Line], sigma: float = 1.0) -> list[Line]:
-    """The lines of the parts that running text clusters in."""
+def region(parts: list[tuple[str, int]], inside: set[int]) -> int:
+    """The article around all of ``inside``, or else the smallest container of them."""
+    paths = []
+    for part in inside:
+        path = [part]
+        while path[-1]:
+            path.append(parts[path[-1]][1])
+        paths.append(path[::-1])
+    shared = [same[0] for same in zip(*paths) if len(set(same)) == 1]
+    for tag in ("article", "main"):
+        for part in shared:
+            if parts[part][0] == tag:
+                return part
+    return next(part for part in reversed(shared) if parts[part][0] in CONTAINERS)
+
+
+def content(lines: list[Line], parts: list[tuple[str, int]], sigma: float = 1.0) -> list[Line]:
+    """All lines of the region that the title and the running text are in."""
     lines = [x for x in lines if not x.marked] or lines
     lines = [x for x in lines if x.in_article] or lines
     if not lines:
@@ -112,10 +138,14 @@ def content(lines: list[Line], sigma: float = 1.0) -> list[Line]:
     reach = int(3 * sigma)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
     smooth = np.convolve(ratio, kernel, "full")[reach : reach + len(ratio)] / np.convolve(np.ones(len(ratio)), kernel, "full")[reach : reach + len(ratio)]
-    high = np.flatnonzero(smooth >= smooth.mean() - 1e-9)
-    parts = {lines[i].part for i in high}
-    # Short lines between two of running text belong to it, whatever part they are in.
-    return [x for i, x in enumerate(lines) if high[0] <= i <= high[-1] or x.part in parts]
+    # A short line beside running text does not say where the article is.
+    high = np.flatnonzero(np.minimum(smooth, ratio) >= min(smooth.mean(), RUNNING) - 1e-9)
+    title = [x.part for x in lines if x.title][:1]
+    chosen = region(parts, {lines[i].part for i in (high if len(high) else [smooth.argmax()])}.union(title))
+    within = [chosen == 0]
+    for part, (_, parent) in enumerate(parts[1:], 1):
+        within.append(part == chosen or within[parent])
+    return [x for x in lines if within[x.part]]
 
 
 def main_text(html: str | None) -> str:
@@ -124,7 +154,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    return "\n".join(x.text for x in content(page.lines))
+    return "\n".join(x.text for x in content(page.lines, page.parts))
 
 
 @F.arrow_udf(StringType())

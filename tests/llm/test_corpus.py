@@ -221,6 +221,19 @@ def test_main_text_leaves_out_everything_around_it():
     assert maintext.main_text("just text") == "just text"
 
 
+def test_main_text_keeps_short_and_uneven_parts_of_an_article():
+    items = "<ul><li>One</li><li>Two</li><li>Three</li></ul>"
+    table = "<table><tr><td>Size</td></tr><tr><td>Weight</td></tr></table>"
+    prose = "".join(f"<p>{'word ' * 80}{i}</p>" for i in range(8))
+    sections = "".join(f"<section><h2>Part {n}</h2><p>{'some ' * n}</p></section>" for n in (20, 30, 4000))
+    for body in (f"<h1>Title</h1>{table}{prose}{items}", sections):
+        want = [re.sub("<[^>]*>", "", x).strip() for x in re.split("</(?:h1|h2|p|li|td)>", body)]
+        want = "\n".join(x for x in want if x)
+        menu = "<div><a href=/>Home</a></div><div><a href=/>About</a></div>"
+        for start, end in (("<article>", "</article>"), ("<main>", "</main>"), ("<div>", "</div>")):
+            assert maintext.main_text(f"<body>{menu}{start}{body}{end}{menu}</body>") == want
+
+
 def test_archives_return_what_was_written_and_survive_damage(spark, scratch_dir):
     rng = random.Random(9)
     pages = [(i, f"http://a/{i} x\n", _text(rng, 400)) for i in range(30)] + [(40, None, None), (41, "u", ""), (None, "u", "no id")]
