@@ -11,6 +11,7 @@ adverts, forms, comments and the like).
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -21,9 +22,11 @@ from pyspark.sql.types import StringType
 
 #: Elements whose content is never main text.
 SKIPPED = frozenset(
-    "head title script style noscript template svg math canvas iframe object audio video map form button select textarea "
+    "head title script style noscript template svg math canvas iframe object audio video map button select textarea "
     "nav aside footer menu dialog".split()
 )
+#: Elements that a head can hold; any other one ends it, as its end tag may be left out.
+METADATA = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that begin and end a line of text.
@@ -45,6 +48,8 @@ MARKS = frozenset(
     "sponsor sponsored subscribe teaser toolbar widget".split()
 )
 WORDS = re.compile(r"[a-z]+")
+#: Names like has-sidebar tell how a container is laid out, not what it is.
+LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S+")
 SPACE = re.compile(r"\s+")
 
 
@@ -52,18 +57,30 @@ class Line(NamedTuple):
     text: str
     tags: int
     part: int
-    in_article: bool
-    marked: bool
+    article: int
+    marks: int
+    form: int
     title: bool
 
 
+class Open(NamedTuple):
+    """An open element: its part, article and form, and how many marked ones it is in. Forms around an article do not count."""
+
+    tag: str = ""
+    part: int = 0
+    article: int = 0
+    marks: int = 0
+    form: int = 0
+    skipped: bool = False
+
+
 class PageLines(HTMLParser):
     """Collects a page's lines; text in skipped elements is left out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        self.open = [Open()]
         #: Name and parent of each part; parents come first.
         self.parts: list[tuple[str, int]] = [("", 0)]
         self.tags = 0
@@ -73,11 +90,17 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            _, part, article, marked, _ = self.open[-1]
-            self.lines.append(Line(text, self.tags, part, article, marked, self.title))
+            at = self.open[-1]
+            self.lines.append(Line(text, self.tags, at.part, at.article, at.marks, at.form, self.title))
             self.tags = 0
         self.text.clear()
 
+    def close_element(self, tag: str) -> None:
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == tag:
+                del self.open[i:]
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
@@ -85,53 +108,90 @@ class PageLines(HTMLParser):
         elif tag == "br":
             self.text.append(" ")
         self.tags += 1
-        if tag in EMPTY or tag not in PARTS and tag not in SKIPPED:
+        if tag == "body" or self.open[-1].tag == "head" and tag not in METADATA:
+            self.close_element("head")
+        _, part, article, marks, form, skipped = self.open[-1]
+        label = tag == "label" and form > 0
+        if tag in EMPTY or tag not in PARTS and tag not in SKIPPED and not label:
             return
-        _, part, article, marked, skipped = self.open[-1]
         if tag in PARTS:
             self.parts.append((tag, part))
             part = len(self.parts) - 1
         values = dict(attrs)
-        names = WORDS.findall(" ".join(values.get(k) or "" for k in ("class", "id", "role")).lower())
+        names = WORDS.findall(LAYOUT.sub("", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
         hidden = "hidden" in values or values.get("aria-hidden") == "true"
-        marked |= tag not in ("article", "main", "body", "html") and (hidden or not MARKS.isdisjoint(names))
-        skipped |= tag in SKIPPED or tag == "header" and not article
-        self.open.append((tag, part, article or tag in ("article", "main"), marked, skipped))
+        if tag in ("article", "main"):
+            article, form = part, 0
+            # A page has one main element: what is around it is layout.
+            marks = 0 if tag == "main" else marks
+        elif tag not in ("body", "html"):
+            marks += hidden or not MARKS.isdisjoint(names)
+        if tag == "form":
+            form = part
+        skipped |= tag in SKIPPED or label or tag == "header" and not article
+        self.open.append(Open(tag, part, article, marks, form, skipped))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
             self.title = False
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        self.close_element(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][4]:
+        if self.open[-1].tag == "head" and data.strip():
+            self.close_element("head")
+        if not self.open[-1].skipped:
             self.text.append(data)
 
 
 def region(parts: list[tuple[str, int]], inside: set[int]) -> int:
     """The article around all of ``inside``, or else the smallest container of them."""
-    paths = []
-    for part in inside:
-        path = [part]
-        while path[-1]:
-            path.append(parts[path[-1]][1])
-        paths.append(path[::-1])
-    shared = [same[0] for same in zip(*paths) if len(set(same)) == 1]
+    left = set(inside)
+    for part in range(len(parts) - 1, 0, -1):
+        if len(left) == 1:
+            break
+        if part in left:
+            left.remove(part)
+            left.add(parts[part][1])
+    around = [left.pop()]
+    while around[-1]:
+        around.append(parts[around[-1]][1])
     for tag in ("article", "main"):
-        for part in shared:
-            if parts[part][0] == tag:
-                return part
-    return next(part for part in reversed(shared) if parts[part][0] in CONTAINERS)
+        if found := [part for part in around if parts[part][0] == tag]:
+            return found[-1]
+    return next(part for part in around if parts[part][0] in CONTAINERS)
+
+
+def without_controls(lines: list[Line]) -> list[Line]:
+    """The lines outside forms, and those of forms that hold running text or most of the page."""
+    sizes, longest = Counter(), Counter()
+    for x in lines:
+        sizes[x.form] += len(x.text)
+        longest[x.form] = max(longest[x.form], len(x.text))
+    whole = {form for form in sizes if not form or longest[form] >= RUNNING or 2 * sizes[form] > sizes.total()}
+    return [x for x in lines if x.form in whole]
+
+
+def unmarked(lines: list[Line]) -> list[Line]:
+    """The lines of articles, or of the whole page if it has none, without those that are marked as something else."""
+    rest = [x for x in lines if not x.marks]
+    articles = [x for x in lines if x.article]
+    # Marks around a whole article may name the layout; comments and adverts in it then have one more.
+    least = min((x.marks for x in articles), default=0)
+    articles = [x for x in articles if x.marks == least]
+    if least:
+        sizes = Counter()
+        for x in articles:
+            sizes[x.article] += len(x.text)
+        # Comments and teasers can be articles too, but short ones beside the page's own text.
+        if max(sizes.values()) <= sum(len(x.text) for x in rest):
+            return rest
+    return articles or rest or lines
 
 
 def content(lines: list[Line], parts: list[tuple[str, int]], sigma: float = 1.0) -> list[Line]:
     """All lines of the region that the title and the running text are in."""
-    lines = [x for x in lines if not x.marked] or lines
-    lines = [x for x in lines if x.in_article] or lines
+    lines = unmarked(without_controls(lines))
     if not lines:
         return lines
     ratio = np.array([len(x.text) / max(1, x.tags) for x in lines])

@@ -234,6 +234,29 @@ def test_main_text_keeps_short_and_uneven_parts_of_an_article():
             assert maintext.main_text(f"<body>{menu}{start}{body}{end}{menu}</body>") == want
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body>{}</body></html>",
+        "<head><title>T</title>{}",
+        "<body><form id=aspnetForm><input type=hidden><label>Search</label><select><option>All</select>{}<button>Send</button></form></body>",
+        "<body><a href=#text>Skip to content</a><div class='layout has-sidebar'>{}<div class=sidebar>Links</div></div></body>",
+        "<body><div class=page>{}</div><div class=comments><article>A reader's view.</article><article>Another one.</article></div></body>",
+    ],
+)
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_main_text_finds_articles_inside_other_elements(page, element):
+    text = ["Title", "A paragraph of the article. " * 9 + "End.", "Short."]
+    article = f"<{element}><h1>{text[0]}</h1><p>{text[1]}</p><p>{text[2]}</p></{element}>"
+    assert maintext.main_text(page.format(article)) == "\n".join(text)
+
+
+def test_main_text_tells_marked_layout_from_marked_parts():
+    page = """<body><a href=#text>Skip to content</a><div class="sidebar layout"><article><p>The article itself, with some words.
+    <div class=ad>Buy this.</div></article><div class=comments><article>A reader's view.</article></div></div></body>"""
+    assert maintext.main_text(page) == "The article itself, with some words."
+
+
 def test_archives_return_what_was_written_and_survive_damage(spark, scratch_dir):
     rng = random.Random(9)
     pages = [(i, f"http://a/{i} x\n", _text(rng, 400)) for i in range(30)] + [(40, None, None), (41, "u", ""), (None, "u", "no id")]
