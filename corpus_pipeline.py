@@ -2,10 +2,9 @@
 
 Five stages, each over all that the one before kept: drop poor texts, drop
 lines that many documents share, keep one of each group of similar texts, drop
-texts that quote benchmark items, and plan the mix of sources.  The first four
-return documents with their columns as they were; the last returns the reading
-plan, which says how many words of each document the mix takes and at which
-places.
+texts that quote benchmark items, and mix the sources.  The first four return
+documents with their columns as they were; the last returns the texts of the
+mix, cut from the documents, with their places in it.
 
     from corpus_pipeline import run
     run(spark, "/data/corpus").write.parquet("/data/mix")
@@ -26,11 +25,15 @@ def good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return quality.keep_good(docs, quality.fit_quality(docs, read(spark, base, "labels")))
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with the length of their present texts, if they have a column for it."""
+    return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def own_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, without the lines that ten or more of them have."""
     text = lines.kept_text(F.col("row.text"), F.col("drops"))
-    kept = lines.common_lines(docs).withColumn("row", F.col("row").withField("text", text)).select("row.*")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
+    return measured(lines.common_lines(docs).withColumn("row", F.col("row").withField("text", text)).select("row.*"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -44,8 +47,8 @@ def unseen_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """What the mix takes of each document, and where it goes."""
-    return mixing.mix(docs).select("row.*", "size", "source_size", "target", "taken", "pieces")
+    """The mix: pieces of the documents, in the order of ``slot`` and ``start``."""
+    return measured(mixing.mixed_texts(docs).select("row.*", "slot", "start"))
 
 
 STAGES = [
@@ -58,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """The reading plan of the mix made from ``documents`` under ``base``."""
+    """The texts of the mix made from ``documents`` under ``base``."""
     docs = read(spark, base, "documents")
     for i, (_, stage) in enumerate(STAGES):
         docs = stored(stage(spark, docs, base), f"stage{i}")

@@ -9,10 +9,14 @@ goes to the source's slot r.  A source that gives more words than it has starts
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from gamelake.llm.tables import stored
+from gamelake.llm.words import NON_SPACE, slices
 
 #: Slots of a mix, whatever its size.
 SLOTS = 1 << 18
@@ -66,7 +70,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float =
 
     Adds to ``row``, which holds the row without its text: ``size`` in words,
     ``source_size``, the source's ``target``, the words ``taken``, repeats
-    counted, and ``pieces``: at which slots, from which word and how many.
+    counted, and ``pieces``: at which slots, after how many words of the slot,
+    from which word of the text and how many.
     Texts without words, null among them, give no piece.  The same rows give the same mix.
     """
     rest = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
@@ -104,15 +109,52 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float =
         .withColumn("begin", F.greatest("from", edge(F.col("rank"))))
         .withColumn("count", F.least("to", edge(F.col("rank") + 1)) - F.col("begin"))
         .where("count > 0")
-        .select("number", "bucket", "nth", "rank", (F.col("begin") - F.col("from")).alias("place"), "count")
+        .select("number", "bucket", "nth", "rank", (F.col("begin") - edge(F.col("rank"))).alias("start"), (F.col("begin") - F.col("from")).alias("place"), "count")
         .join(slots_of, ["number", "rank"], "left")
         .groupBy("number", "bucket", "nth")
         .agg(
             F.sum("count").alias("taken"),
             # A source too small to meet a point of the schedule comes at the end.
-            F.array_sort(F.collect_list(F.struct(F.coalesce("slot", F.lit(slots) + F.col("number")).alias("slot"), "place", F.col("count").alias("words")))).alias("pieces"),
+            F.array_sort(F.collect_list(F.struct(F.coalesce("slot", F.lit(slots) + F.col("number")).alias("slot"), "start", "place", F.col("count").alias("words")))).alias("pieces"),
         )
     )
     return placed.join(pieces, ["number", "bucket", "nth"], "left").select(
         "row", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"), "pieces"
     )
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def cut(texts: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The pieces of each text, with the white space after their words."""
+
+    def parts(text: bytes, places: list[dict]) -> list[bytes]:
+        inside = NON_SPACE[np.frombuffer(text, np.uint8)]
+        starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+        # White space before the first word belongs to it.
+        edges = np.append(starts, len(text))
+        edges[0] = 0
+        return [text[edges[p["place"]] : edges[p["place"] + p["words"]]] for p in places]
+
+    found = [pa.array([], pa.list_(pa.string()))]
+    for at, some in slices(texts):
+        rows = zip(some.cast(pa.large_binary()), pieces.slice(at, len(some)), strict=True)
+        found.append(pa.array([parts(t.as_py(), p.as_py()) for t, p in rows], pa.list_(pa.binary())).cast(pa.list_(pa.string())))
+    return pa.concat_arrays(found)
+
+
+def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float = 1.5, most: float = 2.0, slots: int = SLOTS) -> DataFrame:
+    """The mix itself, in its order: a row for each piece of a document.
+
+    ``row`` is the document's row with the piece as its text; ``slot`` and
+    ``start``, the words of the slot before it, say where in the mix it is.
+    """
+    # Rows can be alike: each gets a key that leads from the plan back to its text.
+    keyed = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed")
+    plan = mix(keyed.select("row.doc_id", "row.text", "row.source", "key"), weights, total, most, slots)
+    plan = plan.where("taken > 0").select("row.key", "pieces")
+    texts = cut(F.col("row.text"), F.col("pieces"))
+    # Whole texts end here, so that none is copied for each of its pieces.
+    found = keyed.join(plan, "key").select(F.col("row").dropFields("text").alias("rest"), F.arrays_zip("pieces", texts.alias("texts")).alias("found"))
+    found = found.select("rest", F.explode("found").alias("piece"))
+    row = F.struct(*(F.col("piece.texts").alias(c) if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
+    return found.select(row.alias("row"), "piece.pieces.slot", "piece.pieces.start").orderBy("slot", "start")

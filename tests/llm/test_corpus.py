@@ -141,6 +141,30 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sorted(map(str, got)) == sorted(map(str, again))
 
 
+def test_mixed_texts_are_the_planned_words(spark):
+    rng = random.Random(10)
+    rows = [(i + 10, f" {_text(rng, rng.randrange(1, 200))}\n é ", "en", rng.choice("abb"), "x") for i in range(200)] + ODD
+    docs = _docs(spark, rows)
+    got = mixing.mixed_texts(docs, slots=300).collect()
+    assert [(r["slot"], r["start"]) for r in got] == sorted({(r["slot"], r["start"]) for r in got})
+    count = lambda text: len(_words(text, mixing.WORD))
+    taken, slots = {}, {}
+    for r in got:
+        key = (r["row"]["doc_id"], r["row"]["source"])
+        taken[key] = taken.get(key, 0) + count(r["row"]["text"])
+        # The pieces of a slot follow each other without gaps and come from one source.
+        source, words = slots.get(r["slot"], (r["row"]["source"], 0))
+        assert (source, words) == (r["row"]["source"], r["start"])
+        slots[r["slot"]] = source, words + count(r["row"]["text"])
+    plan = {}
+    for r in mixing.mix(docs, slots=300).where("taken > 0").collect():
+        key = (r["row"]["doc_id"], r["row"]["source"])
+        plan[key] = plan.get(key, 0) + r["taken"]
+    assert taken == plan
+    texts = {r[0]: r[1] for r in rows}
+    assert all(r["row"]["text"] in texts[r["row"]["doc_id"]] and r["row"]["row"] == "x" for r in got if r["row"]["doc_id"])
+
+
 @pytest.mark.parametrize("fit, label", [(quality.fit_quality, "quality"), (toxicity.fit_toxicity, "toxic")])
 def test_classifier_is_right_on_held_out_texts(spark, fit, label):
     rng = random.Random(6)
