@@ -243,6 +243,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, without those similar to one with a smaller id."""
-    others = similar_texts(docs).where("id <> component").select(F.col("id").alias("other")).distinct()
-    return docs.join(others, docs["doc_id"] == others["other"], "left_anti")
+    """One row of each group of similar texts, unchanged: that with the smallest id, rows without an id last."""
+    # Ids can repeat or be missing: rows are told apart by a key of their own.
+    keyed = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed")
+    groups = similar_texts(keyed.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("id").alias("key"), "component")
+    rank = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64("row.text"), "key").alias("rank")
+    kept = keyed.select("key", rank).join(groups, "key").groupBy("component").agg(F.min("rank").alias("rank"))
+    return keyed.join(kept.select("rank.key"), "key", "left_semi").select("row.*")

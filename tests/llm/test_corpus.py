@@ -105,7 +105,15 @@ def test_similar_texts_equal_brute_force(spark):
     got = [tuple(r) for r in jaccard.similar_texts(_docs(spark, rows)).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     kept = jaccard.one_of_each(_docs(spark, rows))
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(str(a) for a, _, c in want if a is None or a == c)
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(str(names.get(c)) for c in set(low))
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    first, second, third = (_text(random.Random(i), 40) for i in range(3))
+    texts = [(1, first), (2, first), (2, second), (2, second), (None, third), (None, third + " end"), (None, None), (None, None)]
+    kept = jaccard.one_of_each(_docs(spark, [(*r, "en", "a", "x") for r in texts])).collect()
+    ids = sorted(((r["doc_id"], (r["text"] or "")[:20]) for r in kept), key=str)
+    assert ids == sorted([(1, first[:20]), (2, second[:20]), (None, third[:20]), (None, ""), (None, "")], key=str)
 
 
 def test_common_lines_equal_reference_sql(spark):
