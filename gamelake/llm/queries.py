@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.llm import decontaminate, jaccard, language, lines, maintext, mixing, quality, toxicity, vectors, warc
+from gamelake.llm import decontaminate, jaccard, language, lines, maintext, mixing, packing, quality, toxicity, vectors, warc
 from gamelake.llm.linear import score
 
 
@@ -106,3 +106,17 @@ def text_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     found = jaccard.similar_texts(read(spark, base, "documents").select("doc_id", "text"))
     return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1,024 tokens."""
+    found = packing.pack(read(spark, base, "documents"))
+    return found.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )

@@ -44,6 +44,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES)
 _VALUE = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+_EXACT = mix(_BYTES.astype(np.uint64) + np.uint64(1))
 #: One odd factor for each place of an n-gram.
 PLACE = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -106,6 +107,15 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def exact_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums as in :class:`Words`, but with A-Z told from a-z."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    sums[1:] = _EXACT[data]
+    sums[1:] *= _powers.upto(len(data) + 1)[0][: len(data)]
+    np.cumsum(sums[1:], out=sums[1:])
+    return sums
+
+
 def split_words(texts: pa.Array, classes: np.ndarray) -> Words:
     """Every maximal run of bytes of one non-zero class; runs end with their text."""
     data, offsets = text_buffer(texts)
