@@ -19,7 +19,7 @@ TEXTS = [
     " ",
     "one two  three\n\nfour\nfive \n six\t seven\r\neight  ",
     "\n start, it's 12 345 <|endoftext|> and 50% more…",
-    "non breaking   space 　 wide\n em line a \n b",
+    "non\u00a0breaking \u00a0 space\u3000 wide\n\u2003em\u2028line a \n b",
     "Été Übung 日本語 のテキスト 한국어 🙂 🙂🙂\n🙂",
     "word " * 9000,
     "x" * 5000,
@@ -37,7 +37,7 @@ def tokenizer():
 
 def test_encoding_by_distinct_words_equals_encoding_whole_texts(tokenizer):
     rng = random.Random(1)
-    marks = [" ", " ", "  ", "\n", "\n\n", " \n", "\t", " ", "\r\n", ".", "'s", "é", "Ab", "ab", "7", "中", "-"]
+    marks = [" ", " ", "  ", "\n", "\n\n", " \n", "\t", "\u00a0", "\u3000", "\r\n", ".", "'s", "é", "Ab", "ab", "7", "中", "-"]
     texts = TEXTS + ["".join(rng.choices(marks, k=rng.randrange(40))) for _ in range(3000)]
     encoder = packing.Encoder(tokenizer.to_str())
     for _ in range(2):  # with and without words that are known already
