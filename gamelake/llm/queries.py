@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.llm import decontaminate, jaccard, language, lines, maintext, mixing, packing, quality, toxicity, vectors, warc
+from gamelake.llm import decontaminate, jaccard, language, lines, maintext, mixing, packing, quality, search, toxicity, vectors, warc
 from gamelake.llm.linear import score
 
 
@@ -120,3 +120,8 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def ranked_search(spark: SparkSession, base: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search.ranked_documents(read(spark, base, "documents"), read(spark, base, "benchmark"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +21,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def identity(*parts: Column) -> Column:
     """128 bits that stand for the values; never null."""
     return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts[::-1]).alias("b"))
+
+
+def text_blocks(items: DataFrame, key: str, size: int) -> Iterator[tuple[list[str | None], list[str]]]:
+    """Keys and texts of a table, brought to the driver in parts of about ``size`` bytes; at least one part."""
+    names, texts, held = [], [], 0
+    for name, text in items.select(F.col(key).cast("string"), "text").toLocalIterator():
+        names.append(name)
+        texts.append(text or "")
+        held += len(texts[-1])
+        if held >= size:
+            yield names, texts
+            names, texts, held = [], [], 0
+    yield names, texts
