@@ -42,9 +42,14 @@ _PRINTED = (_BYTES > 32) & (_BYTES < 127)
 _SOLID = _PRINTED | (_BYTES >= 0xC3) & ~np.isin(_BYTES, (0xE1, 0xE2, 0xE3))
 
 
+#: Letters and digits, and marks that never share a token with them.
+_WORD = (_BYTES | 32 >= ord("a")) & (_BYTES | 32 <= ord("z")) & (_BYTES < 128) | (_BYTES >= ord("0")) & (_BYTES <= ord("9"))
+_MARK = np.isin(_BYTES, list(b".,;:!?"))
+
+
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where texts can be cut without changing their tokens: before the last
-    space ahead of a word, and on both sides of a single line break between words."""
+    """Places where texts can be cut without changing their tokens: before the last space ahead of a
+    word, before a mark behind one, and on both sides of a single line break between words."""
     n = len(data)
     starts = np.zeros(n + 1, bool)
     starts[offsets] = True
@@ -52,6 +57,7 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts[:n] |= (data == 32) & after
     alone = np.flatnonzero((data == 10) & after & np.append(False, _PRINTED[data[:-1]]))
     starts[alone] = starts[alone + 1] = True
+    starts[1:n] |= _MARK[data[1:]] & _WORD[data[:-1]]
     return np.flatnonzero(starts[:n])
 
 
@@ -64,21 +70,33 @@ class Encoder:
         # Spark already runs a task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
+        vocabulary = self.tokenizer.get_vocab()
+        #: Bytes of each token: its name has a letter for each.
+        self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.size[list(vocabulary.values())] = list(map(len, vocabulary))
         self.forget()
 
     def forget(self) -> None:
         self.words, self.first, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def learn(self, words: np.ndarray, texts: list[str]) -> None:
+    def learn(self, words: np.ndarray, texts: list[bytes]) -> None:
         """Remember the tokens of new words, given by ascending hashes."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        count = np.fromiter(map(len, found), np.int64, len(found))
+        # Words behind a space can be encoded in one go; others might join with what stands before them.
+        joins = np.array([len(x) > 1 and x[0] == 32 and bool(_SOLID[x[1]]) for x in texts])
+        order = np.argsort(~joins, kind="stable")
+        together = b"".join(texts[i] for i in order[: joins.sum()]).decode()
+        single = [texts[i].decode() for i in order[joins.sum() :]]
+        found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast([together, *single], add_special_tokens=False)]
+        ends = np.cumsum(self.size[found[0]])
+        cuts = np.searchsorted(ends, np.cumsum([len(texts[i]) for i in order[: joins.sum()]]), side="right")
+        count = np.zeros(len(texts), np.int64)
+        count[order] = np.append(np.diff(cuts, prepend=0), [len(x) for x in found[1:]])
+        first = np.zeros(len(texts), np.int64)
+        first[order] = len(self.ids) + np.cumsum(count[order]) - count[order]
         at = np.searchsorted(self.words, words)
-        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(count) - count)
-        self.count = np.insert(self.count, at, count)
-        self.words = np.insert(self.words, at, words)
-        self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(count.sum())))
+        self.words, self.first, self.count = np.insert(self.words, at, words), np.insert(self.first, at, first), np.insert(self.count, at, count)
+        self.ids = np.concatenate([self.ids, *found])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's begin, with the total at the end."""
@@ -91,9 +109,11 @@ class Encoder:
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.words) > REMEMBERED:
             self.forget()
-        new = np.flatnonzero(~np.isin(distinct, self.words))
+        near = np.searchsorted(self.words, distinct)
+        new = np.flatnonzero(np.append(self.words, np.uint64(0))[near] != distinct)
         if len(new):
-            self.learn(distinct[new], [data[a:b].tobytes().decode() for a, b in zip(start[first[new]], end[first[new]], strict=True)])
+            joined = data.tobytes()
+            self.learn(distinct[new], [joined[a:b] for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
         at = np.searchsorted(self.words, distinct)[which]
         count = self.count[at]
         ends = np.append(0, np.cumsum(count))
@@ -151,10 +171,10 @@ def _pack(model: str, schema: pa.Schema, size: int, windows: int):
                     own = np.append(ids[ends[i] : ends[i + 1]], np.uint32(END)).astype("<u4")
                     whole = len(own) - len(own) % size
                     for start in range(0, whole, size):
-                        close([(name, start, own[start : start + size].tobytes(), len(own), 0)])
+                        close([(name, start, size, own[start : start + size].tobytes(), len(own), 0)])
                     if whole < len(own):
-                        piece = (name, whole, own[whole:].tobytes(), len(own))
-                        if full := open_.place(piece, len(own) - whole):
+                        rest = len(own) - whole
+                        if full := open_.place((name, whole, rest, own[whole:].tobytes(), len(own)), rest):
                             close(full)
                     if held >= BATCH_BYTES:
                         yield send()
@@ -171,7 +191,6 @@ def _pack(model: str, schema: pa.Schema, size: int, windows: int):
 def _join_leftovers(left: DataFrame, size: int) -> DataFrame:
     """Pieces of unfinished windows, laid end to end and cut into sequences.
     The last tokens fill sequences whose lengths are powers of two, which need no padding."""
-    left = left.withColumn("length", (F.octet_length("ids") / 4).cast("long"))
     totals = left.groupBy("part").agg(F.sum("length").alias("n"))
     total = totals.agg(F.sum("n")).first()[0] or 0
     whole, rest = total - total % size, total % size
@@ -193,7 +212,7 @@ def _join_leftovers(left: DataFrame, size: int) -> DataFrame:
         sequence = F.when(F.col("from") >= x, F.lit(whole // size + i)).otherwise(sequence)
         begins = F.when(F.col("from") >= x, F.lit(x)).otherwise(begins)
     return pieces.select(
-        "doc_id", (F.col("start") + skipped).alias("start"), ids.alias("ids"), "doc_tokens",
+        "doc_id", (F.col("start") + skipped).alias("start"), (to - F.col("from")).alias("length"), ids.alias("ids"), "doc_tokens",
         (F.lit(LEFTOVERS) + sequence).cast("long").alias("sequence_id"), (F.col("from") - begins).cast("long").alias("offset"),
     )
 
@@ -201,7 +220,7 @@ def _join_leftovers(left: DataFrame, size: int) -> DataFrame:
 def pack(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE, windows: int = WINDOWS) -> DataFrame:
     """Pieces of the token sequences that hold every row of ``docs`` (doc_id, text).
 
-    ``ids`` are a piece's token ids as little-endian 32-bit numbers; ``start`` is its
+    ``ids`` are a piece's ``length`` token ids as little-endian 32-bit numbers; ``start`` is its
     place among the ``doc_tokens`` of its document, ``offset`` that in the sequence
     ``sequence_id``.  A document's tokens end with token 0, also where the text is null
     or empty.  Rows with equal or null ids are documents of their own.  A sequence has
@@ -214,9 +233,9 @@ def pack(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE, wi
             raise ValueError("name a tokenizer file, or set TOKENIZER_DIR to the folder of byte_bpe_50k.json")
         tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     long = lambda name: StructField(name, LongType())
-    columns = [docs.schema["doc_id"], long("start"), StructField("ids", BinaryType()), long("doc_tokens"), long("offset"), long("part"), long("sequence_id")]
+    columns = [docs.schema["doc_id"], long("start"), long("length"), StructField("ids", BinaryType()), long("doc_tokens"), long("offset"), long("part"), long("sequence_id")]
     schema = StructType([StructField(x.name, x.dataType) for x in columns])
     packed = docs.select("doc_id", "text").mapInArrow(_pack(Path(tokenizer).read_text(), to_arrow_schema(schema), size, windows), schema)
     packed = stored(packed, "packed")
-    done = packed.where("sequence_id >= 0").select("doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset")
+    done = packed.where("sequence_id >= 0").select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
     return done.unionByName(_join_leftovers(packed.where("sequence_id < 0"), size))

@@ -114,7 +114,7 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     return found.select(
         "doc_id",
         "start",
-        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        "length",
         F.crc32("ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
