@@ -212,9 +212,14 @@ def _join_leftovers(left: DataFrame, size: int) -> DataFrame:
         sequence = F.when(F.col("from") >= x, F.lit(whole // size + i)).otherwise(sequence)
         begins = F.when(F.col("from") >= x, F.lit(x)).otherwise(begins)
     return pieces.select(
-        "doc_id", (F.col("start") + skipped).alias("start"), (to - F.col("from")).alias("length"), ids.alias("ids"), "doc_tokens",
-        (F.lit(LEFTOVERS) + sequence).cast("long").alias("sequence_id"), (F.col("from") - begins).cast("long").alias("offset"),
-    )
+        "doc_id",
+        (F.col("start") + skipped).alias("start"),
+        (to - F.col("from")).alias("length"),
+        ids.alias("ids"),
+        "doc_tokens",
+        (F.lit(LEFTOVERS) + sequence).cast("long").alias("sequence_id"),
+        (F.col("from") - begins).cast("long").alias("offset"),
+    )
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE, windows: int = WINDOWS) -> DataFrame:
