@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake import schemas
-from gamelake.operators import clocks
+from gamelake.operators import clocks, factors, openings
 from gamelake.operators import flatten as FL
 from gamelake.operators import landings as L
 from gamelake.operators import months as M
@@ -562,3 +562,15 @@ def results_vs_strength(spark: SparkSession, base: str) -> DataFrame:
 def time_pressure(spark: SparkSession, base: str) -> DataFrame:
     """Outcomes by the least time the player had left on the clock."""
     return clocks.time_pressure(_games(spark, base))
+
+
+def opening_tree(spark: SparkSession, base: str) -> DataFrame:
+    """Lines that two or more games share, with the players' score after each."""
+    return openings.opening_tree(_games(spark, base))
+
+
+def performance_factors(spark: SparkSession, base: str) -> DataFrame:
+    """Weights of sleep, heart rate, steps, time of day and rating gap; the joined rows are written as a table."""
+    path = f"{new_job_dir(spark, 'performance_factors')}/games"
+    factors.factor_rows(_games(spark, base), T.daily_wellness(spark, base)).write.parquet(path)
+    return factors.performance_factors(spark.read.parquet(path))
