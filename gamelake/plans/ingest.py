@@ -246,8 +246,8 @@ def ingest_files(
 ) -> IngestRun:
     """As :func:`ingest`, from the JSON landings under ``path``; opens only files of pending months.
 
-    ``landed_at`` is the time of all landings (default: each file's modification
-    time).  Landings that do not parse are added whole to ``quarantine`` under
+    ``landed_at`` is the time of landings whose folder names none (default: each
+    file's modification time).  Landings that do not parse are added whole to ``quarantine`` under
     the store, once for each run that meets them.
     """
     indexes = landing.read_archive_indexes(store.spark, path, fetched_at=landed_at)
@@ -257,6 +257,14 @@ def ingest_files(
     return ingest(store, indexes, fetches, games, as_of, closed_rule=closed_rule, username=username, **options)
 
 
+def new_games(store: GameStore, incoming: DataFrame | None) -> DataFrame:
+    """The rows of the games table that a run brought, added or in place of stored ones."""
+    games = store.load_games()
+    if incoming is None:
+        return games.limit(0)
+    return games.join(incoming.select("game_id").distinct(), "game_id", "left_semi")
+
+
 def merge_sources(store: GameStore, incoming: DataFrame | None, key: Sequence[str] = ("game_id",)) -> DataFrame:
     """Final table rows with ``source``: 'new' if an incoming row holds the key."""
     final = store.load_games().select("game_id", "username", "end_time")

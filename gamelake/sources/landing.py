@@ -5,6 +5,9 @@ Landing layout, one JSON document per file::
     index/username=<name>/archives.json                   {"archives": [url, ...]}
     games/username=<name>/year=<yyyy>/month=<m>/games.json  {"games": [game, ...]}
 
+A month or an index that was landed more than once has a folder for each landing,
+``landed=<microseconds since 1970>``, around its file.
+
 Both readers use declared schemas (the folder columns too, so a player named
 ``007`` stays a string) and turn the files into the same shapes as the landed
 tables ``player_archives``, ``archive_fetches`` and ``archive_games``, so every
@@ -15,7 +18,7 @@ is reported as failed and retried rather than silently logged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -37,11 +40,17 @@ _MONTH_SCHEMA = StructType(
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary, username string, year int, month int"
 
 
+def _landing_time(fetched_at) -> Column:
+    """When a file was landed: as its folder says, or at ``fetched_at``, or when it was last changed."""
+    own = F.timestamp_micros(F.regexp_extract("_file", "/landed=([0-9]+)/", 1).try_cast("long"))
+    return F.coalesce(own, F.col("_mtime") if fetched_at is None else F.lit(fetched_at).cast("timestamp"))
+
+
 def read_archive_indexes(spark: SparkSession, path: str, fetched_at=None) -> DataFrame:
     """Archive indexes under ``path`` as ``player_archives`` rows.
 
-    ``index_id`` is a hash of the file name; ``fetched_at`` is the file's
-    modification time unless a timestamp column value is given.
+    ``index_id`` is a hash of the file name; ``fetched_at`` stands for the time
+    of landings whose folder names none (default: the file's modification time).
     """
     df = (
         spark.read.schema(_INDEX_SCHEMA)
@@ -55,11 +64,10 @@ def read_archive_indexes(spark: SparkSession, path: str, fetched_at=None) -> Dat
             F.col("_metadata.file_modification_time").alias("_mtime"),
         )
     )
-    ts = F.col("_mtime") if fetched_at is None else F.lit(fetched_at).cast("timestamp")
     return df.select(
         F.xxhash64("_file").alias("index_id"),
         "username",
-        ts.alias("fetched_at"),
+        _landing_time(fetched_at).alias("fetched_at"),
         "archives",
     )
 
@@ -105,13 +113,12 @@ def read_monthly_archives(
     staged = f"{new_job_dir(spark, 'landing')}/parsed"
     parsed.write.parquet(staged)
     raw = spark.read.schema(parsed.schema).parquet(staged)
-    ts = F.col("_mtime") if fetched_at is None else F.lit(fetched_at).cast("timestamp")
     fetches = raw.select(
         "fetch_id",
         "username",
         "year",
         "month",
-        ts.alias("fetched_at"),
+        _landing_time(fetched_at).alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("_size").alias("body_bytes"),
         F.col("_corrupt_record").alias("corrupt_record"),
