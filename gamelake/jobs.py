@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake import schemas
-from gamelake.operators import clocks, factors, openings
+from gamelake.operators import activity, clocks, factors, network, openings, positions, trends, versions
 from gamelake.operators import flatten as FL
 from gamelake.operators import landings as L
 from gamelake.operators import months as M
@@ -24,7 +24,9 @@ from gamelake.operators import players as P
 from gamelake.operators import quality as Q
 from gamelake.operators import reports as R
 from gamelake.operators import wellness as W
+from gamelake.operators.merge import keep_last
 from gamelake.plans import ingest as I
+from gamelake.plans import monthly
 from gamelake.gamedb import GameDB
 from gamelake.session import new_job_dir
 from gamelake.sources import tables as T
@@ -574,3 +576,54 @@ def performance_factors(spark: SparkSession, base: str) -> DataFrame:
     path = f"{new_job_dir(spark, 'performance_factors')}/games"
     factors.factor_rows(_games(spark, base), T.daily_wellness(spark, base)).write.parquet(path)
     return factors.performance_factors(spark.read.parquet(path))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result as a table and read it back."""
+    path = f"{new_job_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def games_with_health(spark: SparkSession, base: str) -> DataFrame:
+    """Every game with the newest health report its player had sent by then, written as a table."""
+    return _stored(W.games_with_health(_games(spark, base), T.daily_wellness(spark, base)), "games_with_health")
+
+
+def busiest_moments(spark: SparkSession, base: str) -> DataFrame:
+    """Per date, when most players were playing at once."""
+    return activity.busiest_moments(P.play_sessions(_games(spark, base)))
+
+
+def rating_turning_points(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of steady rating per player and class."""
+    return trends.rating_turning_points(_games(spark, base))
+
+
+def win_chains(spark: SparkSession, base: str, target: str = "queenside_castler") -> DataFrame:
+    """The shortest chain of wins from every player to one."""
+    return network.win_chains(_games(spark, base), target)
+
+
+def game_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed version of each game with the time it held, written as a table."""
+    return _stored(versions.game_versions(T.archive_games(spark, base), T.archive_fetches(spark, base)), "game_versions")
+
+
+def results_by_final_material(spark: SparkSession, base: str) -> DataFrame:
+    """Outcomes by who was ahead in the final position."""
+    return positions.results_by_final_material(_games(spark, base))
+
+
+def refresh_monthly_report(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly report after an ingest, with only the changed months counted again."""
+    store = GameStore(spark, new_job_dir(spark, "refresh_monthly_report"))
+    store.save_games(keep_last(_games(spark, base), ["game_id"], ["end_time", "username", "result"]))
+    store.save_fetch_log(T.fetch_log(spark, base))
+    before = store.load_games()
+    report = _stored(monthly.monthly_report(before), "report")
+    run = _run_ingest(spark, base, store)
+    if run.incoming is None:
+        return report.withColumn("refreshed", F.lit(False))
+    after = store.load_games()
+    return _stored(monthly.refresh_report(report, after, monthly.changed_months(before, run.incoming, after)), "report")

@@ -13,7 +13,7 @@ same slices.  The per-slice table has one row per (group, slice).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,21 +67,47 @@ def with_previous(
     return out.select(*df.columns, *prev)
 
 
-def running_sum(
+def _running(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
     value: str,
-    bucket: Column | None = None,
-    name: str = "running",
+    bucket: Column | None,
+    name: str,
+    total: Callable[[str], Column],
+    join: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add ``name``: the inclusive running sum of ``value`` along ``order``."""
+    """Add ``name``: ``total`` of ``value`` over a group's rows up to this one, from sub-totals put together by ``join``."""
     by, order = list(by), list(order)
     rows = _sliced(df, bucket)
     w_in = Window.partitionBy(*by, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_local", F.sum(value).over(w_in))
-    totals = rows.groupBy(*by, _B).agg(F.sum(value).alias("_total"))
+    rows = rows.withColumn("_local", total(value).over(w_in))
+    totals = rows.groupBy(*by, _B).agg(total(value).alias("_total"))
     w_b = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, _B, F.coalesce(F.sum("_total").over(w_b), F.lit(0)).alias("_offset"))
+    offsets = totals.select(*by, _B, total("_total").over(w_b).alias("_offset"))
     out = rows.join(offsets, by + [_B], "left")
-    return out.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))
+    return out.select(*df.columns, join(F.col("_offset"), F.col("_local")).alias(name))
+
+
+def running_sum(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    bucket: Column | None = None,
+    name: str = "running",
+) -> DataFrame:
+    """Add ``name``: the inclusive running sum of ``value`` along ``order``."""
+    return _running(df, by, order, value, bucket, name, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + b)
+
+
+def running_max(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    bucket: Column | None = None,
+    name: str = "running",
+) -> DataFrame:
+    """Add ``name``: the largest ``value`` so far along ``order``, this row included; nulls do not count."""
+    return _running(df, by, order, value, bucket, name, F.max, F.greatest)
