@@ -3,12 +3,18 @@ the stored games and the latest landed copies."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.functions import columns as C
 from gamelake.operators import flatten as FL
 from gamelake.operators.landings import landed_rows, latest_copies
+from gamelake.operators.players import materialize
+
+#: Bits of the bitmap that tells which ids may be repeated: 8 MB.
+FILTER_BITS = 1 << 26
 
 
 def _ok(cond):
@@ -39,25 +45,35 @@ def _rule_checks(repeated_flag: str = "_repeated") -> list[tuple[str, object]]:
     ]
 
 
-def flag_rule_breaks(games: DataFrame) -> DataFrame:
-    """Games rows with ``broken_rules``: the names of the rules each row breaks.
+def _maybe_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with ``_maybe``: true if ``ids`` has the row's game_id, and for few of the others.
 
-    Ids are counted first, and the repeated ones joined back.  The empty id,
-    which many rows may share, is looked up apart, without a shuffle.
+    The ids become bits of a bitmap of fixed size, which every task gets whole.
     """
-    totals = games.groupBy("game_id").agg(F.count("*").alias("_n")).where("_n > 1")
-    repeated = totals.select("game_id", F.lit(True).alias("_repeated"))
-    rows = games.where("game_id != ''").join(repeated.where("game_id != ''"), "game_id", "left")
-    # Here the right side has one row at most.
-    rows = rows.unionByName(games.where("game_id = ''").join(F.broadcast(repeated.where("game_id = ''")), "game_id", "left"))
-    rows = rows.unionByName(games.where("game_id IS NULL").withColumn("_repeated", F.lit(False)))
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in _rule_checks()])
-    return rows.withColumn("broken_rules", F.filter(names, lambda x: x.isNotNull())).drop("_repeated")
+    slot = F.pmod(F.xxhash64("game_id"), F.lit(FILTER_BITS))
+    place = F.bitmap_bit_position(slot)
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "_bucket", "left")
+    return found.withColumn("_maybe", _ok(F.getbit(byte, (place % 8).cast("int")) == 1)).drop("_bucket", "_bits")
 
 
 def quarantine_rows(games: DataFrame) -> DataFrame:
-    """The rows breaking at least one rule, with the rule names."""
-    return flag_rule_breaks(games).where(F.size("broken_rules") > 0)
+    """The rows breaking at least one rule, with the rule names in ``broken_rules``.
+
+    Ids alone are counted.  Rows that break no rule of their own and whose id cannot be
+    a repeated one are left out while they are read, so that no sound game's text is shuffled.
+    The empty id, which many rows may share, is looked up apart, without a shuffle.
+    """
+    repeated = materialize(games.groupBy("game_id").agg(F.count("*").alias("_n")).where("_n > 1").select("game_id", F.lit(True).alias("_repeated")))
+    own = reduce(Column.__or__, (cond for name, cond in _rule_checks() if name != "repeated_id"))
+    rows = _maybe_among(games, repeated.where("game_id IS NOT NULL")).where(own | F.col("_maybe")).drop("_maybe")
+    found = rows.where("game_id != ''").join(repeated.where("game_id != ''"), "game_id", "left")
+    # Here the right side has one row at most.
+    found = found.unionByName(rows.where("game_id = ''").join(F.broadcast(repeated.where("game_id = ''")), "game_id", "left"))
+    found = found.unionByName(rows.where("game_id IS NULL").withColumn("_repeated", F.lit(False)))
+    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in _rule_checks()])
+    return found.withColumn("broken_rules", F.filter(names, lambda x: x.isNotNull())).drop("_repeated").where(F.size("broken_rules") > 0)
 
 
 def rule_counts(quarantined: DataFrame) -> DataFrame:
