@@ -9,7 +9,8 @@ The test set goes to the tasks in blocks of bounded size, so it may be of any si
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamelake.llm.words import ALPHANUMERIC, slices, split_words
+from gamelake.llm.tables import stored, text_blocks
+from gamelake.llm.words import ALPHANUMERIC, Words, slices, split_words
 
 #: Shortest match, in words; a shorter item must match as a whole.
 WINDOW = 10
 #: Bytes of test texts sent to the tasks at once.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 MATCHES = "array<struct<item: string, item_place: int, place: int, words: int>>"
 
@@ -83,16 +85,29 @@ def _bound(words: np.ndarray, order: np.ndarray, tests: TestSuffixes, after: boo
     return low
 
 
-def _search(texts: pa.Array, tests: TestSuffixes) -> tuple[np.ndarray, ...]:
+def _within(tests: TestSuffixes, words: np.ndarray) -> TestSuffixes:
+    """Only the suffixes whose first words all occur among ``words``."""
+    present = np.zeros(len(tests.vocabulary) + 1, bool)
+    present[words] = True
+    left = np.arange(len(tests.start))
+    for i in range(int(tests.width.max(initial=0))):
+        word = tests.words[np.minimum(tests.start[left] + i, len(tests.words) - 1)]
+        left = left[present[word] | (tests.width[left] <= i)]
+    return tests._replace(start=tests.start[left], width=tests.width[left], item=tests.item[left])
+
+
+def _search(found: Words, texts: pa.Array, tests: TestSuffixes) -> tuple[np.ndarray, ...]:
     """Test item, place in it, text, place in that, and length of every longest match."""
     none = (np.zeros(0, np.int64),) * 5
-    found = split_words(texts, ALPHANUMERIC)
     if not len(tests.start) or not len(found.hash):
         return none
     # Words that no item has are 0, as are the ends of texts: a match never crosses them.
     near = np.minimum(np.searchsorted(tests.vocabulary, found.hash), len(tests.vocabulary) - 1)
     known = np.zeros(len(near) + len(texts) + 1, np.int32)
     known[np.arange(len(near)) + found.text + 1] = np.where(tests.vocabulary[near] == found.hash, near + 1, 0)
+    tests = _within(tests, known[known > 0])
+    if not len(tests.start):
+        return none
     ends = np.flatnonzero(known == 0)
     long = np.flatnonzero(np.diff(ends) > tests.width.min())
     if not long.size:
@@ -126,9 +141,10 @@ def _matches(tests: TestSuffixes) -> Column:
     def matches(texts: pa.Array) -> pa.Array:
         counts, columns, sizes = [], [[] for _ in range(4)], []
         for _, part in slices(texts):
-            item, item_place, text, place, length = _search(part, tests)
+            words = split_words(part, ALPHANUMERIC)
+            item, item_place, text, place, length = _search(words, part, tests)
             order = np.lexsort((item, place, text))
-            counts.append(split_words(part, ALPHANUMERIC).counts)
+            counts.append(words.counts)
             sizes.append(np.bincount(text, minlength=len(part)))
             for column, x in zip(columns, (item, item_place, place, length), strict=True):
                 column.append(x[order])
@@ -144,19 +160,6 @@ def _matches(tests: TestSuffixes) -> Column:
     return matches
 
 
-def _blocks(items: DataFrame, size: int) -> Iterator[tuple[list[str | None], list[str]]]:
-    """The test items in parts of about ``size`` bytes; at least one part."""
-    names, texts, held = [], [], 0
-    for name, text in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        names.append(name)
-        texts.append(text or "")
-        held += len(texts[-1])
-        if held >= size:
-            yield names, texts
-            names, texts, held = [], [], 0
-    yield names, texts
-
-
 def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each row of ``docs`` as ``row``, with ``n_words`` and ``matches``.
 
@@ -165,13 +168,17 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_
     and digits; A-Z equal a-z.  Null texts have no words.  Items without an id
     match too, under a null name.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCHES).alias("matches"))
-    for i, block in enumerate(_blocks(items, block_bytes)):
-        rows = rows.checkpoint() if i > 0 else rows
-        rows = rows.withColumn("found", _matches(test_suffixes(*block, window))(F.col("row.text"))).select(
-            "row", "found.n_words", F.concat("matches", "found.matches").alias("matches")
-        )
-    return rows
+    blocks = text_blocks(items, "item_id", block_bytes)
+    search = lambda block: _matches(test_suffixes(*block, window))(F.col("row.text")).alias("found")
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return docs.select(F.struct("*").alias("row")).select("row", search(first)).select("row", "found.*")
+    # Further blocks add the matches that they find, under a key of each row.
+    keyed = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed")
+    more = [keyed.select("key", search(block)).select("key", "found.matches").where(F.size("matches") > 0) for block in chain([second], blocks)]
+    more = reduce(DataFrame.unionByName, more).groupBy("key").agg(F.flatten(F.collect_list("matches")).alias("more"))
+    found = keyed.select("key", "row", search(first)).join(more, "key", "left")
+    return found.select("row", "found.n_words", F.concat("found.matches", F.coalesce("more", F.array().cast(MATCHES))).alias("matches"))
 
 
 def matched_words(matches: Column) -> Column:

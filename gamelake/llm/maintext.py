@@ -4,8 +4,9 @@ The parser turns a page into lines, one for each block, and counts the tags in
 each.  The ratio of text to tags, smoothed with a Gaussian over neighbouring
 lines, is high in running text.  It only says where the article is: in the article
 element around that text, or else in the smallest container of all of it.  Every
-line there is kept, however short, unless it is marked as something else (menus,
-adverts, forms, comments and the like).
+line there is kept, however short, unless it is marked as something else (adverts, forms,
+comments and the like).  Names that an article's own sections can have, such as search or
+menu, only count where most of the text is links.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql.types import StringType
 
 #: Elements whose content is never main text.
 SKIPPED = frozenset(
-    "head title script style noscript template svg math canvas iframe object audio video map button select textarea "
-    "nav aside footer menu dialog".split()
+    "head title desc annotation annotation-xml script style noscript template canvas iframe object audio video map button select "
+    "textarea nav aside footer menu dialog".split()
 )
 #: Elements that a head can hold; any other one ends it, as its end tag may be left out.
 METADATA = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -47,10 +48,16 @@ MARKS = frozenset(
     "overlay pagination paywall popup promo promotion recommended related replies search share sharing sidebar signup social "
     "sponsor sponsored subscribe teaser toolbar widget".split()
 )
+#: Those that, inside an article, may as well name a section of it.
+TOPICS = frozenset("breadcrumb breadcrumbs menu navbar navigation nav pagination search share sharing social toolbar widget".split())
+#: Those that tell reader comments, also as the id of a section.
+REPLIES = frozenset("comment comments discussion disqus replies".split())
 WORDS = re.compile(r"[a-z]+")
 #: Names like has-sidebar tell how a container is laid out, not what it is.
 LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S+")
 SPACE = re.compile(r"\s+")
+#: A sentence, as opposed to a menu entry or a line about rights.
+SENTENCE = re.compile(r"(?!.*(?:©|\(c\)|copyright)).*[.!?…][\"'”’»)]*", re.IGNORECASE)
 
 
 class Line(NamedTuple):
@@ -61,10 +68,13 @@ class Line(NamedTuple):
     marks: int
     form: int
     title: bool
+    topic: int
+    links: int
 
 
 class Open(NamedTuple):
-    """An open element: its part, article and form, and how many marked ones it is in. Forms around an article do not count."""
+    """An open element: its part, article and form, how many marked ones it is in, and the part that a topic names.
+    Forms around an article do not count."""
 
     tag: str = ""
     part: int = 0
@@ -72,6 +82,7 @@ class Open(NamedTuple):
     marks: int = 0
     form: int = 0
     skipped: bool = False
+    topic: int = 0
 
 
 class PageLines(HTMLParser):
@@ -81,24 +92,36 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open = [Open()]
+        #: How many elements of each name are open.
+        self.names = Counter()
         #: Name and parent of each part; parents come first.
         self.parts: list[tuple[str, int]] = [("", 0)]
         self.tags = 0
         self.title = False
         self.text: list[str] = []
+        self.linked = False
+        self.links = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections of unknown kinds are comments, as they are for browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, 0)
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
             at = self.open[-1]
-            self.lines.append(Line(text, self.tags, at.part, at.article, at.marks, at.form, self.title))
-            self.tags = 0
+            self.lines.append(Line(text, self.tags, at.part, at.article, at.marks, at.form, self.title, at.topic, self.links))
+            self.tags = self.links = 0
         self.text.clear()
 
     def close_element(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
+        while self.names[tag]:
+            closed = self.open.pop().tag
+            self.names[closed] -= 1
+            if closed == tag:
                 break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -107,10 +130,11 @@ class PageLines(HTMLParser):
             self.title = tag == "h1"
         elif tag == "br":
             self.text.append(" ")
+        self.linked = tag == "a" or self.linked and tag not in BLOCKS
         self.tags += 1
         if tag == "body" or self.open[-1].tag == "head" and tag not in METADATA:
             self.close_element("head")
-        _, part, article, marks, form, skipped = self.open[-1]
+        _, part, article, marks, form, skipped, topic = self.open[-1]
         label = tag == "label" and form > 0
         if tag in EMPTY or tag not in PARTS and tag not in SKIPPED and not label:
             return
@@ -118,23 +142,32 @@ class PageLines(HTMLParser):
             self.parts.append((tag, part))
             part = len(self.parts) - 1
         values = dict(attrs)
-        names = WORDS.findall(LAYOUT.sub("", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
+        found = lambda *keys: set(WORDS.findall(LAYOUT.sub("", " ".join(values.get(k) or "" for k in keys).lower()))) & MARKS
+        names, own = found("class", "role"), found("id")
         hidden = "hidden" in values or values.get("aria-hidden") == "true"
+        if article:
+            # The id of a section is where links in the text lead to: it says what the section is about.
+            topics = (names | own) & TOPICS | (own - REPLIES if tag in ("section", "table") else set())
+            topic = topic or part * bool(topics)
+            names = (names | own) - topics
         if tag in ("article", "main"):
-            article, form = part, 0
+            article, form, topic = part, 0, 0
             # A page has one main element: what is around it is layout.
             marks = 0 if tag == "main" else marks
         elif tag not in ("body", "html"):
-            marks += hidden or not MARKS.isdisjoint(names)
+            marks += hidden or bool(names if article else names | own)
         if tag == "form":
             form = part
         skipped |= tag in SKIPPED or label or tag == "header" and not article
-        self.open.append(Open(tag, part, article, marks, form, skipped))
+        self.open.append(Open(tag, part, article, marks, form, skipped, topic))
+        self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
             self.title = False
+        if tag == "a" or tag in BLOCKS:
+            self.linked = False
         self.close_element(tag)
 
     def handle_data(self, data: str) -> None:
@@ -142,6 +175,7 @@ class PageLines(HTMLParser):
             self.close_element("head")
         if not self.open[-1].skipped:
             self.text.append(data)
+            self.links += len(data) * self.linked
 
 
 def region(parts: list[tuple[str, int]], inside: set[int]) -> int:
@@ -172,6 +206,15 @@ def without_controls(lines: list[Line]) -> list[Line]:
     return [x for x in lines if x.form in whole]
 
 
+def without_link_lists(lines: list[Line]) -> list[Line]:
+    """The lines without the parts of articles that are named like menus and consist of links for the most part."""
+    sizes, links = Counter(), Counter()
+    for x in lines:
+        sizes[x.topic] += len(x.text)
+        links[x.topic] += x.links
+    return [x for x in lines if not x.topic or 2 * links[x.topic] < sizes[x.topic]]
+
+
 def unmarked(lines: list[Line]) -> list[Line]:
     """The lines of articles, or of the whole page if it has none, without those that are marked as something else."""
     rest = [x for x in lines if not x.marks]
@@ -191,7 +234,7 @@ def unmarked(lines: list[Line]) -> list[Line]:
 
 def content(lines: list[Line], parts: list[tuple[str, int]], sigma: float = 1.0) -> list[Line]:
     """All lines of the region that the title and the running text are in."""
-    lines = unmarked(without_controls(lines))
+    lines = unmarked(without_link_lists(without_controls(lines)))
     if not lines:
         return lines
     ratio = np.array([len(x.text) / max(1, x.tags) for x in lines])
@@ -205,7 +248,14 @@ def content(lines: list[Line], parts: list[tuple[str, int]], sigma: float = 1.0)
     within = [chosen == 0]
     for part, (_, parent) in enumerate(parts[1:], 1):
         within.append(part == chosen or within[parent])
-    return [x for x in lines if within[x.part]]
+    inside = [within[x.part] for x in lines]
+    # An article without an element of its own can end with short sentences in elements beside it.
+    if parts[chosen][0] not in ("article", "main"):
+        for i in range(len(lines) - inside[::-1].index(True), len(lines)):
+            if lines[i].links or not SENTENCE.fullmatch(lines[i].text):
+                break
+            inside[i] = True
+    return [x for x, kept in zip(lines, inside, strict=True) if kept]
 
 
 def main_text(html: str | None) -> str:

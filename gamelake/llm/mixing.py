@@ -3,8 +3,8 @@
 The mix is a row of slots.  Golden-ratio points, mapped through the sources'
 cumulative shares, say which source fills each slot, so that every stretch of
 the mix is close to the target weights.  A source's slots are numbered; its
-documents, in shuffled order, are cut into blocks of equal length, and block r
-goes to the source's slot r.  A source that gives more words than it has starts over.
+documents, in shuffled order, are cut into blocks of a fixed number of words, and block
+r goes to the source's slot r.  A source that gives more words than it has starts over.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql.types import ArrayType, StringType
 from gamelake.llm.tables import stored
 from gamelake.llm.words import NON_SPACE, slices
 
-#: Slots of a mix, whatever its size.
-SLOTS = 1 << 18
+#: Words of a block, which fills a slot; most documents fit into one whole.
+BLOCK_WORDS = 2048
+#: Slots that one task numbers.
+BUCKET_SLOTS = 1 << 16
 #: Golden-ratio multiplier modulo 2**31.
 GOLDEN, MODULUS = 1_327_217_885, 1 << 31
 #: Documents of a source that one task puts in order, about.
@@ -49,8 +51,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], total: float, m
     return rows.withColumn("target", share).select("source", "source_size", "number", "target")
 
 
-def schedule(sources: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Which source (``number``) fills each ``slot``, and the slot's ``rank`` among those of its source."""
+def schedule(sources: DataFrame, slots: int) -> DataFrame:
+    """Which source (``number``) fills each ``slot``, and the slot's ``rank`` among those of its source.
+
+    Slots are counted by stretches of the mix and numbered within them, so that no task meets all slots of a source.
+    """
     cells = 1024
     running = F.sum("target").over(Window.orderBy("number"))
     everything = F.sum("target").over(Window.partitionBy())
@@ -58,14 +63,18 @@ def schedule(sources: DataFrame, slots: int = SLOTS) -> DataFrame:
     shares = shares.where(F.col("to") > F.col("from")).select(
         "*", F.explode(F.sequence(F.floor(F.col("from") * cells), F.floor(F.col("to") * cells))).alias("cell")
     )
-    point = (F.col("id") * GOLDEN % MODULUS) / MODULUS
+    point = (F.col("id") % MODULUS * GOLDEN % MODULUS) / MODULUS
     points = sources.sparkSession.range(slots).select(F.col("id").alias("slot"), point.alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * cells))
     dealt = points.join(shares, "cell").where((F.col("from") <= F.col("point")) & (F.col("point") < F.col("to")))
-    return dealt.select("slot", "number", (F.row_number().over(Window.partitionBy("number").orderBy("slot")) - 1).alias("rank"))
+    dealt = dealt.select("slot", "number", F.floor(F.col("slot") / BUCKET_SLOTS).alias("stretch"))
+    before = F.sum("n").over(Window.partitionBy("number").orderBy("stretch")) - F.col("n")
+    counts = dealt.groupBy("number", "stretch").agg(F.count("*").alias("n")).select("number", "stretch", before.alias("before"))
+    nth = F.row_number().over(Window.partitionBy("number", "stretch").orderBy("slot")) - 1
+    return dealt.withColumn("nth", nth).join(counts, ["number", "stretch"]).select("slot", "number", (F.col("before") + F.col("nth")).alias("rank"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float = 1.5, most: float = 2.0, slots: int = SLOTS) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float = 1.5, most: float = 2.0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """What the mix takes of each row of ``docs`` (doc_id, text, source).
 
     Adds to ``row``, which holds the row without its text: ``size`` in words,
@@ -81,42 +90,37 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float =
     totals = stored(totals, "totals")
     sources = source_targets(totals, weights, total, most).join(totals.select(F.col("source").alias("same"), "n"), F.col("source").eqNullSafe(F.col("same")))
     sources = stored(sources.drop("same").withColumn("words", F.round("target").cast("long")), "sources")
-    slots_of = stored(schedule(sources, slots), "slots")
-    counts = slots_of.groupBy("number").agg(F.count("*").alias("blocks"))
-    sources = sources.join(counts, "number", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    slots = -(-(sources.agg(F.sum("words")).first()[0] or 0) // block_words)
+    slots_of = schedule(sources, slots)
 
     # Shuffled order within each source: buckets of hashes first, then the rows of a bucket.
     bucket = F.pmod("order", F.floor(F.col("n") / BUCKET_ROWS) + 1)
     rows = sized.join(sources, F.col("row.source").eqNullSafe(F.col("source"))).withColumn("bucket", bucket)
-    rows = stored(rows.select("row", "size", "order", "source_size", "number", "target", "words", "blocks", "bucket"), "rows")
+    rows = stored(rows.select("row", "size", "order", "source_size", "number", "target", "words", "bucket"), "rows")
     before = F.sum("size").over(Window.partitionBy("number").orderBy("bucket")) - F.col("size")
     buckets = rows.groupBy("number", "bucket").agg(F.sum("size").alias("size")).select("number", "bucket", before.alias("before"))
     inside = Window.partitionBy("number", "bucket").orderBy("order", "size")
     start = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = rows.withColumn("nth", F.row_number().over(inside)).withColumn("inside", start).join(buckets, ["number", "bucket"])
 
-    # Each round over the source's words is one more interval of its stream; blocks cut the stream evenly.
+    # Each round over the source's words is one more interval of its stream, which blocks cut evenly.
     rounds = F.sequence(F.lit(0), F.lit(int(most)))
-    length = F.col("words") / F.col("blocks")
-    edge = lambda r: F.when(r >= F.col("blocks"), F.col("words")).otherwise(F.floor(r * length))
     streams = placed.withColumn("round", F.explode(rounds)).withColumn(
         "from", F.col("before") + F.col("inside") + F.col("round") * F.col("source_size")
     )
     streams = streams.withColumn("to", F.least(F.col("from") + F.col("size"), F.col("words"))).where("to > from")
-    near = F.sequence(F.greatest(F.floor(F.col("from") / length) - 1, F.lit(0)), F.floor(F.col("to") / length) + 1)
+    blocks = F.sequence(F.floor(F.col("from") / block_words), F.floor((F.col("to") - 1) / block_words))
+    edge = F.col("rank") * block_words
+    # The schedule may give a source a slot less than it has blocks: such blocks come at the end.
+    last = F.lit(slots) + F.col("rank") * F.lit(sources.count()) + F.col("number")
+    piece = F.struct(F.coalesce("slot", last).alias("slot"), (F.col("begin") - edge).alias("start"), (F.col("begin") - F.col("from")).alias("place"), F.col("count").alias("words"))
     pieces = (
-        streams.withColumn("rank", F.explode(near))
-        .withColumn("begin", F.greatest("from", edge(F.col("rank"))))
-        .withColumn("count", F.least("to", edge(F.col("rank") + 1)) - F.col("begin"))
-        .where("count > 0")
-        .select("number", "bucket", "nth", "rank", (F.col("begin") - edge(F.col("rank"))).alias("start"), (F.col("begin") - F.col("from")).alias("place"), "count")
+        streams.withColumn("rank", F.explode(blocks))
+        .withColumn("begin", F.greatest("from", edge))
+        .withColumn("count", F.least("to", edge + block_words) - F.col("begin"))
         .join(slots_of, ["number", "rank"], "left")
         .groupBy("number", "bucket", "nth")
-        .agg(
-            F.sum("count").alias("taken"),
-            # A source too small to meet a point of the schedule comes at the end.
-            F.array_sort(F.collect_list(F.struct(F.coalesce("slot", F.lit(slots) + F.col("number")).alias("slot"), "start", "place", F.col("count").alias("words")))).alias("pieces"),
-        )
+        .agg(F.sum("count").alias("taken"), F.array_sort(F.collect_list(piece)).alias("pieces"))
     )
     return placed.join(pieces, ["number", "bucket", "nth"], "left").select(
         "row", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"), "pieces"
@@ -142,7 +146,7 @@ def cut(texts: pa.Array, pieces: pa.Array) -> pa.Array:
     return pa.concat_arrays(found)
 
 
-def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float = 1.5, most: float = 2.0, slots: int = SLOTS) -> DataFrame:
+def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total: float = 1.5, most: float = 2.0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix itself, in its order: a row for each piece of a document.
 
     ``row`` is the document's row with the piece as its text; ``slot`` and
@@ -150,7 +154,7 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total:
     """
     # Rows can be alike: each gets a key that leads from the plan back to its text.
     keyed = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed")
-    plan = mix(keyed.select("row.doc_id", "row.text", "row.source", "key"), weights, total, most, slots)
+    plan = mix(keyed.select("row.doc_id", "row.text", "row.source", "key"), weights, total, most, block_words)
     plan = plan.where("taken > 0").select("row.key", "pieces")
     texts = cut(F.col("row.text"), F.col("pieces"))
     # Whole texts end here, so that none is copied for each of its pieces.

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from gamelake.llm import decontaminate, jaccard, language, lines, maintext, mixing, packing, quality, search, toxicity, vectors, warc
 from gamelake.llm.linear import score
+from gamelake.llm.tables import small_batches
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """A table of the corpus; its texts go to Python workers in small batches."""
+    small_batches(spark)
     return spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet")
 
 

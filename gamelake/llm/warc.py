@@ -69,10 +69,12 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as WARC files; returns the files' ``path`` and ``size``.
 
     Of equal payloads of 100 bytes or more, the page with the smallest id is
-    stored, the others refer to it; pages that repeat its id are stored too.
+    stored, the others refer to it; pages that repeat its id are stored too, as are
+    pages without an id, which nothing refers to.  A null html is an empty payload.
     Only files in the returned list count: a task that ran twice leaves others.
     """
     folder = folder or new_job_dir(pages.sparkSession, "archives")
+    pages = pages.select("page_id", "url", "html")
     html = F.coalesce("html", F.lit(""))
     digests = pages.select("page_id", F.sha2(html, 256).alias("digest")).where(F.octet_length(html) >= SHARED_BYTES)
     first = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -151,14 +153,30 @@ def _record(data: bytes) -> tuple:
     return kind, name("warc-record-id"), name("warc-refers-to"), fields.get("warc-target-uri"), size, sha, payload
 
 
+def _records(data: bytes) -> list[tuple]:
+    """The record in a member, or all that it holds, with the gaps between them, if it has several."""
+    try:
+        return [_record(data)]
+    except Damaged:
+        if data.find(VERSION, 1) < 0:
+            raise
+    found = [fields for _, _, *fields in salvage(pa.BufferReader(data))]
+    if all(kind == "gap" for kind, *_ in found):
+        raise Damaged("no record")
+    return found
+
+
 def salvage(file: pa.NativeFile) -> Iterator[tuple]:
-    """Offset, length and fields of every valid record, and of the gaps between them, whose type is ``gap``."""
+    """Offset, length and fields of every valid record, and of the gaps between them, whose type is ``gap``.
+
+    Records that share a gzip member all have the member's place.
+    """
     at = gap = 0
     size = file.size()
     while at < size:
         try:
             data, end = _member(file, at)
-            record = _record(data)
+            records = _records(data)
         except Damaged:
             at += 1
             while at < size:
@@ -170,7 +188,8 @@ def salvage(file: pa.NativeFile) -> Iterator[tuple]:
             continue
         if gap < at:
             yield gap, at - gap, "gap", None, None, None, None, None, None
-        yield at, end - at, *record
+        for record in records:
+            yield at, end - at, *record
         at = gap = end
     if gap < size:
         yield gap, size - gap, "gap", None, None, None, None, None, None
@@ -200,4 +219,5 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
-    return files.select("path").repartition("path").mapInArrow(read, RECORD)
+    # A task for each archive: Spark would put many short paths together.
+    return files.select("path").repartition(max(1, files.count())).mapInArrow(read, RECORD)

@@ -134,7 +134,7 @@ def test_common_lines_equal_reference_sql(spark):
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(5)
     rows = [(i, _text(rng, rng.randrange(1, 200)), "en", rng.choice(["a", "b", "b", "b", "ä", None]), "x") for i in range(300)] + ODD
-    got = mixing.mix(_docs(spark, rows), slots=500).collect()
+    got = mixing.mix(_docs(spark, rows), block_words=60).collect()
     assert len(got) == len(rows) and all(r["taken"] <= 2 * r["size"] for r in got)
     by = {}
     for r in got:
@@ -145,7 +145,7 @@ def test_mix_meets_targets_and_repeats(spark):
         assert abs(sum(r["taken"] for r in found) - found[0]["target"]) <= 1
     total = sum(r["size"] for r in got)
     assert sum(f[0]["target"] for f in by.values()) == pytest.approx(1.5 * total)
-    again = mixing.mix(_docs(spark, rows), slots=500).collect()
+    again = mixing.mix(_docs(spark, rows), block_words=60).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
 
 
@@ -153,7 +153,7 @@ def test_mixed_texts_are_the_planned_words(spark):
     rng = random.Random(10)
     rows = [(i + 10, f" {_text(rng, rng.randrange(1, 200))}\n é ", "en", rng.choice("abb"), "x") for i in range(200)] + ODD
     docs = _docs(spark, rows)
-    got = mixing.mixed_texts(docs, slots=300).collect()
+    got = mixing.mixed_texts(docs, block_words=60).collect()
     assert [(r["slot"], r["start"]) for r in got] == sorted({(r["slot"], r["start"]) for r in got})
     count = lambda text: len(_words(text, mixing.WORD))
     taken, slots = {}, {}
@@ -165,10 +165,12 @@ def test_mixed_texts_are_the_planned_words(spark):
         assert (source, words) == (r["row"]["source"], r["start"])
         slots[r["slot"]] = source, words + count(r["row"]["text"])
     plan = {}
-    for r in mixing.mix(docs, slots=300).where("taken > 0").collect():
+    for r in mixing.mix(docs, block_words=60).where("taken > 0").collect():
         key = (r["row"]["doc_id"], r["row"]["source"])
         plan[key] = plan.get(key, 0) + r["taken"]
     assert taken == plan
+    # All blocks have one length, but for the last of each source.
+    assert sorted(n for _, n in slots.values())[3:] == [60] * (len(slots) - 3) and len({s for s, _ in slots.values()}) == 3
     texts = {r[0]: r[1] for r in rows}
     assert all(r["row"]["text"] in texts[r["row"]["doc_id"]] and r["row"]["row"] == "x" for r in got if r["row"]["doc_id"])
 
@@ -321,3 +323,33 @@ def test_jobs_return_a_row_for_each_row_of_odd_and_empty_tables(spark, odd, scra
     for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
         queries.read(spark, odd, name).limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
     assert getattr(queries, job)(spark, scratch_dir).count() == 0
+
+
+def test_archives_are_read_by_many_tasks(spark, scratch_dir):
+    page = warc.record_bytes("1", "u", "text", None)
+    paths = []
+    for i in range(40):
+        paths.append((f"{scratch_dir}/{i}.warc",))
+        with open(paths[-1][0], "wb") as out:
+            out.write(page)
+    read = warc.read_archives(spark.createDataFrame(paths, "path string"))
+    tasks = read.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert read.count() == 40 and tasks >= 20
+
+
+def test_archive_in_one_member_keeps_its_records(spark, scratch_dir):
+    import gzip
+
+    records = [warc.record_bytes(str(i), "u", f"page {i}", None) for i in range(4)]
+    # Deliberate damage inside the third record.
+    records[2] = records[2].replace(b"page", b"gape")
+    with open(f"{scratch_dir}/whole.warc.gz", "wb") as out:
+        out.write(gzip.compress(b"".join(records)))
+    found = warc.read_archives(spark.createDataFrame([(f"{scratch_dir}/whole.warc.gz",)], "path string")).collect()
+    assert [r["record_id"] or r["record_type"] for r in found] == ["0", "1", "gap", "3"]
+
+
+def test_pages_may_have_columns_with_any_name(spark, scratch_dir):
+    pages = spark.createDataFrame([(i, "u", "x" * 200, 7, "d", 1) for i in range(3)], "page_id long, url string, html string, first int, digest string, n int")
+    found = warc.read_archives(warc.write_archives(pages, f"{scratch_dir}/arc"))
+    assert sorted((r["record_type"], r["refers_to"]) for r in found.collect())[1:] == [("revisit", "0")] * 2
