@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gamelake.llm.linear import LinearModel, LinearSpec, fit_model, score
 
 #: Single words, pairs and triples; runs of punctuation are words, repeated words share one mark.
-QUALITY = LinearSpec(grams=((0,), (0, 1), (0, 1, 2)), mark_repeats=True, alpha=0.3)
+QUALITY = LinearSpec(grams=((0,), (0, 1), (0, 1, 2)), mark_repeats=True, alpha=0.5)
 #: Texts scored at or above this are good.
 THRESHOLD = 0.7
 
