@@ -10,8 +10,8 @@ The steps pass shingles as packed arrays, sorted by hash:
 1. each part of the texts sends its shingles to the ranges of a hash;
 2. each range counts them and sends those that several texts have back;
 3. each part sorts what came back into its texts' prefixes;
-4. texts with equal size and prefix form one group, and groups that share a
-   prefix member form clusters;
+4. texts with equal size and prefix form one group; pairs of groups that share a
+   prefix member and whose sizes allow a link form clusters;
 5. inside a cluster the groups expand into their members, and exact
    intersections decide, block by block.
 """
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -37,6 +37,8 @@ SHINGLE, PERCENT = 5, 75
 PART_BYTES = 4 << 20
 #: Sets compared with each other at once, from either side.
 BLOCK_ROWS = 1024
+#: Sizes are put into bands so wide that two that allow a link lie in the same or in neighbouring ones.
+BAND = 1.001 * 100 / PERCENT
 #: Shingles are hashes of so many bits.
 BITS = 48
 
@@ -214,9 +216,15 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     prefixes = distinct.select("node", "size", prefix("size", "known", "shingles").alias("prefix"))
     # The group of all sets with this size and prefix.
     grouped = stored(prefixes.withColumn("group", F.xxhash64("size", "prefix")), "groups")
-    members = grouped.groupBy("group").agg(F.first("prefix").alias("prefix")).select("group", F.explode("prefix").alias("shingle"))
-    lowest = members.groupBy("shingle").agg(F.min("group").alias("low"), F.count("*").alias("n")).where("n > 1")
-    pairs = members.join(lowest, "shingle").where(F.col("group") != F.col("low")).select(F.col("group").alias("a"), F.col("low").alias("b"))
+    band = F.floor(F.log(BAND, F.first("size"))).alias("band")
+    members = grouped.groupBy("group").agg(band, F.first("prefix").alias("prefix")).select("group", "band", F.explode("prefix").alias("shingle"))
+    # Of all pairs that sizes allow, a chain says which groups belong together: each group with the lowest of
+    # its band, and that with the lowest of the next band.
+    lowest = members.groupBy("shingle", "band").agg(F.min("group").alias("low"), F.count("*").alias("n"))
+    near = Window.partitionBy("shingle").orderBy("band").rangeBetween(1, 1)
+    next_band = lowest.withColumn("next", F.first("low").over(near)).where("next IS NOT NULL").select(F.col("low").alias("a"), F.col("next").alias("b"))
+    same_band = members.join(lowest.where("n > 1"), ["shingle", "band"]).select(F.col("group").alias("a"), F.col("low").alias("b"))
+    pairs = same_band.unionByName(next_band).where("a != b")
     clusters = connected(pairs).withColumnRenamed("node", "group")
     placed = grouped.select("node", "group").join(clusters, "group", "left").select("node", F.coalesce("component", "group").alias("cluster"))
     placed = stored(placed, "clusters")

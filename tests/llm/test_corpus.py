@@ -353,3 +353,17 @@ def test_pages_may_have_columns_with_any_name(spark, scratch_dir):
     pages = spark.createDataFrame([(i, "u", "x" * 200, 7, "d", 1) for i in range(3)], "page_id long, url string, html string, first int, digest string, n int")
     found = warc.read_archives(warc.write_archives(pages, f"{scratch_dir}/arc"))
     assert sorted((r["record_type"], r["refers_to"]) for r in found.collect())[1:] == [("revisit", "0")] * 2
+
+
+def test_quoting_texts_of_all_sizes_link_as_brute_force_says(spark):
+    # Texts that begin alike and grow step by step: only near sizes are similar.
+    words = [f"w{i}" for i in range(3000)]
+    sizes = [int(20 * 1.1**i) for i in range(50)] + [400, 401, 2900]
+    rows = [(i, " ".join(words[:n]), "en", "a", "x") for i, n in enumerate(sizes)]
+    got = {r["id"]: r["component"] for r in jaccard.similar_texts(_docs(spark, rows)).collect()}
+    sets = [set(range(n - 4)) for n in sizes]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 75 * len(a | b)]
+    low = local_components(len(rows), *np.array(links).T)
+    assert got == dict(enumerate(low))
+    apart = [r for r in rows if r[0] % 7 == 0]
+    assert {r["component"] for r in jaccard.similar_texts(_docs(spark, apart)).collect()} == {r[0] for r in apart}
