@@ -25,7 +25,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back: later steps neither
     compute it again nor depend on the executors that made it."""
     path = f"{new_job_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
