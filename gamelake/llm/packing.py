@@ -10,9 +10,11 @@ cut anew, so that padding does not grow with the number of tasks.
 from __future__ import annotations
 
 import os
+import sys
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ from gamelake.llm.words import Words, exact_sums, slices, text_buffer
 SEQUENCE, WINDOWS = 1024, 64
 #: The token that ends every document.
 END = 0
-#: Distinct words whose tokens a task remembers.
-REMEMBERED = 1 << 20
+#: Distinct words whose tokens a worker remembers.
+REMEMBERED = 2 << 20
 #: Bytes of token ids sent on at once.
 BATCH_BYTES = 4 << 20
 #: Sequences made of what tasks left over are numbered from here.
@@ -121,6 +123,15 @@ class Encoder:
         return ids, ends[np.searchsorted(start, offsets)]
 
 
+def own_encoder(model: str) -> Encoder:
+    """The encoder of this worker process. Functions are sent anew with every task, but what a
+    module of the process holds stays: the words of one task need not be learned by the next."""
+    kept = vars(sys.modules.setdefault("gamelake_encoders", ModuleType("gamelake_encoders")))
+    if kept.get("model") != model:
+        kept.update(model=model, encoder=Encoder(model))
+    return kept["encoder"]
+
+
 class OpenWindows:
     """Windows that are still being filled: the room each has left, and the pieces in it."""
 
@@ -149,7 +160,7 @@ class OpenWindows:
 
 def _pack(model: str, schema: pa.Schema, size: int, windows: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, open_ = Encoder(model), OpenWindows(windows, size)
+        encoder, open_ = own_encoder(model), OpenWindows(windows, size)
         part = TaskContext.get().partitionId()
         rows, held, closed = [], 0, 0
 
