@@ -7,7 +7,8 @@ enough shingles of its own has no partner, whatever passages it quotes.
 
 The steps pass shingles as packed arrays, sorted by hash:
 
-1. each part of the texts sends its shingles to the ranges of a hash;
+1. each part of the texts sends its shingles to the ranges of a hash, once each: which of
+   its texts have a shingle that several have stays with the part;
 2. each range counts them and sends those that several texts have back;
 3. each part sorts what came back into its texts' prefixes;
 4. texts with equal size and prefix form one group; pairs of groups that share a
@@ -48,11 +49,20 @@ SETS = "id long, size long, digest long, known long, shingles binary"
 
 def pack(values: np.ndarray) -> bytes:
     """Bytes of the numbers, most significant ones together: compression then removes what they have in common."""
-    return np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.ascontiguousarray(values).astype(np.uint64, copy=False).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+def unpack(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def pack_codes(codes: np.ndarray) -> bytes:
+    """Sorted hashes, as the steps between them."""
+    return pack(np.diff(codes, prepend=np.uint64(0)))
+
+
+def unpack_codes(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data), dtype=np.uint64)
 
 
 def shingles(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +95,10 @@ def shingle_sets(texts: pa.Array, words_each: int = SHINGLE) -> tuple[np.ndarray
 
 
 def _send(ranges: int):
-    """Step 1. A part's documents go with it under a range of their own."""
+    """Step 1. A part's documents go with it under a range of their own, as do the shingles that several have.
+
+    ``owners`` says which text has a shingle, or, below zero, how many texts do.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
@@ -109,11 +122,15 @@ def _send(ranges: int):
                 text, code = text[sends[text]], code[sends[text]]
                 part += 1
                 docs = pa.StructArray.from_arrays([ids, pa.array(size), pa.array(digest)], names=["id", "size", "digest"])
-                rows = [(part % ranges, part, docs.to_pylist(), None, None, None)]
-                cuts = np.searchsorted(code, (np.arange(1, ranges) * ((1 << BITS) / ranges)).astype(np.uint64))
-                for i, (c, t) in enumerate(zip(np.split(code, cuts), np.split(text, cuts), strict=True)):
-                    if len(c):
-                        rows.append((i, part, None, pack(np.diff(c, prepend=np.uint64(0))), pack(t), None))
+                first = np.flatnonzero(np.append(True, code[1:] != code[:-1])[: len(code)])
+                times = np.diff(first, append=len(code))
+                several = np.repeat(times > 1, times)
+                rows = [(part % ranges, part, docs.to_pylist(), pack_codes(code[several]), pack(text[several]), None)]
+                code, owner = code[first], np.where(times > 1, -times, text[first])
+                to = (code / ((1 << BITS) / ranges)).astype(np.int64)
+                cuts = np.flatnonzero(to[1:] != to[:-1]) + 1
+                for i, c, o in zip(to[np.append(0, cuts)] if len(to) else [], np.split(code, cuts), np.split(owner, cuts), strict=False):
+                    rows.append((i, part, None, pack_codes(c), pack(o), None))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
     return send
@@ -121,28 +138,34 @@ def _send(ranges: int):
 
 def _count(rows: pa.Table) -> pa.Table:
     """Step 2, for one range: keep the shingles that two texts have, with their number of texts."""
-    docs = rows.filter(rows["shingles"].is_null())
-    sent = rows.filter(rows["shingles"].is_valid())
-    codes = [np.cumsum(unpack(x.as_py()), dtype=np.uint64) for x in sent["shingles"]]
-    if not codes:
+    docs = rows.filter(rows["docs"].is_valid())
+    sent = rows.filter(rows["docs"].is_null())
+    if not len(sent):
         return docs
-    _, which, counts = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+    codes = [unpack_codes(x.as_py()) for x in sent["shingles"]]
+    owners = [unpack(x.as_py(), np.int64) for x in sent["owners"]]
+    _, which = np.unique(np.concatenate(codes), return_inverse=True)
+    counts = np.bincount(which, np.maximum(1, -np.concatenate(owners))).astype(np.int64)
     counts = np.split(counts[which], np.cumsum([len(c) for c in codes])[:-1])
     kept = [n > 1 for n in counts]
-    owners = [unpack(x.as_py()) for x in sent["owners"]]
-    columns = {"shingles": codes, "owners": owners, "counts": counts}
-    for name, values in columns.items():
-        packed = pa.array([pack(v[k]) for v, k in zip(values, kept, strict=True)], pa.binary())
-        sent = sent.set_column(sent.schema.get_field_index(name), name, packed)
+    for name, values, packed in ("shingles", codes, pack_codes), ("owners", owners, pack), ("counts", counts, pack):
+        column = pa.array([packed(v[k]) for v, k in zip(values, kept, strict=True)], pa.binary())
+        sent = sent.set_column(sent.schema.get_field_index(name), name, column)
     return pa.concat_tables([docs, sent.filter(pa.array([bool(k.any()) for k in kept]))])
 
 
 def _prefixes(rows: pa.Table) -> pa.Table:
     """Step 3, for one part: each text with its shared shingles, rarest first, if its prefix reaches them."""
     docs = [d for x in rows["docs"].to_pylist() if x for d in x]
-    sent = rows.filter(rows["shingles"].is_valid())
-    join = lambda name: np.concatenate([np.zeros(0, np.uint64), *(unpack(x.as_py()) for x in sent[name])])
-    code, owner, count = join("shingles"), join("owners").astype(np.int64), join("counts")
+    own, sent = rows.filter(rows["docs"].is_valid()), rows.filter(rows["docs"].is_null())
+    join = lambda table, name, read: np.concatenate([np.zeros(0, np.int64), *(read(x.as_py()).view(np.int64) for x in table[name])])
+    code, owner, count = join(sent, "shingles", unpack_codes), join(sent, "owners", unpack), join(sent, "counts", unpack)
+    # Shingles that several texts of this part have: their number came back, the texts stayed here.
+    one, several = owner >= 0, np.flatnonzero(owner < 0)
+    several = several[np.argsort(code[several])]
+    repeated = join(own, "shingles", unpack_codes)
+    count = np.append(count[one], count[several][np.searchsorted(code[several], repeated)])
+    code, owner = np.append(code[one], repeated).view(np.uint64), np.append(owner[one], join(own, "owners", unpack))
     order = np.lexsort((code, count, owner))
     shared = np.split(code[order], np.cumsum(np.bincount(owner, minlength=len(docs)))[:-1])
     size = np.array([d["size"] for d in docs])
