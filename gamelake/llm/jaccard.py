@@ -11,8 +11,9 @@ The steps pass shingles as packed arrays, sorted by hash:
    its texts have a shingle that several have stays with the part;
 2. each range counts them and sends those that several texts have back;
 3. each part sorts what came back into its texts' prefixes;
-4. texts with equal size and prefix form one group; pairs of groups that share a
-   prefix member and whose sizes allow a link form clusters;
+4. texts with equal size and prefix form one group; groups that share a prefix
+   member and whose sizes allow a link form clusters, large ones pair by pair where
+   few texts have the member;
 5. inside a cluster the groups expand into their members, and exact
    intersections decide, block by block.
 """
@@ -40,6 +41,8 @@ PART_BYTES = 4 << 20
 BLOCK_ROWS = 1024
 #: Sizes are put into bands so wide that two that allow a link lie in the same or in neighbouring ones.
 BAND = 1.001 * 100 / PERCENT
+#: In large clusters, groups are paired one by one over shingles that at most so many sets have.
+FEW = 8
 #: Shingles are hashes of so many bits.
 BITS = 48
 
@@ -218,6 +221,51 @@ def _verify(rows: pa.Table) -> pa.Table:
     return pa.table({"a": ids[linked], "b": ids[low[linked]]})
 
 
+def chained(members: DataFrame) -> DataFrame:
+    """``group`` and ``cluster`` for the groups in ``members`` (group, band, shingle) that have a partner.
+
+    Groups that share a shingle, and whose sizes allow a link, get the same cluster.
+    """
+    # Of all pairs that sizes allow, a chain says which groups belong together: each group with the lowest of
+    # its band, and that with the lowest of the next band.
+    lowest = members.groupBy("shingle", "band").agg(F.min("group").alias("low"), F.count("*").alias("n"))
+    near = Window.partitionBy("shingle").orderBy("band").rangeBetween(1, 1)
+    next_band = lowest.withColumn("next", F.first("low").over(near)).where("next IS NOT NULL").select(F.col("low").alias("a"), F.col("next").alias("b"))
+    same_band = members.join(lowest.where("n > 1"), ["shingle", "band"]).select(F.col("group").alias("a"), F.col("low").alias("b"))
+    return connected(same_band.unionByName(next_band).where("a != b")).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
+
+
+def gathered(prefixes: DataFrame) -> DataFrame:
+    """``node`` and ``cluster``: any two of the sets (node, size, prefix) that can be similar share a cluster.
+
+    Small clusters hold all that a chain of shared prefix members connects.  In a
+    large one, only members that many sets have make chains; of those that few
+    have, each pair of groups is a cluster of its own.
+    """
+    # The group of all sets with this size and prefix.
+    grouped = stored(prefixes.withColumn("group", F.xxhash64("size", "prefix")), "groups")
+    band = F.floor(F.log(BAND, F.first("size"))).alias("band")
+    members = grouped.groupBy("group").agg(band, F.first("prefix").alias("prefix"), F.count("*").alias("sets"))
+    members = members.select("group", "band", "sets", F.explode("prefix").alias("shingle"))
+    cluster = F.coalesce("cluster", "group").alias("cluster")
+    placed = stored(grouped.select("node", "group").join(chained(members), "group", "left").select("node", "group", cluster), "chains")
+    large = placed.groupBy("cluster").count().where(F.col("count") > BLOCK_ROWS)
+    if large.isEmpty():
+        return placed.select("node", "cluster")
+
+    inside = stored(placed.join(large, "cluster", "left_semi").select("node", "group"), "large")
+    members = members.join(inside.select("group").distinct(), "group")
+    members = stored(members.join(members.groupBy("shingle").agg(F.sum("sets").alias("holders")), "shingle").where("holders > 1"), "members")
+    cores = stored(inside.join(chained(members.where(F.col("holders") > FEW)), "group", "left").select("node", "group", cluster), "cores")
+    few = members.where(F.col("holders") <= FEW).join(cores.select("group", "cluster").distinct(), "group")
+    few = few.groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("group", "band", "cluster"))).alias("b")).select("b").distinct()
+    pairs = few.select(F.explode("b").alias("a"), "b").select("a", F.explode("b").alias("b"))
+    pairs = pairs.where("a.group < b.group AND a.cluster != b.cluster AND abs(a.band - b.band) <= 1").select("a.group", F.col("b.group").alias("other")).distinct()
+    pairs = pairs.select(F.xxhash64("group", "other").alias("cluster"), F.explode(F.array("group", "other")).alias("group"))
+    small = placed.join(large, "cluster", "left_anti").select("node", "cluster")
+    return small.unionByName(cores.select("node", "cluster")).unionByName(inside.join(pairs, "group").select("node", "cluster"))
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """``id``, ``size`` (distinct shingles) and ``component`` for each row of ``docs`` (doc_id, text).
 
@@ -237,20 +285,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     distinct = sets.where("shingles IS NOT NULL").groupBy(*equal).agg(F.max_by(F.struct("known", "shingles"), "known").alias("best"))
     distinct = stored(distinct.join(nodes, equal).where("node IS NOT NULL").select("node", "size", "best.*"), "distinct")
     prefixes = distinct.select("node", "size", prefix("size", "known", "shingles").alias("prefix"))
-    # The group of all sets with this size and prefix.
-    grouped = stored(prefixes.withColumn("group", F.xxhash64("size", "prefix")), "groups")
-    band = F.floor(F.log(BAND, F.first("size"))).alias("band")
-    members = grouped.groupBy("group").agg(band, F.first("prefix").alias("prefix")).select("group", "band", F.explode("prefix").alias("shingle"))
-    # Of all pairs that sizes allow, a chain says which groups belong together: each group with the lowest of
-    # its band, and that with the lowest of the next band.
-    lowest = members.groupBy("shingle", "band").agg(F.min("group").alias("low"), F.count("*").alias("n"))
-    near = Window.partitionBy("shingle").orderBy("band").rangeBetween(1, 1)
-    next_band = lowest.withColumn("next", F.first("low").over(near)).where("next IS NOT NULL").select(F.col("low").alias("a"), F.col("next").alias("b"))
-    same_band = members.join(lowest.where("n > 1"), ["shingle", "band"]).select(F.col("group").alias("a"), F.col("low").alias("b"))
-    pairs = same_band.unionByName(next_band).where("a != b")
-    clusters = connected(pairs).withColumnRenamed("node", "group")
-    placed = grouped.select("node", "group").join(clusters, "group", "left").select("node", F.coalesce("component", "group").alias("cluster"))
-    placed = stored(placed, "clusters")
+    placed = stored(gathered(prefixes), "clusters")
     sizes = placed.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
 
     # Small clusters share a comparison; a large one is cut into blocks, and each two of them meet.

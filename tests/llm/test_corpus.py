@@ -367,3 +367,34 @@ def test_quoting_texts_of_all_sizes_link_as_brute_force_says(spark):
     assert got == dict(enumerate(low))
     apart = [r for r in rows if r[0] % 7 == 0]
     assert {r["component"] for r in jaccard.similar_texts(_docs(spark, apart)).collect()} == {r[0] for r in apart}
+
+
+def test_chain_of_unlike_sets_meets_only_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 64)
+    n, many = 300, 40
+    # Each set shares a member with the next one; forty others share one member among them and one with the chain.
+    rows = [(i, 100, [i, i + 1]) for i in range(n)] + [(n + i, 100, [-1, i]) for i in range(many)]
+    # Sizes too far apart for a link.
+    rows += [(n + many, 1000, [n])]
+    placed = jaccard.gathered(spark.createDataFrame(rows, "node long, size long, prefix array<long>")).collect()
+    clusters = {}
+    for node, cluster in placed:
+        clusters.setdefault(cluster, set()).add(node)
+    together = {(a, b) for c in clusters.values() for a in c for b in c if a < b}
+    assert {(a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and a[1] == b[1] and set(a[2]) & set(b[2])} == together
+
+
+@pytest.mark.parametrize("few", [1, 8])
+def test_large_clusters_of_similar_texts_lose_no_link(spark, monkeypatch, few):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(jaccard, "FEW", few)
+    rng = random.Random(few)
+    words = _text(rng, 1500).split()
+    # Windows over one long text: neighbours are similar, if they are near enough.
+    starts = np.cumsum([rng.choice([0, 3, 9, 16, 30]) for _ in range(80)])
+    rows = [(i + 1, " ".join(words[s : s + 60 + i % 7]), "en", "a", "x") for i, s in enumerate(starts)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (r[1].split() for r in rows)]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 75 * len(a | b)]
+    want = {rows[i][0]: rows[c][0] for i, c in enumerate(local_components(len(rows), *np.array(links).T))}
+    assert 1 < len(set(want.values())) < len(rows)
+    assert {r["id"]: r["component"] for r in jaccard.similar_texts(_docs(spark, rows)).collect()} == want
