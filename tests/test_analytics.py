@@ -6,6 +6,7 @@ checked against brute-force Python or NumPy versions, or exact round trips.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gamelake import jobs, schemas
 from gamelake.operators import models, players, reports as R
+from gamelake.operators import wellness as W
 from gamelake.operators.sequences import hour_bucket, running_sum, with_previous
 from gamelake.sources import tables as T
 from gamelake.streaming import pipelines as S
@@ -245,3 +247,20 @@ def test_results_vs_strength_matches_python(spark, sf001):
         assert got[band]["n_games"] == len(vals)
         assert got[band]["score"] == pytest.approx(sum(v[0] for v in vals) / len(vals))
         assert got[band]["expected_score"] == pytest.approx(sum(v[1] for v in vals) / len(vals))
+
+
+def test_sleep_correlation_of_values_that_never_change(spark):
+    def day(text):
+        return dt.date.fromisoformat(f"2024-01-0{text}")
+
+    # Sleep and results made up for the test: one player always wins, one always sleeps alike, one varies.
+    nights = {"winner": (6.0, 7.0, 8.0), "steady": (7.1, 7.1, 7.1), "varied": (6.0, 7.0, 8.0), "once": (7.0,)}
+    results = {"winner": ("win",) * 3, "steady": ("win", "loss", "draw"), "varied": ("loss", "win", "draw"), "once": ("win",)}
+    games = [_g(f"{p}{i}", p, 1_704_067_200 + 86_400 * i, result=r) for p, rs in results.items() for i, r in enumerate(rs)]
+    reports = [(p, day(i + 1), h, None, None, "ring", dt.datetime(2024, 2, 1)) for p, hs in nights.items() for i, h in enumerate(hs)]
+    got = W.sleep_win_correlation(_games(spark, games), spark.createDataFrame(reports, schemas.DAILY_WELLNESS))
+    assert {r["player"]: (r["n_days"], r["pearson"] and round(r["pearson"], 9)) for r in got.collect()} == {
+        "winner": (3, None),
+        "steady": (3, None),
+        "varied": (3, 0.5),
+    }
