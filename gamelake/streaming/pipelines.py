@@ -35,7 +35,7 @@ from gamelake import schemas
 from gamelake.functions import columns as C
 from gamelake.operators import flatten as FL
 from gamelake.operators import landings as L
-from gamelake.operators.merge import keep_first, keep_last
+from gamelake.operators.merge import keep_first
 from gamelake.session import FileSystem, new_job_dir
 from gamelake.sources.store import Table
 
@@ -47,10 +47,24 @@ STREAM_GAMES = StructType(
 )
 
 
-def _stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """Parquet files under ``path`` (a folder, or a single file) as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if not FileSystem(spark, path).is_dir(path):
+#: Least bytes of files in a batch whose size follows the folder.
+LEAST_BATCH = 256 * 1024 * 1024
+
+
+def _stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """Parquet files under ``path`` (a folder, or a single file) as a stream.
+
+    Each batch costs a merge, or a commit of the state, that grows with all rows
+    so far.  With ``files_per_batch=None`` a batch therefore takes a quarter of the
+    folder's bytes, so that a few batches do at any size and number of files.
+    """
+    fs = FileSystem(spark, path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", max(LEAST_BATCH, -(-fs.size(path) // 4)))
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not fs.is_dir(path):
         # The file source lists folders; a one-file glob makes it list the
         # parent folder and keep exactly that file.
         parent, name = path.rstrip("/").rsplit("/", 1)
@@ -66,7 +80,7 @@ def _batch_folders(spark: SparkSession, path: str) -> list[str]:
 
 # ---- running hourly performance ------------------------------------------------
 def start_hourly_performance(
-    spark: SparkSession, games_path: str, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, games_path: str, out: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> StreamingQuery:
     counts = (
         _stream(spark, games_path, schemas.GAMES, files_per_batch)
@@ -103,7 +117,7 @@ def start_daily_counts(
     games_path: str,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     compact_every: int | None = None,
 ) -> StreamingQuery:
     """Stream first rows per game URL into ``out``; see the module doc.
@@ -201,7 +215,7 @@ def start_ingest(
     table_path: str,
     checkpoint: str,
     classes: Iterable[str] = FL.DEFAULT_CLASSES,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Flatten landed rows as they arrive and merge them into the games table.
 
@@ -226,10 +240,11 @@ def start_ingest(
 
     def apply(rows: DataFrame, landings: DataFrame) -> None:
         flat = FL.flatten(L.landed_rows(rows, landings), classes, carry=["landed_at", "position"])
-        # The merge reads its rows several times: flatten them once.
+        # The merge reads its rows several times: flatten them once.  It also drops older copies.
         staged = f"{new_job_dir(spark, 'stream_batch')}/rows"
-        keep_last(flat, ["game_id"], priority).write.parquet(staged)
+        flat.write.parquet(staged)
         upsert_rows(table, spark.read.parquet(staged), ["game_id"], priority, current_priority={})
+        FileSystem(spark, staged).delete(staged)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         landings = fetches() if callable(fetches) else fetches

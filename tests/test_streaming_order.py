@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from gamelake import jobs
@@ -17,7 +19,7 @@ from gamelake.oracle import ORACLE_SQL
 from gamelake.sources import tables as T
 from gamelake.streaming import pipelines as S
 
-from compare import duckdb_rows, normalize_rows
+from compare import duckdb_rows, normalize_rows, spark_rows
 
 
 def _chunks(spark, base, scratch_dir, n=4, seed=9):
@@ -101,3 +103,16 @@ def test_games_wait_for_their_landing(spark, sf0001, scratch_dir):
     got = [tuple(r) for r in S.read_stream_games(spark, table).select("game_id", "username", "end_time").collect()]
     want = [tuple(r) for r in jobs.full_reload(spark, sf0001).select("game_id", "username", "end_time").collect()]
     assert normalize_rows(got) == normalize_rows(want)
+
+
+@pytest.mark.parametrize("name", ["streaming_ingest"])
+def test_small_files_share_a_batch(spark, sf0001, scratch_dir, name):
+    T.archive_fetches(spark, sf0001).write.parquet(f"{scratch_dir}/archive_fetches.parquet")
+    for table in ("archive_games", "stored_games"):
+        T.read(spark, sf0001, table).repartition(6).write.parquet(f"{scratch_dir}/{table}.parquet")
+    got = getattr(jobs, name)(spark, scratch_dir)
+    folder = re.match(rf"file:/*(/.*/{name}-[^/]+)/", got.inputFiles()[0])[1]
+    commits = f"{folder}/checkpoint/commits"
+    assert [n for n in os.listdir(commits) if n.isdigit()] == ["0"]
+    want = getattr(jobs, name)(spark, sf0001)
+    assert normalize_rows(spark_rows(got)) == normalize_rows(spark_rows(want))
