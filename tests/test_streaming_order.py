@@ -105,7 +105,7 @@ def test_games_wait_for_their_landing(spark, sf0001, scratch_dir):
     assert normalize_rows(got) == normalize_rows(want)
 
 
-@pytest.mark.parametrize("name", ["streaming_ingest", "streaming_daily_counts"])
+@pytest.mark.parametrize("name", ["streaming_ingest", "streaming_daily_counts", "streaming_hourly_performance"])
 def test_small_files_share_a_batch(spark, sf0001, scratch_dir, name):
     T.archive_fetches(spark, sf0001).write.parquet(f"{scratch_dir}/archive_fetches.parquet")
     for table in ("archive_games", "stored_games"):
