@@ -53,7 +53,7 @@ def strength_estimates(
     Each pass finds every player's own Newton step against the others' present
     strengths and mixes it with the last ``memory`` steps (Anderson mixing), so
     that some tens of passes suffice.  Only the sums that weigh those steps reach
-    the driver.  The fit ends when no step exceeds ``tolerance`` Elo points;
+    the driver: a broadcast would send it all strengths in each pass.  The fit ends when no step exceeds ``tolerance`` Elo points;
     otherwise it raises RuntimeError after ``max_passes``.
     """
     spark = games.sparkSession
@@ -73,16 +73,17 @@ def strength_estimates(
     for nth in range(max_passes):
         chance = 1 / (1 + F.exp(F.col("theirs") - F.col("mine")))
         pulls = (
-            pairs.join(players.select(F.col("player").alias("a"), F.col("s").alias("mine")), "a")
-            .join(players.select(F.col("player").alias("b"), F.col("s").alias("theirs")), "b")
-            .groupBy(F.col("a").alias("player"))
+            pairs.join(players.select(F.col("player").alias("b"), F.col("s").alias("theirs")).hint("shuffle_hash"), "b")
+            .join(players.select(F.col("player").alias("a"), F.col("s").alias("mine")).hint("shuffle_hash"), "a")
+            .groupBy("a")
             .agg(F.sum(F.col("points") - F.col("n") * chance).alias("slope"), F.sum(F.col("n") * chance * (1 - chance)).alias("bend"))
+            .withColumnRenamed("a", "player")
         )
         bend = F.col("bend") + 2 * penalty
         step = (F.col("slope") - 2 * penalty * F.col("s")) / bend
         step = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), step))
         moved = stored(
-            players.join(pulls, "player").select(
+            players.join(pulls.hint("shuffle_hash"), "player").select(
                 "player",
                 "n_games",
                 "s",
