@@ -178,8 +178,8 @@ def results_vs_strength(games: DataFrame, strengths: DataFrame | None = None, ba
     if strengths is None:
         strengths = strength_estimates(games)
     pairs = paired_games(games)
-    mine = strengths.select(F.col("player").alias("a"), F.col("strength").alias("sa"))
-    theirs = strengths.select(F.col("player").alias("b"), F.col("strength").alias("sb"))
+    mine = strengths.select(F.col("player").alias("a"), F.col("strength").alias("sa")).hint("shuffle_hash")
+    theirs = strengths.select(F.col("player").alias("b"), F.col("strength").alias("sb")).hint("shuffle_hash")
     gap = F.col("sb") - F.col("sa")
     rows = pairs.join(mine, "a", "inner").join(theirs, "b", "inner").select(
         (F.floor(gap / band_width) * band_width).cast("int").alias("band"),

@@ -266,12 +266,13 @@ def test_sleep_correlation_of_values_that_never_change(spark):
     }
 
 
-def test_strength_fit_broadcasts_nothing(spark):
+@pytest.mark.parametrize("fit", [models.strength_estimates, models.results_vs_strength])
+def test_strength_fit_broadcasts_nothing(spark, fit):
     # Games made up for the test.  A broadcast of any table would exceed this size and fail.
     games = _games(spark, [_g(f"{i}", f"p{i % 5}", i, result=("win", "loss", "draw")[i % 3], opp=f"p{(i + 1 + i % 2) % 5}") for i in range(30)])
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
     try:
-        found = models.strength_estimates(games).collect()
+        found = fit(games).collect()
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
-    assert sum(r["n_games"] for r in found) == 60
+    assert sum(r["n_games"] for r in found) == (60 if fit is models.strength_estimates else 30)
