@@ -8,7 +8,7 @@ Landing layout, one JSON document per file::
 A month or an index that was landed more than once has a folder for each landing,
 ``landed=<microseconds since 1970>``, around its file.
 
-Both readers use declared schemas (the folder columns too, so a player named
+Both readers use declared schemas (the folder columns have types too, so a player named
 ``007`` stays a string) and turn the files into the same shapes as the landed
 tables ``player_archives``, ``archive_fetches`` and ``archive_games``, so every
 downstream operator works on either source.  A monthly file that does not
@@ -20,24 +20,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from gamelake import schemas
 from gamelake.operators.months import MONTH_KEY
-from gamelake.session import new_job_dir
-
-_INDEX_SCHEMA = StructType(
-    schemas.ARCHIVE_INDEX_JSON.fields + [StructField("username", StringType())]
-)
-_MONTH_SCHEMA = StructType(
-    schemas.MONTHLY_ARCHIVE_JSON.fields
-    + [
-        StructField("username", StringType()),
-        StructField("year", IntegerType()),
-        StructField("month", IntegerType()),
-    ]
-)
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary, username string, year int, month int"
+from gamelake.session import many_files, new_job_dir
+
+#: Spark's name for the folder of a missing value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _decoded(text: Column) -> Column:
+    """``text`` with its %XX codes replaced; a percent sign that begins none stays."""
+    return F.url_decode(F.regexp_replace(F.replace(text, F.lit("+"), F.lit("%2B")), "%(?![0-9A-Fa-f]{2})", "%25"))
+
+
+def _folder_columns(file: Column, names: list[str]) -> list[Column]:
+    """What the folders around a file say of it.
+
+    Taken from the file's address, since the time that Spark needs to turn folders
+    into partition columns grows with the square of their number.  The address
+    encodes names that the folders themselves encode.
+    """
+    types = {"username": "string", "year": "int", "month": "int"}
+    found = {name: _decoded(_decoded(F.nullif(F.regexp_extract(file, f"^.*/{name}=([^/]*)/", 1), F.lit("")))) for name in names}
+    return [F.nullif(value, F.lit(_NO_VALUE)).cast(types[name]).alias(name) for name, value in found.items()]
 
 
 def _landing_time(fetched_at) -> Column:
@@ -51,25 +57,31 @@ def read_archive_indexes(spark: SparkSession, path: str, fetched_at=None) -> Dat
 
     ``index_id`` is a hash of the file name; ``fetched_at`` stands for the time
     of landings whose folder names none (default: the file's modification time).
+    Files are parsed once, into a table in the shared folder.
     """
-    df = (
-        spark.read.schema(_INDEX_SCHEMA)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .json(f"{path.rstrip('/')}/index")
-        .select(
+    staged = f"{new_job_dir(spark, 'landing')}/indexes"
+    with many_files(spark):
+        df = (
+            spark.read.schema(schemas.ARCHIVE_INDEX_JSON)
+            .option("recursiveFileLookup", True)
+            .option("multiLine", True)
+            .option("mode", "PERMISSIVE")
+            .json(f"{path.rstrip('/')}/index")
+            .select(
+                *_folder_columns(F.col("_metadata.file_path"), ["username"]),
+                "archives",
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_modification_time").alias("_mtime"),
+            )
+        )
+        rows = df.select(
+            F.xxhash64("_file").alias("index_id"),
             "username",
+            _landing_time(fetched_at).alias("fetched_at"),
             "archives",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
         )
-    )
-    return df.select(
-        F.xxhash64("_file").alias("index_id"),
-        "username",
-        _landing_time(fetched_at).alias("fetched_at"),
-        "archives",
-    )
+        rows.write.parquet(staged)
+    return spark.read.schema(rows.schema).parquet(staged)
 
 
 def month_files(spark: SparkSession, path: str, months: DataFrame) -> list[str]:
@@ -77,8 +89,10 @@ def month_files(spark: SparkSession, path: str, months: DataFrame) -> list[str]:
 
     The list goes to the driver, which keeps one of all files it reads in any case.
     """
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(f"{path.rstrip('/')}/games")
-    return [r["path"] for r in files.select("path", *MONTH_KEY).join(months, MONTH_KEY, "left_semi").collect()]
+    with many_files(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{path.rstrip('/')}/games")
+        files = files.select("path", *_folder_columns(F.col("_metadata.file_path"), MONTH_KEY))
+        return [r["path"] for r in files.join(months, MONTH_KEY, "left_semi").collect()]
 
 
 def read_monthly_archives(
@@ -93,25 +107,27 @@ def read_monthly_archives(
     """
     root = f"{path.rstrip('/')}/games"
     files = [root] if months is None else month_files(spark, path, months)
-    parsed = (
-        spark.read.schema(_MONTH_SCHEMA)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("basePath", root)
-        .json(files or [root])
-        # Without any file to read, the scan is dropped from the plan.
-        .where(F.lit(bool(files)))
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_size").alias("_size"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-        )
-        .withColumn("fetch_id", F.xxhash64("_file"))
-    )
     staged = f"{new_job_dir(spark, 'landing')}/parsed"
-    parsed.write.parquet(staged)
+    with many_files(spark):
+        parsed = (
+            spark.read.schema(schemas.MONTHLY_ARCHIVE_JSON)
+            .option("recursiveFileLookup", True)
+            .option("multiLine", True)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record")
+            .json(files or [root])
+            # Without any file to read, the scan is dropped from the plan.
+            .where(F.lit(bool(files)))
+            .select(
+                "*",
+                *_folder_columns(F.col("_metadata.file_path"), MONTH_KEY),
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_size").alias("_size"),
+                F.col("_metadata.file_modification_time").alias("_mtime"),
+            )
+            .withColumn("fetch_id", F.xxhash64("_file"))
+        )
+        parsed.write.parquet(staged)
     raw = spark.read.schema(parsed.schema).parquet(staged)
     fetches = raw.select(
         "fetch_id",

@@ -147,3 +147,26 @@ def test_archive_index_months(spark, scratch_dir):
     assert [(r["username"], r["ordinal"], r["year"], r["month"]) for r in rows] == [
         ("007", 0, 2024, 1), ("007", 1, 2024, 2), ("007", 3, 2024, 2)]
     assert M.listed_months(idx).count() == 2
+
+
+def test_many_folders_take_few_tasks(spark, scratch_dir):
+    n = 8 * spark.sparkContext.defaultParallelism + 33
+    for i in range(n):
+        _write(scratch_dir, f"player{i}", 2024, 1, {"games": [BASE]})
+    months = spark.createDataFrame([(f"player{i}", 2024, 1) for i in range(0, n, 2)], "username string, year int, month int")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.sparkContext.setJobGroup(scratch_dir, "many folders")
+    fetches, games = landing.read_monthly_archives(spark, scratch_dir, months=months)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert fetches.count() == games.count() == len(range(0, n, 2))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(scratch_dir) for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
+def test_names_that_folders_encode(spark, scratch_dir):
+    names = ["Bob K", "a/b=c", "50%", "x+y", "%41", "é?", "007"]
+    rows = spark.createDataFrame([(n, [n]) for n in names], "username string, archives array<string>")
+    rows.write.partitionBy("username").json(f"{scratch_dir}/index")
+    assert {r["username"]: r["archives"] for r in landing.read_archive_indexes(spark, scratch_dir).collect()} == {n: [n] for n in names}
